@@ -1,0 +1,54 @@
+"""Compare a Spark DataFrame with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+from decimal import Decimal
+
+import duckdb
+
+TABLE_NAMES = ["currency_d", "currency_conversion_f", "rate_submissions", "conversion_requests",
+               "rate_lookups", "stg_domain", "stg_hosting", "stg_invoice"]
+
+
+def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    res = con.execute(sql)
+    cols = [d[0] for d in res.description]
+    return cols, res.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 9)
+    if isinstance(v, Decimal):
+        return v.normalize() if v == v else "nan"
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def assert_same_rows(df, tables_dir: str, sql: str, float_tol: float = 1e-9) -> int:
+    """Spark rows equal DuckDB rows as bags (order ignored); returns the row count."""
+    cols, expected = duck_rows(tables_dir, sql)
+    assert [c.lower() for c in cols] == [c.lower() for c in df.columns], (cols, df.columns)
+    got = [tuple(r) for r in df.collect()]
+    assert len(got) == len(expected), (len(got), len(expected))
+    g = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
+    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
+    for a, b in zip(g, e):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                assert abs(x - y) <= float_tol * max(1.0, abs(y)), (a, b)
+            else:
+                assert x == y, (a, b)
+    return len(got)

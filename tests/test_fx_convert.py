@@ -1,0 +1,12 @@
+from ratebook import catalog
+from ratebook.plans import fx_sql
+from tests.oracle import assert_same_rows
+
+
+def test_convert_matches_brute_force(spark, sf001):
+    n = assert_same_rows(catalog.fx_convert(spark, sf001), sf001, fx_sql.NEAREST_RATE_CONVERSION_SQL)
+    assert n == 10000
+
+
+def test_convert_odd_rows(spark, odd):
+    assert_same_rows(catalog.fx_convert(spark, odd), odd, fx_sql.NEAREST_RATE_CONVERSION_SQL)
