@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.plans import fx
+from ratebook.plans import billing, billing_checks, billing_load, billing_profile, fx
 from ratebook.sources.tables import Tables
 
 
@@ -83,3 +83,163 @@ def fx_rates_with_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate rows with the codes and names of both currencies."""
     t = Tables(spark, tables_dir)
     return fx.rates_with_currencies(t.currency_conversion_f, t.currency_d)
+
+
+# Billing ------------------------------------------------------------------------
+
+def _billing(spark: SparkSession, tables_dir: str):
+    t = Tables(spark, tables_dir)
+    return t.stg_domain, t.stg_hosting, t.stg_invoice
+
+
+def billing_label_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invoice item with its due date parsed and its new/renew label."""
+    return billing.label_purchases(billing.typed_invoice(Tables(spark, tables_dir).stg_invoice))
+
+
+def billing_active_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten domain types by revenue of items due 2019-10-01 from customers with an Active domain."""
+    t = Tables(spark, tables_dir)
+    return billing.active_revenue(t.stg_invoice, t.stg_domain)
+
+
+def billing_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reseller account's ten earliest items with their labels."""
+    return billing.customer_history(Tables(spark, tables_dir).stg_invoice)
+
+
+def billing_top_invoiced_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with most items due in August 2018."""
+    return billing.top_invoiced_users(Tables(spark, tables_dir).stg_invoice)
+
+
+def billing_user_month_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reseller account's first ten items due in August 2018."""
+    return billing.user_month_invoices(Tables(spark, tables_dir).stg_invoice)
+
+
+def billing_domain_hosting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every domain paired with every hosting plan of the same customer."""
+    d, h, _ = _billing(spark, tables_dir)
+    return billing.domain_hosting(d, h)
+
+
+def billing_domain_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every domain paired with every invoice item of the same customer."""
+    d, _, i = _billing(spark, tables_dir)
+    return billing.domain_invoices(d, i)
+
+
+def billing_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per domain type for customers with an Active domain."""
+    d, _, i = _billing(spark, tables_dir)
+    return billing.revenue_by_month(i, d)
+
+
+def billing_new_renew_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly items, amount and customers split into new purchases and renewals."""
+    return billing.new_renew_revenue(billing_label_purchases(spark, tables_dir))
+
+
+def billing_orphan_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domain and hosting items whose service is missing for the same customer."""
+    d, h, i = _billing(spark, tables_dir)
+    return billing.orphan_items(i, d, h)
+
+
+def billing_duplicate_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice items exported more than once."""
+    return billing.duplicate_items(Tables(spark, tables_dir).stg_invoice)
+
+
+def billing_user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer counts of domains, plans and items, amount billed and due-date range."""
+    d, h, i = _billing(spark, tables_dir)
+    return billing.user_summary(d, h, i)
+
+
+def billing_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice items rolled up into invoices."""
+    return billing.invoice_totals(Tables(spark, tables_dir).stg_invoice)
+
+
+def billing_relid_type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products (customer, relid) whose items carry several item types."""
+    return billing.relid_type_conflicts(Tables(spark, tables_dir).stg_invoice)
+
+
+def billing_hosting_domain_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hosting plan linked to the customer's domain of the same name."""
+    d, h, _ = _billing(spark, tables_dir)
+    return billing.hosting_domain_links(d, h)
+
+
+def billing_monthly_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers billed per month."""
+    return billing.monthly_users_approx(Tables(spark, tables_dir).stg_invoice)
+
+
+def billing_frequent_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers holding at least half a percent of all invoice items."""
+    return billing.frequent_users_approx(Tables(spark, tables_dir).stg_invoice)
+
+
+def billing_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row, non-null and distinct counts of every export column."""
+    d, h, i = _billing(spark, tables_dir)
+    return billing_profile.key_profile({"stg_domain": d, "stg_hosting": h, "stg_invoice": i})
+
+
+def billing_key_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As the key profile, with approximate distinct counts."""
+    d, h, i = _billing(spark, tables_dir)
+    return billing_profile.key_profile({"stg_domain": d, "stg_hosting": h, "stg_invoice": i},
+                                       approximate=True)
+
+
+def billing_relationship_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined-row counts of the 28 candidate relationships between the exports."""
+    d, h, i = _billing(spark, tables_dir)
+    return billing_profile.relationship_scores(spark, i, h, d)
+
+
+def billing_relationship_scores_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relationship scores from key frequencies, without building the joins."""
+    d, h, i = _billing(spark, tables_dir)
+    return billing_profile.relationship_scores(spark, i, h, d)
+
+
+def domain_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domain ids that are NULL or carried by several export rows."""
+    return billing_checks.domain_key_violations(Tables(spark, tables_dir).stg_domain)
+
+
+def hosting_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosting keys that are NULL or carried by several export rows."""
+    return billing_checks.hosting_key_violations(Tables(spark, tables_dir).stg_hosting)
+
+
+def billing_length_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export text values over the typed tables' limits."""
+    return billing_checks.billing_length_violations(*_billing(spark, tables_dir))
+
+
+def billing_date_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export date texts that are not real day-first dates."""
+    return billing_checks.billing_date_violations(*_billing(spark, tables_dir))
+
+
+def billing_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of the columns the typed tables require."""
+    return billing_checks.billing_null_violations(*_billing(spark, tables_dir))
+
+
+def billing_stage_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed, labelled invoice table the staging load writes."""
+    return billing_load.stage_billing(*_billing(spark, tables_dir)).invoice
+
+
+def billing_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revenue report of a whole billing batch over the checked tables."""
+    _, _, report = billing_load.batch_report(spark, *_billing(spark, tables_dir))
+    return report
