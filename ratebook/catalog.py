@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.plans import billing, billing_checks, billing_load, billing_profile, fx
+from ratebook.plans import (billing, billing_checks, billing_load, billing_profile, fx, rate_api,
+                            rate_checks)
 from ratebook.sources.tables import Tables
 
 
@@ -243,3 +244,63 @@ def billing_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The revenue report of a whole billing batch over the checked tables."""
     _, _, report = billing_load.batch_report(spark, *_billing(spark, tables_dir))
     return report
+
+
+# Rate table checks, load, build and the rate service ------------------------------
+
+def rates_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate keys carried by more than one feed row."""
+    return rate_checks.rates_key_violations(Tables(spark, tables_dir).currency_conversion_f)
+
+
+def rates_currency_fk_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate rows referring to a currency missing from the dimension."""
+    t = Tables(spark, tables_dir)
+    return rate_checks.rates_currency_fk_violations(t.currency_conversion_f, t.currency_d)
+
+
+def rates_reverse_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates with a pair stored both ways or a currency quoted against itself."""
+    return rate_checks.rates_reverse_conflicts(Tables(spark, tables_dir).currency_conversion_f)
+
+
+def currency_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency dimension rows failing a key, code or length check."""
+    return rate_checks.currency_violations(Tables(spark, tables_dir).currency_d)
+
+
+def rates_inverse_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate rows whose stored inverse is not the reciprocal of the direct rate."""
+    return rate_checks.rates_inverse_mismatch(Tables(spark, tables_dir).currency_conversion_f)
+
+
+def fx_rates_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct feed row with its rejection reason (NULL when accepted)."""
+    t = Tables(spark, tables_dir)
+    return rate_checks.load_rates(t.currency_d, t.currency_conversion_f).checked
+
+
+def fx_rates_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final rate table: accepted rows, mirrors and all four means."""
+    t = Tables(spark, tables_dir)
+    return rate_checks.build_rates(t.currency_d, t.currency_conversion_f)
+
+
+def fx_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status log of every rate submission."""
+    t = Tables(spark, tables_dir)
+    return rate_api.ingest(t.rate_submissions, t.currency_d, t.currency_conversion_f).log
+
+
+def fx_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to exact rate lookups."""
+    t = Tables(spark, tables_dir)
+    return rate_api.lookup(t.rate_lookups, t.currency_conversion_f)
+
+
+def fx_refresh_avgs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The averaged feed after appending accepted submissions, refreshed where touched."""
+    t = Tables(spark, tables_dir)
+    base = fx.update_averages(t.currency_conversion_f)
+    change = rate_api.ingest(t.rate_submissions, t.currency_d, t.currency_conversion_f).accepted
+    return fx.refresh_averages(base, change)
