@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.plans import (billing, billing_checks, billing_load, billing_profile, fx, rate_api,
                             rate_checks)
+from ratebook import streaming
 from ratebook.sources.tables import Tables
 
 
@@ -304,3 +305,51 @@ def fx_refresh_avgs(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = fx.update_averages(t.currency_conversion_f)
     change = rate_api.ingest(t.rate_submissions, t.currency_d, t.currency_conversion_f).accepted
     return fx.refresh_averages(base, change)
+
+
+# Streams ------------------------------------------------------------------------
+# Each runs its stream until the input available now is consumed, resuming from
+# its checkpoint under spark.checkpoint.dir, and returns the stream's output.
+
+def fx_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status log of rate submissions ingested as a stream."""
+    t = Tables(spark, tables_dir)
+    job = streaming.RateIngestStream(spark, streaming.work_dir(spark, "fx_ingest_stream", tables_dir),
+                                     t.currency_d, t.currency_conversion_f)
+    job.run(streaming.stream_table(spark, tables_dir, "rate_submissions"))
+    return job.status_log()
+
+
+def fx_ingest_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rate table kept averaged while submissions stream in."""
+    t = Tables(spark, tables_dir)
+    job = streaming.RateIngestStream(
+        spark, streaming.work_dir(spark, "fx_ingest_refresh_stream", tables_dir),
+        t.currency_d, t.currency_conversion_f, refresh_means=True)
+    job.run(streaming.stream_table(spark, tables_dir, "rate_submissions"))
+    return job.rate_table()
+
+
+def fx_convert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion results of requests processed as a stream."""
+    t = Tables(spark, tables_dir)
+    job = streaming.ConvertStream(spark, streaming.work_dir(spark, "fx_convert_stream", tables_dir),
+                                  t.currency_conversion_f)
+    job.run(streaming.stream_table(spark, tables_dir, "conversion_requests"))
+    return job.results()
+
+
+def fx_lookup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to rate lookups processed as a stream."""
+    t = Tables(spark, tables_dir)
+    job = streaming.LookupStream(spark, streaming.work_dir(spark, "fx_lookup_stream", tables_dir),
+                                 t.currency_conversion_f)
+    job.run(streaming.stream_table(spark, tables_dir, "rate_lookups"))
+    return job.answers()
+
+
+def billing_label_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled invoice table maintained while items stream in."""
+    job = streaming.LabelStream(spark, streaming.work_dir(spark, "billing_label_stream", tables_dir))
+    job.run(streaming.stream_table(spark, tables_dir, "stg_invoice"))
+    return job.labelled()

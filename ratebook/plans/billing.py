@@ -38,7 +38,7 @@ def typed_invoice(stg_invoice: DataFrame) -> DataFrame:
                                 for c in INVOICE_COLUMNS])
 
 
-def label_purchases(invoice: DataFrame) -> DataFrame:
+def label_purchases(invoice: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Add ``purchase_type``: 'new' for a customer's first item of a product, else 'renew'.
 
     A product is (userid, relid) - the item type is not part of it, so a domain
@@ -48,16 +48,17 @@ def label_purchases(invoice: DataFrame) -> DataFrame:
     their own place. Rows missing invoiceid, relid, type or description get a
     NULL label but still take their place, so their group may have no 'new'.
     ``invoice`` has typed columns (``duedate`` a date) and must come from a
-    deterministic narrow pipeline (see :func:`~ratebook.operators.ordering.mark_first`).
+    deterministic narrow pipeline (see :func:`~ratebook.operators.ordering.mark_first`),
+    or carry its own unique row id. Columns named in ``keep`` are carried through.
     """
-    marked = mark_first(invoice.select(*INVOICE_COLUMNS), ["userid", "relid"], ITEM_ORDER,
-                        "_first")
+    marked = mark_first(invoice.select(*INVOICE_COLUMNS, *keep), ["userid", "relid"],
+                        ITEM_ORDER, "_first")
     missing = F.lit(False)
     for c in LABEL_REQUIRED:
         missing = missing | F.col(c).isNull()
     label = F.when(missing, F.lit(None).cast("string")) \
         .when(F.col("_first"), F.lit("new")).otherwise(F.lit("renew"))
-    return marked.select(*INVOICE_COLUMNS, label.alias("purchase_type"))
+    return marked.select(*INVOICE_COLUMNS, label.alias("purchase_type"), *keep)
 
 
 def _positioned(df: DataFrame, order: list[Column], n: int) -> DataFrame:

@@ -187,7 +187,7 @@ def check_average_choice(periods: Iterable[str], directions: Iterable[str]) -> t
 
 
 def update_averages(rates: DataFrame, periods: Iterable[str] = PERIODS,
-                    directions: Iterable[str] = DIRECTIONS) -> DataFrame:
+                    directions: Iterable[str] = DIRECTIONS, keep: Iterable[str] = ()) -> DataFrame:
     """Recompute the chosen stored means on every row; other columns unchanged.
 
     Each mean is the exact average of that direction's rate over the row's
@@ -196,11 +196,13 @@ def update_averages(rates: DataFrame, periods: Iterable[str] = PERIODS,
     (pair, year, month) with map-side partial aggregation, yearly figures are
     rolled up from the monthly ones, and the few resulting rows are joined back
     (broadcast by adaptive execution once their size is measured). Idempotent.
+    Columns named in ``keep`` are carried through unchanged.
     """
     periods, directions = check_average_choice(periods, directions)
+    keep = list(keep)
     if not periods or not directions:
-        return rates.select(*RATE_TABLE_COLUMNS)
-    keyed = rates.select(*RATE_TABLE_COLUMNS, *_period_keys(F.col("conversion_date")))
+        return rates.select(*RATE_TABLE_COLUMNS, *keep)
+    keyed = rates.select(*RATE_TABLE_COLUMNS, *keep, *_period_keys(F.col("conversion_date")))
     sums = []
     for d in directions:
         total, count = mean_over(F.col(_rate_of(d)))
@@ -222,7 +224,7 @@ def update_averages(rates: DataFrame, periods: Iterable[str] = PERIODS,
         out = out.join(year_means, [*PAIR, "_y"], "left")
     replaced = {_avg_col(d, p): F.col(f"_mean_{p}_{d}") for p in periods for d in directions}
     return out.select(*[replaced.get(c, F.col(c)).cast(RATE_TYPE).alias(c)
-                        if c in replaced else F.col(c) for c in RATE_TABLE_COLUMNS])
+                        if c in replaced else F.col(c) for c in RATE_TABLE_COLUMNS], *keep)
 
 
 def with_period_avg(rates: DataFrame, period: str) -> DataFrame:

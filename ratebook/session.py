@@ -35,13 +35,16 @@ def build_session(master: str | None = None, app_name: str = "ratebook",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, streaming progress and published tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local temporary folder.
+    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset, as in
+    a local session, a folder beside the session's warehouse is used (never a
+    machine-local temporary folder).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        # Unset (a local session): keep the work beside the session's warehouse.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_ratebook_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
