@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.plans import (billing, billing_checks, billing_load, billing_profile, fx, rate_api,
+from ratebook.plans import (billing, billing_checks, billing_load, billing_profile, fx,
+                            payment_model, rate_api,
                             rate_checks)
 from ratebook import streaming
 from ratebook.sources.tables import Tables
@@ -353,3 +354,11 @@ def billing_label_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = streaming.LabelStream(spark, streaming.work_dir(spark, "billing_label_stream", tables_dir))
     job.run(streaming.stream_table(spark, tables_dir, "stg_invoice"))
     return job.labelled()
+
+
+# Models -------------------------------------------------------------------------
+
+def invoice_payment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of being paid for every invoice due from 2022 on, learned from earlier ones."""
+    d, h, i = _billing(spark, tables_dir)
+    return payment_model.payment_probabilities(i, d, h)
