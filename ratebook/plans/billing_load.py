@@ -59,15 +59,15 @@ def _keyed_checks(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _split(name: str, df: DataFrame, checks: list, dates: list[str]) -> tuple[DataFrame, DataFrame]:
-    flagged = df.withColumn("_problems", _problems(checks))
-    good = flagged.where(F.size("_problems") == 0).select(
-        *[parse_day_first(F.col(c)).alias(c) if c in dates else F.col(c)
-          for c in df.columns if not c.startswith("_")])
+    failed = reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for _, _, cond in checks])
     raw_cols = [c for c in df.columns if not c.startswith("_")]
-    bad = (flagged.where(F.size("_problems") > 0)
+    good = df.where(~failed).select(
+        *[parse_day_first(F.col(c)).alias(c) if c in dates else F.col(c) for c in raw_cols])
+    # The per-problem array is only built for the (few) failing rows.
+    bad = (df.where(failed)
            .select(F.lit(name).alias("table_name"),
                    F.to_json(F.struct(*raw_cols)).alias("row"),
-                   F.explode("_problems").alias("_p"))
+                   F.explode(_problems(checks)).alias("_p"))
            .select("table_name", "_p.column_name", "_p.reason", "row"))
     return good, bad
 
