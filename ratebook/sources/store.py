@@ -43,7 +43,7 @@ class TableStore:
             child = status.getPath()
             if status.isDirectory() and child.getName().startswith("v="):
                 if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, _MARKER)):
-                    found.append(child.toString())
+                    found.append(f"{self._table_dir(name)}/{child.getName()}")
         return sorted(found)
 
     def current_path(self, name: str) -> str | None:

@@ -59,4 +59,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, *,
 
 def validate_csv(df: DataFrame) -> int:
     """Parse every column of every row (a strict load raises here); returns the row count."""
-    return df.select(F.count(F.hash(*df.columns))).first()[0]
+    # A checksum over every column keeps the optimiser from pruning the parse away
+    # (a bare count would be answered without parsing any field).
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash(*df.columns).cast("long")).alias("h")).first()
+    return row["n"]
