@@ -193,10 +193,12 @@ def update_averages(rates: DataFrame, periods: Iterable[str] = PERIODS,
     Each mean is the exact average of that direction's rate over the row's
     directed pair and calendar month or year, repeated rows counted, NULLs
     skipped, rounded half up to 18 places. Sums and counts are aggregated per
-    (pair, year, month) with map-side partial aggregation, yearly figures are
-    rolled up from the monthly ones, and the few resulting rows are joined back
-    (broadcast by adaptive execution once their size is measured). Idempotent.
-    Columns named in ``keep`` are carried through unchanged.
+    (pair, year, month) with map-side partial aggregation and rolled up per
+    (pair, year), carrying that year's (at most twelve) monthly figures as a
+    map. One join on (pair, year) then attaches every mean, so the rate rows
+    are exchanged at most once - not at all when adaptive execution measures
+    the per-year table small enough to broadcast. Idempotent. Columns named in
+    ``keep`` are carried through unchanged.
     """
     periods, directions = check_average_choice(periods, directions)
     keep = list(keep)
@@ -208,23 +210,21 @@ def update_averages(rates: DataFrame, periods: Iterable[str] = PERIODS,
         total, count = mean_over(F.col(_rate_of(d)))
         sums += [total.alias(f"_s_{d}"), count.alias(f"_n_{d}")]
     monthly = keyed.groupBy(*PAIR, "_y", "_m").agg(*sums)
-    out = keyed
-    if "month" in periods:
-        month_means = monthly.select(*PAIR, "_y", "_m", *[
-            exact_mean(F.col(f"_s_{d}"), F.col(f"_n_{d}")).alias(f"_mean_month_{d}")
-            for d in directions])
-        out = out.join(month_means, [*PAIR, "_y", "_m"], "left")
-    if "year" in periods:
-        yearly = monthly.groupBy(*PAIR, "_y").agg(*[
-            agg for d in directions
-            for agg in (F.sum(f"_s_{d}").alias(f"_s_{d}"), F.sum(f"_n_{d}").alias(f"_n_{d}"))])
-        year_means = yearly.select(*PAIR, "_y", *[
-            exact_mean(F.col(f"_s_{d}"), F.col(f"_n_{d}")).alias(f"_mean_year_{d}")
-            for d in directions])
-        out = out.join(year_means, [*PAIR, "_y"], "left")
-    replaced = {_avg_col(d, p): F.col(f"_mean_{p}_{d}") for p in periods for d in directions}
-    return out.select(*[replaced.get(c, F.col(c)).cast(RATE_TYPE).alias(c)
-                        if c in replaced else F.col(c) for c in RATE_TABLE_COLUMNS], *keep)
+    month_figures = F.struct(*[F.col(f"_{k}_{d}") for d in directions for k in ("s", "n")])
+    yearly = monthly.groupBy(*PAIR, "_y").agg(
+        *[a for d in directions
+          for a in (F.sum(f"_s_{d}").alias(f"_s_{d}"), F.sum(f"_n_{d}").alias(f"_n_{d}"))],
+        F.map_from_entries(F.collect_list(F.struct(F.col("_m"), month_figures))).alias("_months"))
+    out = keyed.join(yearly, [*PAIR, "_y"], "left")
+    means = {}
+    for d in directions:
+        if "year" in periods:
+            means[_avg_col(d, "year")] = exact_mean(F.col(f"_s_{d}"), F.col(f"_n_{d}"))
+        if "month" in periods:
+            month = F.element_at(F.col("_months"), F.col("_m"))
+            means[_avg_col(d, "month")] = exact_mean(month[f"_s_{d}"], month[f"_n_{d}"])
+    return out.select(*[means[c].cast(RATE_TYPE).alias(c) if c in means else F.col(c)
+                        for c in RATE_TABLE_COLUMNS], *keep)
 
 
 def with_period_avg(rates: DataFrame, period: str) -> DataFrame:

@@ -107,9 +107,19 @@ def test_label_stream_relabels_back_dated_items(spark, odd, scratch_dir):
     files = _split_table(odd, "stg_invoice", scratch_dir, 3, "invoiceid")
     # Deliver the items in reverse order so earlier-dated items arrive last.
     files = list(reversed(files))
-    job = LabelStream(spark, os.path.join(scratch_dir, "work"), buckets=8)
+    job = LabelStream(spark, os.path.join(scratch_dir, "work"))
     _write(files, 1)
     job.run(stream_table(spark, scratch_dir, "stg_invoice", max_files_per_trigger=1))
     _write(files, 3)
     job.run(stream_table(spark, scratch_dir, "stg_invoice", max_files_per_trigger=1))
     assert_same_rows(job.labelled(), odd, billing_sql.LABELLED_ITEMS_SQL)
+
+
+def test_label_stream_replayed_batch_changes_nothing(spark, sf0001, scratch_dir):
+    job = LabelStream(spark, os.path.join(scratch_dir, "work"))
+    batch = read_table(spark, sf0001, "stg_invoice")
+    job.process(batch, 0)
+    job.process(batch.where("userid = 1001"), 1)
+    before = sorted(map(tuple, job.labelled().collect()), key=str)
+    job.process(batch.where("userid = 1001"), 1)
+    assert sorted(map(tuple, job.labelled().collect()), key=str) == before
