@@ -14,21 +14,15 @@ DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})( \d{1,2}:\d{1,2}(:\d{1,2})?)?
 ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
 
 
-def _calendar_date(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat_ws("-", year, month, day)
-    return F.try_to_date(text, "y-M-d")
-
-
 def parse_day_first(text: Column) -> Column:
     """Day-first text to a date, dropping the time; NULL when it is not a real date.
 
     Text that does not match the layout, or names an impossible date such as
-    31/02/2019 or 00/00/0000, gives NULL.
+    31/02/2019 or 00/00/0000, gives NULL. One regular-expression match checks
+    the layout; the calendar check parses only the date part.
     """
-    day = F.regexp_extract(text, DAY_FIRST_PATTERN, 1)
-    month = F.regexp_extract(text, DAY_FIRST_PATTERN, 2)
-    year = F.regexp_extract(text, DAY_FIRST_PATTERN, 3)
-    return F.when(text.rlike(DAY_FIRST_PATTERN), _calendar_date(year, month, day))
+    date_part = F.substring_index(text, " ", 1)
+    return F.when(text.rlike(DAY_FIRST_PATTERN), F.try_to_date(date_part, "d/M/y"))
 
 
 def day_first_violation(text: Column) -> Column:
@@ -38,10 +32,7 @@ def day_first_violation(text: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """Strict yyyy-mm-dd text to a date; anything else gives NULL."""
-    year = F.regexp_extract(text, ISO_DATE_PATTERN, 1)
-    month = F.regexp_extract(text, ISO_DATE_PATTERN, 2)
-    day = F.regexp_extract(text, ISO_DATE_PATTERN, 3)
-    return F.when(text.rlike(ISO_DATE_PATTERN), _calendar_date(year, month, day))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "y-M-d"))
 
 
 def month_start(date: Column) -> Column:

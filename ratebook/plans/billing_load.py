@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.functions.dates import day_first_violation, parse_day_first
+from ratebook.functions.dates import parse_day_first
 from ratebook.functions.text import over_length
 from ratebook.plans import billing
 from ratebook.plans.billing_profile import relationship_scores
@@ -43,9 +43,18 @@ def _problems(checks: list[tuple[str, str, Column]]) -> Column:
     return F.filter(F.array(*found), lambda p: p.isNotNull())
 
 
+def _parsed(c: str) -> str:
+    return f"_parsed_{c}"
+
+
+def _with_parsed_dates(df: DataFrame, dates: list[str]) -> DataFrame:
+    """Parse each date column once; checks and typed output both reuse the result."""
+    return df.select("*", *[parse_day_first(F.col(c)).alias(_parsed(c)) for c in dates])
+
+
 def _row_checks(dates: list[str], limits: dict[str, int], required: list[str]) -> list:
     checks = [(c, "not_null", F.col(c).isNull()) for c in required]
-    checks += [(c, "bad_date", day_first_violation(F.col(c))) for c in dates]
+    checks += [(c, "bad_date", F.col(c).isNotNull() & F.col(_parsed(c)).isNull()) for c in dates]
     checks += [(c, "too_long", over_length(F.col(c), n)) for c, n in limits.items()]
     return checks
 
@@ -62,7 +71,7 @@ def _split(name: str, df: DataFrame, checks: list, dates: list[str]) -> tuple[Da
     failed = reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for _, _, cond in checks])
     raw_cols = [c for c in df.columns if not c.startswith("_")]
     good = df.where(~failed).select(
-        *[parse_day_first(F.col(c)).alias(c) if c in dates else F.col(c) for c in raw_cols])
+        *[F.col(_parsed(c)).alias(c) if c in dates else F.col(c) for c in raw_cols])
     # The per-problem array is only built for the (few) failing rows.
     bad = (df.where(failed)
            .select(F.lit(name).alias("table_name"),
@@ -75,18 +84,20 @@ def _split(name: str, df: DataFrame, checks: list, dates: list[str]) -> tuple[Da
 def stage_billing(stg_domain: DataFrame, stg_hosting: DataFrame,
                   stg_invoice: DataFrame) -> StagedBilling:
     """Check the three exports and build the typed tables and the quarantine."""
-    domain = _keyed_checks(stg_domain, ["id"])
+    domain = _with_parsed_dates(_keyed_checks(stg_domain, ["id"]), DOMAIN_DATE_COLUMNS)
     domain_checks = _row_checks(DOMAIN_DATE_COLUMNS, DOMAIN_LIMITS, ["id", "userid"]) + [
         ("id", "duplicate_key", F.coalesce(F.col("_repeated"), F.lit(False)))]
     domain_ok, domain_bad = _split("domain", domain, domain_checks, DOMAIN_DATE_COLUMNS)
 
-    hosting = _keyed_checks(stg_hosting, ["id", "userid"])
+    hosting = _with_parsed_dates(_keyed_checks(stg_hosting, ["id", "userid"]),
+                                 HOSTING_DATE_COLUMNS)
     hosting_checks = _row_checks(HOSTING_DATE_COLUMNS, HOSTING_LIMITS, ["id", "userid"]) + [
         ("id", "duplicate_key", F.coalesce(F.col("_repeated"), F.lit(False)))]
     hosting_ok, hosting_bad = _split("hosting", hosting, hosting_checks, HOSTING_DATE_COLUMNS)
 
     invoice_checks = _row_checks(INVOICE_DATE_COLUMNS, INVOICE_LIMITS, ["userid"])
-    invoice_ok, invoice_bad = _split("invoice", stg_invoice, invoice_checks, INVOICE_DATE_COLUMNS)
+    invoice = _with_parsed_dates(stg_invoice, INVOICE_DATE_COLUMNS)
+    invoice_ok, invoice_bad = _split("invoice", invoice, invoice_checks, INVOICE_DATE_COLUMNS)
     labelled = billing.label_purchases(invoice_ok)
 
     quarantine = reduce(DataFrame.unionByName, [domain_bad, hosting_bad, invoice_bad])
