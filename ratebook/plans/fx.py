@@ -210,19 +210,23 @@ def update_averages(rates: DataFrame, periods: Iterable[str] = PERIODS,
         total, count = mean_over(F.col(_rate_of(d)))
         sums += [total.alias(f"_s_{d}"), count.alias(f"_n_{d}")]
     monthly = keyed.groupBy(*PAIR, "_y", "_m").agg(*sums)
-    month_figures = F.struct(*[F.col(f"_{k}_{d}") for d in directions for k in ("s", "n")])
+    # Means are computed on the aggregated rows (one per pair and month), never per rate row.
+    month_means = F.struct(*[exact_mean(F.col(f"_s_{d}"), F.col(f"_n_{d}")).alias(d)
+                             for d in directions])
     yearly = monthly.groupBy(*PAIR, "_y").agg(
         *[a for d in directions
           for a in (F.sum(f"_s_{d}").alias(f"_s_{d}"), F.sum(f"_n_{d}").alias(f"_n_{d}"))],
-        F.map_from_entries(F.collect_list(F.struct(F.col("_m"), month_figures))).alias("_months"))
+        F.map_from_entries(F.collect_list(F.struct(F.col("_m"), month_means))).alias("_months"))
+    yearly = yearly.select(*PAIR, "_y", "_months", *[
+        exact_mean(F.col(f"_s_{d}"), F.col(f"_n_{d}")).alias(f"_year_{d}") for d in directions])
     out = keyed.join(yearly, [*PAIR, "_y"], "left")
+    month = F.element_at(F.col("_months"), F.col("_m"))
     means = {}
     for d in directions:
         if "year" in periods:
-            means[_avg_col(d, "year")] = exact_mean(F.col(f"_s_{d}"), F.col(f"_n_{d}"))
+            means[_avg_col(d, "year")] = F.col(f"_year_{d}")
         if "month" in periods:
-            month = F.element_at(F.col("_months"), F.col("_m"))
-            means[_avg_col(d, "month")] = exact_mean(month[f"_s_{d}"], month[f"_n_{d}"])
+            means[_avg_col(d, "month")] = month[d]
     return out.select(*[means[c].cast(RATE_TYPE).alias(c) if c in means else F.col(c)
                         for c in RATE_TABLE_COLUMNS], *keep)
 
