@@ -5,7 +5,8 @@ x (right rows with the key). Each table is scanned once: every row emits one
 entry per key layout it takes part in, keys with a NULL part are dropped (NULL
 never matches), and entries are counted with map-side partial aggregation, so
 a hot key collapses to one row per partition before the shuffle. The per-key
-counts of both sides are then joined; no many-to-many pair is ever produced.
+counts of both sides are then paired by aggregation; no many-to-many pair is
+ever produced.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ROWS = ()  # the key layout that counts every row of a table
 
@@ -80,35 +80,34 @@ def join_sizes(spark: SparkSession, tables: dict[str, DataFrame],
     ``percentage`` is matching_count / left-table rows x 100 (NULL-keyed rows
     stay in the denominator), NULL when the left table is empty. Candidates
     without a match still appear with a zero count.
+
+    The per-key counts are computed once and fanned out to the candidates that
+    use each layout as left keys, right keys or row count; two aggregations
+    then pair the sides per key and sum the products - no join between the
+    count tables is needed.
     """
     counts, layouts = key_counts(tables, candidates)
     cands = [c.canonical() for c in candidates]
-    plan = spark.createDataFrame(
-        [(c.number, candidates[i].label, layouts[(c.left, c.left_cols)],
-          layouts[(c.right, c.right_cols)], layouts[(c.left, ROWS)])
-         for i, c in enumerate(cands)],
-        T.StructType([T.StructField("candidate", T.IntegerType()),
-                      T.StructField("relation", T.StringType()),
-                      T.StructField("left_layout", T.IntegerType()),
-                      T.StructField("right_layout", T.IntegerType()),
-                      T.StructField("rows_layout", T.IntegerType())]))
-    # The candidate plan is a fixed list of a few dozen rows, so broadcasting it is bounded.
-    plan_b = F.broadcast(plan)
-    left = counts.join(plan_b.select("candidate", F.col("left_layout").alias("layout")), "layout") \
-        .select("candidate", "k1", "k2", F.col("n").alias("n_left"))
-    right = counts.join(plan_b.select("candidate", F.col("right_layout").alias("layout")), "layout") \
-        .select("candidate", "k1", "k2", F.col("n").alias("n_right"))
-    sizes = (left.join(right, ["candidate", "k1", "k2"])
-             .groupBy("candidate")
-             .agg(F.sum(F.col("n_left") * F.col("n_right")).alias("matching_count")))
-    rows = counts.join(plan_b.select("candidate", F.col("rows_layout").alias("layout")), "layout") \
-        .select("candidate", F.col("n").alias("left_rows"))
-    return (plan.select("candidate", "relation")
-            .join(sizes, "candidate", "left")
-            .join(rows, "candidate", "left")
-            .select("candidate", "relation",
-                    F.coalesce(F.col("matching_count"), F.lit(0)).cast("long").alias("matching_count"),
+    roles = spark.createDataFrame(
+        [(layouts[key], c.number, side)
+         for c in cands
+         for key, side in (((c.left, c.left_cols), "left"), ((c.right, c.right_cols), "right"),
+                           ((c.left, ROWS), "rows"))],
+        "layout int, candidate int, side string")
+    # Three roles per candidate: a fixed, bounded list, so broadcasting it is safe.
+    per_key = (counts.join(F.broadcast(roles), "layout")
+               .groupBy("candidate", "k1", "k2")
+               .agg(*[F.sum(F.when(F.col("side") == s, F.col("n"))).alias(s)
+                      for s in ("left", "right", "rows")]))
+    sizes = per_key.groupBy("candidate").agg(
+        F.sum(F.col("left") * F.col("right")).alias("matching_count"),
+        F.sum("rows").alias("left_rows"))
+    labels = spark.createDataFrame([(c.number, c.label) for c in candidates],
+                                   "candidate int, relation string")
+    matched = F.coalesce(F.col("matching_count"), F.lit(0))
+    return (labels.join(sizes, "candidate", "left")
+            .select("candidate", "relation", matched.cast("long").alias("matching_count"),
                     F.when(F.coalesce(F.col("left_rows"), F.lit(0)) > 0,
-                           F.coalesce(F.col("matching_count"), F.lit(0)).cast("double")
-                           / F.col("left_rows") * F.lit(100.0)).alias("percentage"))
+                           matched.cast("double") / F.col("left_rows") * F.lit(100.0))
+                    .alias("percentage"))
             .orderBy("candidate"))

@@ -106,8 +106,7 @@ def add_quotes(rates: DataFrame, quotes: DataFrame) -> DataFrame:
 def quote_table(rates: DataFrame) -> DataFrame:
     """Quotable rates: the feed plus mirrors, one row per (pair, date) with the
     greatest direct rate (NULL when every rate on that date is NULL)."""
-    distinct_rates = rates.select(*PAIR, "conversion_date", SD).distinct()
-    both = distinct_rates.select(F.inline(F.array(
+    both = rates.select(F.inline(F.array(
         F.struct(*[F.col(c) for c in PAIR], F.col("conversion_date"), F.col(SD).alias("rate")),
         F.struct(F.col("destination_currency_key").alias("source_currency_key"),
                  F.col("source_currency_key").alias("destination_currency_key"),
