@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.decimals import RATE_TYPE, exact_mean, mean_over, reciprocal
 from ratebook.operators.joins import broadcast_if_small
 from ratebook.operators.nearest import nearest_dates
-from ratebook.sources.schemas import PAIR, RATE_COLUMNS, RATE_TABLE_COLUMNS
+from ratebook.sources.schemas import PAIR, RATE_COLUMNS, RATE_KEY, RATE_TABLE_COLUMNS
 
 SD = "source_destination_exchrate"
 DS = "destination_source_exchrate"
@@ -235,18 +235,28 @@ def with_period_avg(rates: DataFrame, period: str) -> DataFrame:
     return update_averages(rates, [period], DIRECTIONS)
 
 
-def refresh_averages(base: DataFrame, change: DataFrame) -> DataFrame:
-    """Append ``change`` to ``base`` and bring the stored means up to date.
+def refresh_averages(base: DataFrame, change: DataFrame,
+                     removed: DataFrame | None = None) -> DataFrame:
+    """Apply row changes to an averaged rate table and bring its means up to date.
 
-    Only the (pair, year) groups that ``change`` touches are recomputed; every
-    other base row passes through untouched. The result equals
-    ``update_averages(base.union(change))`` when ``base`` is current.
+    ``change`` holds appended rows; ``removed`` (optional) holds the keys
+    (conversion_date, source and destination) of deleted rows. An update is a
+    removal of the old key plus an appended new row. Only the (pair, year)
+    groups touched by a change or removal are recomputed; every other base row
+    passes through untouched. The result equals ``update_averages`` over the
+    changed table when ``base`` is current.
     """
-    touched = change.select(*PAIR, F.year("conversion_date").alias("_y")).distinct()
+    year = F.year("conversion_date").alias("_y")
+    touched = change.select(*PAIR, year)
+    if removed is not None:
+        touched = touched.unionByName(removed.select(*PAIR, year))
+    touched = touched.distinct()
     base_k = base.select(*RATE_TABLE_COLUMNS, F.year("conversion_date").alias("_y"))
     untouched = base_k.join(touched, [*PAIR, "_y"], "left_anti").select(*RATE_TABLE_COLUMNS)
-    affected = (base_k.join(touched, [*PAIR, "_y"], "left_semi").select(*RATE_TABLE_COLUMNS)
-                .unionByName(change.select(*RATE_TABLE_COLUMNS)))
+    kept = base_k.join(touched, [*PAIR, "_y"], "left_semi").select(*RATE_TABLE_COLUMNS)
+    if removed is not None:
+        kept = kept.join(removed.select(*RATE_KEY).distinct(), RATE_KEY, "left_anti")
+    affected = kept.unionByName(change.select(*RATE_TABLE_COLUMNS))
     return untouched.unionByName(update_averages(affected))
 
 

@@ -114,6 +114,21 @@ def test_refresh_touches_only_changed_groups(spark):
     assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
 
 
+def test_refresh_applies_updates_and_deletes(spark, sf0001):
+    from ratebook.sources.tables import Tables
+    feed = Tables(spark, sf0001).currency_conversion_f
+    base = fx.update_averages(feed)
+    first = feed.orderBy("conversion_date", "source_currency_key").limit(3)
+    removed = first.select("conversion_date", "source_currency_key", "destination_currency_key")
+    updated = first.withColumn("source_destination_exchrate",
+                               F.col("source_destination_exchrate") * 2)
+    refreshed = fx.refresh_averages(base, updated, removed)
+    remaining = feed.join(removed, ["conversion_date", "source_currency_key",
+                                    "destination_currency_key"], "left_anti")
+    full = fx.update_averages(remaining.unionByName(updated.select(*feed.columns)))
+    assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+
+
 # Rate submissions (made-up payloads) and the status each one must get.
 SUBMISSIONS = [
     (1, '{"conversion_date": "2024-08-21", "source_currency_key": 26, '
