@@ -362,3 +362,8 @@ def invoice_payment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of being paid for every invoice due from 2022 on, learned from earlier ones."""
     d, h, i = _billing(spark, tables_dir)
     return payment_model.payment_probabilities(i, d, h)
+
+
+def billing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the billing staging load rejects: table, column, reason and the row as JSON."""
+    return billing_load.stage_billing(*_billing(spark, tables_dir)).quarantine

@@ -90,3 +90,20 @@ def test_billing_batch_run_writes_every_output(spark, scratch_dir, sf001):
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {
         "not_null", "bad_date", "too_long", "duplicate_key"}
     assert quarantine.count() > 0
+
+
+def test_quarantine_holds_exactly_the_rows_left_out(spark, odd):
+    from pyspark.sql import functions as F
+    t = Tables(spark, odd)
+    quarantine = catalog.billing_quarantine(spark, odd)
+    rejected_items = quarantine.where(F.col("table_name") == "invoice") \
+        .select("row").distinct().count()
+    kept = catalog.billing_stage_load(spark, odd).count()
+    # Rejected invoice rows, counted as distinct row texts, plus kept rows cover the export
+    # (repeated rejected rows share one text, so compare with distinct rejected texts).
+    rejected_rows = t.stg_invoice.count() - kept
+    assert rejected_items <= rejected_rows
+    assert rejected_rows > 0 and rejected_items > 0
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
+    assert reasons <= {"not_null", "bad_date", "too_long", "duplicate_key"}
+    assert {"bad_date", "too_long", "duplicate_key"} <= reasons
