@@ -1,6 +1,8 @@
 """Schemas, typed table reads, CSV loading and the atomic table store."""
 
 from ratebook.sources.store import TableStore
-from ratebook.sources.tables import Tables, read_csv, read_table, table_path, validate_csv
+from ratebook.sources.tables import (Tables, import_csv, read_csv, read_table, table_path,
+                                     validate_csv)
 
-__all__ = ["TableStore", "Tables", "read_csv", "read_table", "table_path", "validate_csv"]
+__all__ = ["TableStore", "Tables", "import_csv", "read_csv", "read_table", "table_path",
+           "validate_csv"]

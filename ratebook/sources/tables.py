@@ -41,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, *,
 
     Columns are bound by position (``enforceSchema``), so a header that spells a
     column differently still loads. An unquoted empty field is NULL while ``""``
-    stays an empty string. ``strict`` fails on the first malformed row; since
+    stays an empty string, and blanks around values are kept as data. ``strict`` fails on the first malformed row; since
     Spark only parses the columns a query reads, :func:`validate_csv` forces a
     full parse. ``multiline`` is only for files with quoted newlines, as it
     stops a file from being split across tasks.
@@ -51,12 +51,30 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, *,
             .option("enforceSchema", True)
             .option("mode", "FAILFAST" if strict else "PERMISSIVE")
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "\u0000")
             .option("emptyValue", "")
             .option("multiLine", multiline)
             .csv(path))
 
 
+def import_csv(spark: SparkSession, csv_path: str, name: str, tables_dir: str,
+               strict: bool = True) -> str:
+    """Load a CSV export of table ``name`` with its declared schema and write it as
+    ``<tables_dir>/<name>.parquet``, the layout every job reads.
+
+    With ``strict`` the whole file is parsed first, so one malformed row stops
+    the import before anything is written.
+    """
+    df = read_csv(spark, csv_path, TABLES[name], strict=strict)
+    if strict:
+        validate_csv(df)
+    target = table_path(tables_dir, name)
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
 def validate_csv(df: DataFrame) -> int:
     """Parse every column of every row (a strict load raises here); returns the row count."""
     # A checksum over every column keeps the optimiser from pruning the parse away

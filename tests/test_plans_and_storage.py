@@ -49,6 +49,7 @@ def test_store_publishes_whole_versions(spark, scratch_dir, sf0001):
 
 
 def test_csv_round_trip_keeps_empty_text_apart_from_null(spark, scratch_dir):
+    # The currency rows below are made up for the test.
     path = os.path.join(scratch_dir, "currency.csv")
     with open(path, "w") as f:
         f.write("currency_key,currency_code,currency_name,currency_symbol\n")
@@ -60,6 +61,7 @@ def test_csv_round_trip_keeps_empty_text_apart_from_null(spark, scratch_dir):
 
 
 def test_strict_csv_load_fails_on_a_bad_row(spark, scratch_dir):
+    # A deliberately malformed file, made up for the test.
     path = os.path.join(scratch_dir, "bad.csv")
     with open(path, "w") as f:
         f.write("currency_key,currency_code,currency_name,currency_symbol\n26,EUR,Euro,\nx,GBP,,\n")
@@ -107,3 +109,19 @@ def test_quarantine_holds_exactly_the_rows_left_out(spark, odd):
     reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert reasons <= {"not_null", "bad_date", "too_long", "duplicate_key"}
     assert {"bad_date", "too_long", "duplicate_key"} <= reasons
+
+
+@pytest.mark.parametrize("name", ["stg_invoice", "stg_domain", "currency_conversion_f",
+                                  "rate_submissions"])
+def test_csv_exports_import_exactly(spark, scratch_dir, odd, name):
+    from ratebook.sources import import_csv, read_table
+    original = read_table(spark, odd, name)
+    csv_dir = os.path.join(scratch_dir, f"{name}_csv")
+    (original.write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+     .csv(csv_dir))
+    tables = os.path.join(scratch_dir, "tables")
+    import_csv(spark, csv_dir, name, tables)
+    back = read_table(spark, tables, name)
+    assert original.exceptAll(back).count() == 0 and back.exceptAll(original).count() == 0
