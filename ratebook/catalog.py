@@ -207,9 +207,9 @@ def billing_relationship_scores(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def billing_relationship_scores_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relationship scores from key frequencies, without building the joins."""
+    """Relationship scores by probing the smaller tables' key counts, without building the joins."""
     d, h, i = _billing(spark, tables_dir)
-    return billing_profile.relationship_scores(spark, i, h, d)
+    return billing_profile.relationship_scores_by_probe(spark, i, h, d)
 
 
 def domain_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,8 +54,13 @@ def _layouts(candidates: list[Candidate]) -> dict[tuple[str, tuple[str, ...]], i
 
 def key_counts(tables: dict[str, DataFrame], candidates: list[Candidate]) -> tuple[DataFrame, dict]:
     """Rows per (layout, key) for every key layout the candidates use."""
-    cands = [c.canonical() for c in candidates]
-    layouts = _layouts(cands)
+    layouts = _layouts([c.canonical() for c in candidates])
+    return count_layouts(tables, layouts), layouts
+
+
+def count_layouts(tables: dict[str, DataFrame],
+                  layouts: dict[tuple[str, tuple[str, ...]], int]) -> DataFrame:
+    """Rows per (layout, k1, k2) for the given (table, key columns) -> layout id."""
     per_table = []
     for table, df in tables.items():
         entries = []
@@ -68,9 +73,8 @@ def key_counts(tables: dict[str, DataFrame], candidates: list[Candidate]) -> tup
         if entries:
             per_table.append(df.select(F.inline(F.array(*entries))))
     exploded = reduce(DataFrame.unionByName, per_table)
-    counts = (exploded.where(F.col("k1").isNotNull() & F.col("k2").isNotNull())
-              .groupBy("layout", "k1", "k2").agg(F.count(F.lit(1)).alias("n")))
-    return counts, layouts
+    return (exploded.where(F.col("k1").isNotNull() & F.col("k2").isNotNull())
+            .groupBy("layout", "k1", "k2").agg(F.count(F.lit(1)).alias("n")))
 
 
 def join_sizes(spark: SparkSession, tables: dict[str, DataFrame],
@@ -111,3 +115,49 @@ def join_sizes(spark: SparkSession, tables: dict[str, DataFrame],
                            matched.cast("double") / F.col("left_rows") * F.lit(100.0))
                     .alias("percentage"))
             .orderBy("candidate"))
+
+
+def join_sizes_by_probe(spark: SparkSession, tables: dict[str, DataFrame],
+                        candidates: list[Candidate]) -> DataFrame:
+    """Same result as :func:`join_sizes`, planned for a large left table.
+
+    Only the right tables are counted per key. Each left row then probes the
+    right counts of every candidate it takes part in and the matches are summed
+    per candidate, so the left table's keys are never shuffled - only one
+    partial sum per candidate and partition. Worth it when the right tables
+    are much smaller than the left one (adaptive execution broadcasts their
+    counts once measured small enough).
+    """
+    cands = [c.canonical() for c in candidates]
+    layouts = {key: i for i, key in enumerate(sorted({(c.right, c.right_cols) for c in cands}))}
+    right_counts = count_layouts(
+        {t: df for t, df in tables.items() if any(t == r for r, _ in layouts)}, layouts)
+    probes = []
+    for table, df in tables.items():
+        entries = []
+        for c in cands:
+            if c.left != table:
+                continue
+            k1 = F.col(c.left_cols[0]).cast("long")
+            k2 = F.col(c.left_cols[1]).cast("long") if len(c.left_cols) > 1 else F.lit(0).cast("long")
+            entries.append(F.struct(F.lit(c.number).alias("candidate"),
+                                    F.lit(layouts[(c.right, c.right_cols)]).alias("layout"),
+                                    k1.alias("k1"), k2.alias("k2")))
+        if entries:
+            probes.append(df.select(F.inline(F.array(*entries))))
+    probe_rows = reduce(DataFrame.unionByName, probes)
+    sizes = (probe_rows.where(F.col("k1").isNotNull() & F.col("k2").isNotNull())
+             .join(right_counts, ["layout", "k1", "k2"])
+             .groupBy("candidate").agg(F.sum("n").alias("matching_count")))
+    left_rows = reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("left_rows")).select(F.lit(t).alias("left"), "left_rows")
+        for t, df in tables.items() if any(c.left == t for c in cands)])
+    labels = spark.createDataFrame([(c.number, c.label, c.left) for c in candidates],
+                                   "candidate int, relation string, left string")
+    matched = F.coalesce(F.col("matching_count"), F.lit(0))
+    return (labels.join(sizes, "candidate", "left").join(left_rows, "left", "left")
+            .select("candidate", "relation", matched.cast("long").alias("matching_count"),
+                    F.when(F.coalesce(F.col("left_rows"), F.lit(0)) > 0,
+                           matched.cast("double") / F.col("left_rows") * F.lit(100.0))
+                    .alias("percentage"))
+            .orderBy("candidate"))

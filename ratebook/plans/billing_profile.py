@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.operators.join_size import Candidate, join_sizes
+from ratebook.operators.join_size import Candidate, join_sizes, join_sizes_by_probe
 
 
 def _column_values(name: str, df: DataFrame) -> DataFrame:
@@ -82,3 +82,17 @@ def relationship_scores(spark: SparkSession, invoice: DataFrame, hosting: DataFr
               "h": hosting.select("id", "userid", "packageid"),
               "d": domain.select("id", "userid")}
     return join_sizes(spark, tables, CANDIDATES)
+
+
+def relationship_scores_by_probe(spark: SparkSession, invoice: DataFrame, hosting: DataFrame,
+                                 domain: DataFrame) -> DataFrame:
+    """Relationship scores planned so the invoice table's keys are never shuffled.
+
+    Hosting and domain keys are counted; every invoice (and hosting) row probes
+    those counts and matches are summed per candidate. The counts are exact,
+    well within the error an estimate of these scores is allowed.
+    """
+    tables = {"i": invoice.select("invoiceid", "userid", "relid"),
+              "h": hosting.select("id", "userid", "packageid"),
+              "d": domain.select("id", "userid")}
+    return join_sizes_by_probe(spark, tables, CANDIDATES)
