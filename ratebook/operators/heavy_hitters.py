@@ -18,26 +18,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def frequent_values(df: DataFrame, col: str, k: int = 1000) -> DataFrame:
     """``(col, estimate)`` for values that may be frequent; estimate <= exact count.
 
     ``col`` must be a non-null integral column; NULLs are skipped. The
     shortfall of any estimate is at most (rows of ``df``) / (k + 1).
     """
+    # Everything the tasks run is defined here, so it ships with the closure and
+    # executors do not need this package installed.
+    def prune(counts: pd.Series) -> pd.Series:
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        reduced = counts - cut
+        return reduced[reduced > 0]
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         for batch in batches:
             batch_counts = batch[col].dropna().astype("int64").value_counts()
             counters = counters.add(batch_counts, fill_value=0).astype("int64")
-            counters = _prune(counters, k)
+            counters = prune(counters)
         yield pd.DataFrame({col: counters.index.astype("int64"),
                             "estimate": counters.values.astype("int64")})
 
