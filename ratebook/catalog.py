@@ -144,6 +144,11 @@ def billing_new_renew_revenue(spark: SparkSession, tables_dir: str) -> DataFrame
     return billing.new_renew_revenue(billing_label_purchases(spark, tables_dir))
 
 
+def billing_product_renewals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of products renewed, per product type and first-purchase year."""
+    return billing.product_renewals(billing_label_purchases(spark, tables_dir))
+
+
 def billing_orphan_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Domain and hosting items whose service is missing for the same customer."""
     d, h, i = _billing(spark, tables_dir)

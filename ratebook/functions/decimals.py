@@ -50,13 +50,14 @@ def _signed(magnitude: Column, negative: Column) -> Column:
 def reciprocal(rate: Column) -> Column:
     """``1 / rate`` rounded half up to 18 places; NULL stays NULL.
 
-    A zero rate raises a division-by-zero error (ANSI mode), which fails the job,
-    as a zero quote cannot be mirrored.
+    A zero rate fails the job (whatever the session's ANSI setting), as a zero
+    quote has no reciprocal.
     """
     units = to_units(F.abs(rate))
     magnitude = from_units(_round_half_up_div(F.lit(_ONE_SQUARED_UNITS), units))
-    return F.when(rate.isNull(), F.lit(None).cast(RATE_TYPE)).otherwise(
-        _signed(magnitude, rate < 0))
+    return (F.when(rate.isNull(), F.lit(None).cast(RATE_TYPE))
+            .when(rate == 0, F.raise_error(F.lit("zero rate has no reciprocal")).cast(RATE_TYPE))
+            .otherwise(_signed(magnitude, rate < 0)))
 
 
 def exact_mean(total: Column, count: Column) -> Column:

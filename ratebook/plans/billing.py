@@ -210,6 +210,31 @@ def new_renew_revenue(labelled: DataFrame) -> DataFrame:
         F.count_distinct("userid").alias("users"))
 
 
+def product_renewals(labelled: DataFrame) -> DataFrame:
+    """Renewal rates per product type and first-purchase year.
+
+    A product is a (userid, relid) group with a 'new' item; its type and year
+    are those of that item (the year is NULL when its due date is unknown).
+    ``products`` counts them, ``renewed`` those with at least one 'renew'
+    item, ``renewal_items`` all their 'renew' items, and ``renewal_rate`` is
+    renewed / products. Groups are summarised with partial aggregation, so a
+    customer with many items never lands in one task.
+    """
+    is_new = F.col("purchase_type") == F.lit("new")
+    per_product = labelled.groupBy("userid", "relid").agg(
+        F.max(F.when(is_new, F.struct(F.col("type").alias("product_type"),
+                                      F.year("duedate").alias("first_year")))).alias("_first"),
+        F.count_if(F.col("purchase_type") == F.lit("renew")).alias("_renewals"))
+    products = per_product.where(F.col("_first").isNotNull())
+    return products.groupBy(F.col("_first.product_type").alias("product_type"),
+                            F.col("_first.first_year").alias("first_year")).agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(F.col("_renewals") > 0).alias("renewed"),
+        F.sum("_renewals").cast("long").alias("renewal_items"),
+        (F.count_if(F.col("_renewals") > 0) / F.count(F.lit(1))).cast("double")
+        .alias("renewal_rate"))
+
+
 def orphan_items(stg_invoice: DataFrame, stg_domain: DataFrame,
                  stg_hosting: DataFrame) -> DataFrame:
     """Domain and hosting items whose service does not exist for the same customer.

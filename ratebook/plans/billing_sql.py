@@ -263,3 +263,19 @@ BATCH_REVENUE_SQL = _revenue(
     f"SELECT * FROM ({_VALID_ITEMS}) WHERE duedate = DATE '2019-10-01'",
     f"SELECT * FROM ({_VALID_DOMAINS}) WHERE status = 'Active'", month=False) + """
 ORDER BY total_revenue DESC NULLS FIRST, product_type ASC NULLS FIRST LIMIT 10"""
+
+PRODUCT_RENEWALS_SQL = f"""
+WITH labelled AS ({LABELLED_ITEMS_SQL}),
+products AS (
+    SELECT userid, relid,
+           max(type) FILTER (WHERE purchase_type = 'new') AS product_type,
+           max(year(duedate)) FILTER (WHERE purchase_type = 'new') AS first_year,
+           count(*) FILTER (WHERE purchase_type = 'new') AS news,
+           count(*) FILTER (WHERE purchase_type = 'renew') AS renewals
+    FROM labelled GROUP BY userid, relid
+)
+SELECT product_type, CAST(first_year AS INTEGER) AS first_year, count(*) AS products,
+       count(*) FILTER (WHERE renewals > 0) AS renewed, CAST(sum(renewals) AS BIGINT) AS renewal_items,
+       CAST(count(*) FILTER (WHERE renewals > 0) AS DOUBLE) / count(*) AS renewal_rate
+FROM products WHERE news > 0 GROUP BY product_type, first_year
+"""

@@ -43,6 +43,8 @@ CASES = {
     "billing_null_violations": (catalog.billing_null_violations, billing_sql.NULL_VIOLATIONS_SQL),
     "billing_stage_load": (catalog.billing_stage_load, billing_sql.STAGED_INVOICE_SQL),
     "billing_batch_run": (catalog.billing_batch_run, billing_sql.BATCH_REVENUE_SQL),
+    "billing_product_renewals": (catalog.billing_product_renewals,
+                                 billing_sql.PRODUCT_RENEWALS_SQL),
 }
 
 
