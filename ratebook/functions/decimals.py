@@ -48,16 +48,30 @@ def _signed(magnitude: Column, negative: Column) -> Column:
 
 
 def reciprocal(rate: Column) -> Column:
-    """``1 / rate`` rounded half up to 18 places; NULL stays NULL.
-
-    A zero rate fails the job (whatever the session's ANSI setting), as a zero
-    quote has no reciprocal.
+    """``1 / rate`` rounded half up (away from zero) to 18 places; NULL stays NULL.
+
+    Spark's own division gives the quotient q correctly rounded to 19 places;
+    rounding q to 18 places (r) is right unless q ends in a 5, where the true
+    quotient may lie just below the half-way point. Only those values (about
+    one in ten) take the exact path: with integer units Q of q and U of the
+    rate, the true quotient reaches the half-way point exactly when
+    Q <= floor(1e37 / U); otherwise the answer is r - 1e-18. A zero rate fails
+    the job (whatever the session's ANSI setting), as it has no reciprocal.
     """
-    units = to_units(F.abs(rate))
-    magnitude = from_units(_round_half_up_div(F.lit(_ONE_SQUARED_UNITS), units))
+    magnitude = F.abs(rate)
+    q19 = F.lit(Decimal(1)) / magnitude                      # decimal(38,19), half up
+    r18 = q19.cast(RATE_TYPE)
+    ambiguous = (q19.cast("decimal(30,19)") - r18.cast("decimal(30,19)")) \
+        == F.lit(Decimal("-5E-19"))
+    q_units = (q19 * F.lit(Decimal(10) ** 19)).cast("decimal(38,0)")
+    units = to_units(magnitude)
+    ten_37 = F.lit(Decimal(10) ** 37)
+    reaches_half = q_units <= ((ten_37 - ten_37 % units) / units)
+    exact = F.when(reaches_half, r18).otherwise((r18 - F.lit(_UNIT)).cast(RATE_TYPE))
+    rounded = F.when(ambiguous, exact).otherwise(r18)
     return (F.when(rate.isNull(), F.lit(None).cast(RATE_TYPE))
             .when(rate == 0, F.raise_error(F.lit("zero rate has no reciprocal")).cast(RATE_TYPE))
-            .otherwise(_signed(magnitude, rate < 0)))
+            .otherwise(_signed(rounded, rate < 0)))
 
 
 def exact_mean(total: Column, count: Column) -> Column:
