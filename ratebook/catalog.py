@@ -14,6 +14,7 @@ from ratebook.plans import (billing, billing_checks, billing_load, billing_profi
                             payment_model, rate_api,
                             rate_checks)
 from ratebook import streaming
+from ratebook.session import checkpoint_root
 from ratebook.sources.tables import Tables
 
 
@@ -310,7 +311,9 @@ def fx_refresh_avgs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     base = fx.update_averages(t.currency_conversion_f)
     change = rate_api.ingest(t.rate_submissions, t.currency_d, t.currency_conversion_f).accepted
-    return fx.refresh_averages(base, change)
+    # The accepted rows are used twice (touched groups and appended rows): validate them once.
+    checkpoint_root(spark)
+    return fx.refresh_averages(base, change.checkpoint(eager=True))
 
 
 # Streams ------------------------------------------------------------------------

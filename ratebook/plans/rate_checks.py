@@ -13,6 +13,7 @@ from ratebook.operators.joins import broadcast_if_small
 from ratebook.plans.fx import DS, SD, mirror_row, update_averages
 from ratebook.sources.schemas import (CURRENCY_LIMITS, PAIR, RATE_KEY, RATE_SOURCE_LIMIT,
                                       RATE_TABLE_COLUMNS)
+from ratebook.session import checkpoint_root
 from ratebook.sources.store import TableStore
 
 
@@ -146,8 +147,11 @@ def build_rates(currencies: DataFrame, rates: DataFrame) -> DataFrame:
 
     Same-currency rows get no mirror, and a mirror whose key is already an
     accepted row is dropped in favour of that row, so the key stays unique.
+    The accepted rows feed five branches of the plan, so they are validated
+    once and checkpointed to the shared checkpoint folder.
     """
-    accepted = load_rates(currencies, rates).accepted
+    checkpoint_root(rates.sparkSession)
+    accepted = load_rates(currencies, rates).accepted.checkpoint(eager=True)
     mirrors = (accepted.where(F.col("source_currency_key") != F.col("destination_currency_key"))
                .select(*mirror_row(accepted))
                .join(accepted.select(*RATE_KEY), RATE_KEY, "left_anti"))
