@@ -401,7 +401,7 @@ fields AS (
                 ELSE 'EXTERNAL_API' END AS exchgrates_source
     FROM parsed
 ),
-judged AS (
+statuses AS (
     SELECT *,
            CASE WHEN NOT is_obj OR conversion_date IS NULL OR source_currency_key IS NULL
                      OR destination_currency_key IS NULL OR NOT coalesce(numbers_ok, false)
@@ -424,7 +424,7 @@ decided AS (
            coalesce(pre, CASE WHEN row_number() OVER (
                                   PARTITION BY pre IS NULL, {_KEYS} ORDER BY submission_id) = 1
                               THEN 'accepted' ELSE 'duplicate' END) AS status
-    FROM judged
+    FROM statuses
 ),
 log AS (
     SELECT submission_id, status,

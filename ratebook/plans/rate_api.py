@@ -23,10 +23,8 @@ from ratebook.sources.schemas import RATE_COLUMNS, RATE_KEY, RATE_SOURCE_LIMIT,
 DEFAULT_SUBMISSION_SOURCE = "EXTERNAL_API"
 
 SD, DS = RATE_COLUMNS[0], RATE_COLUMNS[1]
-LOG_COLUMNS = ["submission_id", "status", *RATE_KEY, SD, DS, "exchgrates_source"]
-_FIELDS = [*RATE_KEY, *RATE_COLUMNS, "exchgrates_source"]
 # Every field read as text: numbers keep their JSON spelling, so "4" and 4 both parse.
-_AS_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in _FIELDS])
+_AS_MAP = T.MapType(T.StringType(), T.StringType())
 _INT_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -37,16 +35,22 @@ class IngestResult:
 
 
 def parse_submissions(submissions: DataFrame) -> DataFrame:
-    """Parse payloads and validate each field; adds ``_valid`` and typed columns."""
-    keys = F.json_object_keys("payload")
-    obj = F.from_json("payload", _AS_TEXT)
-    p = submissions.select("submission_id", keys.alias("_keys"), obj.alias("_o"))
+    """Parse payloads and validate each field; adds ``_valid`` and typed columns.
+
+    Each payload is parsed once, into a text map: its keys tell an omitted
+    field from an explicit NULL, and numbers keep their JSON spelling. A body
+    that is not a JSON object (or does not parse) gives no map.
+    """
+    p = submissions.select("submission_id", F.from_json("payload", _AS_MAP).alias("_o"))
 
     def sent(f: str) -> Column:
-        return F.col(f"_o.{f}")
+        return F.col("_o")[f]
+
+    def present(f: str) -> Column:
+        return F.map_contains_key(F.col("_o"), F.lit(f))
 
     def explicit_null(f: str) -> Column:
-        return F.array_contains(F.col("_keys"), F.lit(f)) & sent(f).isNull()
+        return present(f) & sent(f).isNull()
 
     def as_int(f: str) -> Column:
         return F.when(sent(f).rlike(_INT_TEXT), sent(f).try_cast("int"))
@@ -59,7 +63,7 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
 
     date = parse_iso_date(sent("conversion_date"))
     src, dst = as_int("source_currency_key"), as_int("destination_currency_key")
-    valid = (F.col("_keys").isNotNull() & date.isNotNull() & src.isNotNull() & dst.isNotNull()
+    valid = (F.col("_o").isNotNull() & date.isNotNull() & src.isNotNull() & dst.isNotNull()
              & ~explicit_null(DS) & ~explicit_null("exchgrates_source")
              & ~over_length(sent("exchgrates_source"), RATE_SOURCE_LIMIT))
     for f in RATE_COLUMNS:
@@ -70,7 +74,7 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
         date.alias("conversion_date"), src.alias("source_currency_key"),
         dst.alias("destination_currency_key"),
         *[sent(f).try_cast(RATE_TYPE).alias(f) for f in RATE_COLUMNS],
-        F.when(F.array_contains(F.col("_keys"), F.lit("exchgrates_source")),
+        F.when(present("exchgrates_source"),
                sent("exchgrates_source")).otherwise(F.lit(DEFAULT_SUBMISSION_SOURCE))
         .alias("exchgrates_source"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratebook import catalog
 from ratebook.plans import billing
 from ratebook.sources.tables import Tables
-from tests.oracle import duck_rows
+from tests.sql_compare import duck_rows
 
 
 @pytest.fixture(params=["sf0.01", "odd"])

@@ -6,7 +6,7 @@ import pytest
 
 from ratebook import catalog
 from ratebook.plans import billing_sql
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 CASES = {
     "billing_label_purchases": (catalog.billing_label_purchases, billing_sql.LABELLED_ITEMS_SQL),

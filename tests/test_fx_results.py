@@ -4,7 +4,7 @@ import pytest
 
 from ratebook import catalog
 from ratebook.plans import fx_sql
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 CASES = {
     "fx_convert": (catalog.fx_convert, fx_sql.NEAREST_RATE_CONVERSION_SQL),

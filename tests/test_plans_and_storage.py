@@ -10,7 +10,7 @@ from ratebook.plans import billing_load, billing_sql, fx_sql, rate_checks
 from ratebook.sources import TableStore, read_csv, validate_csv
 from ratebook.sources.schemas import CURRENCY
 from ratebook.sources.tables import Tables
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 PLANNED = ["fx_convert", "fx_update_avgs", "fx_audit_avgs", "fx_conversion_staleness",
            "fx_ingest", "fx_lookup", "fx_rates_build", "billing_label_purchases",

@@ -11,7 +11,7 @@ from ratebook.plans import billing_sql, fx_sql
 from ratebook.sources.tables import Tables, read_table
 from ratebook.streaming import (ConvertStream, LabelStream, LookupStream, RateIngestStream,
                                 stream_table)
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 
 def _split_table(src_dir, name, dest_dir, parts, order_col):
