@@ -117,25 +117,30 @@ def quote_table(rates: DataFrame) -> DataFrame:
 REQUEST_PAIR = ["source_currency", "destination_currency"]
 
 
-def nearest_quotes(requests: DataFrame, rates: DataFrame) -> DataFrame:
+def nearest_quotes(requests: DataFrame, rates: DataFrame,
+                   quotes: DataFrame | None = None) -> DataFrame:
     """Per distinct (source_currency, destination_currency, date) of the requests:
-    ``match_date`` and ``rate`` of the nearest quote (earlier on a tie)."""
-    quotes = quote_table(rates).select(
+    ``match_date`` and ``rate`` of the nearest quote (earlier on a tie).
+
+    ``quotes`` may pass a precomputed :func:`quote_table` of ``rates``.
+    """
+    quotes = (quote_table(rates) if quotes is None else quotes).select(
         F.col("source_currency_key").alias("source_currency"),
         F.col("destination_currency_key").alias("destination_currency"),
         F.col("conversion_date").alias("date"), "rate")
     return nearest_dates(requests, quotes, REQUEST_PAIR, "date", ["rate"])
 
 
-def convert(requests: DataFrame, rates: DataFrame) -> DataFrame:
+def convert(requests: DataFrame, rates: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
     """Convert each request at the nearest-dated direct rate of its exact pair.
 
     ``converted_amount`` = amount x rate, exact ``decimal(38,18)``; ``quote_date``
     is the date used. Both are NULL when an input is NULL or the pair has no
     quote (no triangulation, no identity rate). A NULL rate on the nearest date
-    gives a NULL amount; it is not skipped for another date.
+    gives a NULL amount; it is not skipped for another date. ``quotes`` may pass
+    a precomputed :func:`quote_table` of ``rates`` (streams reuse one per run).
     """
-    matches = nearest_quotes(requests, rates)
+    matches = nearest_quotes(requests, rates, quotes)
     joined = requests.select("request_id", "amount", *REQUEST_PAIR, "date") \
         .join(matches, [*REQUEST_PAIR, "date"], "left")
     has_amount = F.col("amount").isNotNull()

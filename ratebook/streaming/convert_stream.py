@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.plans import fx
+from ratebook.session import checkpoint_root
 from ratebook.streaming.common import BATCH_COL, run_until_caught_up, write_batch
 
 
@@ -12,8 +13,10 @@ class ConvertStream:
     """Requests in, one conversion result per request out, exactly once.
 
     The rate feed is static; each micro-batch is converted with the batch job,
-    so results equal a batch conversion of all requests. Late ``requested_at``
-    values change nothing: there is no watermark and no event-time state.
+    so results equal a batch conversion of all requests. The mirrored quote
+    table is built once per run (checkpointed) rather than once per batch.
+    Late ``requested_at`` values change nothing: there is no watermark and no
+    event-time state.
     """
 
     def __init__(self, spark: SparkSession, workdir: str, rates: DataFrame):
@@ -21,11 +24,14 @@ class ConvertStream:
         self.workdir = workdir.rstrip("/")
         self.rates = rates
         self.results_path = f"{self.workdir}/results"
+        self._quotes: DataFrame | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(fx.convert(batch, self.rates), self.results_path, batch_id)
+        write_batch(fx.convert(batch, self.rates, self._quotes), self.results_path, batch_id)
 
     def run(self, requests_stream: DataFrame) -> None:
+        checkpoint_root(self.spark)
+        self._quotes = fx.quote_table(self.rates).checkpoint(eager=True)
         run_until_caught_up(requests_stream, f"{self.workdir}/checkpoint", self.process)
 
     def results(self) -> DataFrame:
