@@ -69,7 +69,8 @@ class LabelStream:
                                          F.lit(None).cast(batch_firsts.schema["first"].dataType)
                                          .alias("old_first"))
         else:
-            old = earlier.join(batch_firsts.select(*GROUP), GROUP, "left_semi") \
+            groups = batch_firsts.select(*GROUP)
+            old = earlier.join(groups, _same_group(earlier, groups), "left_semi") \
                 .groupBy(*GROUP).agg(F.min("first").alias("old_first"))
             b, o = batch_firsts.alias("b"), old.alias("o")
             merged = b.join(o, _same_group(b, o), "left").select(

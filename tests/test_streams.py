@@ -123,3 +123,19 @@ def test_label_stream_replayed_batch_changes_nothing(spark, sf0001, scratch_dir)
     before = sorted(map(tuple, job.labelled().collect()), key=str)
     job.process(batch.where("userid = 1001"), 1)
     assert sorted(map(tuple, job.labelled().collect()), key=str) == before
+
+
+def test_label_stream_keeps_state_of_null_relid_products(spark, scratch_dir):
+    from decimal import Decimal
+
+    from ratebook.sources.schemas import STG_INVOICE
+    # Made-up items: one customer's product without a relid, its first item arriving last.
+    later = [(1, 7, "AddFunds", None, "top up", Decimal("5.00"), "01/02/2020", "Paid")]
+    earlier = [(2, 7, "AddFunds", None, "top up", Decimal("5.00"), "01/01/2020", "Paid")]
+    job = LabelStream(spark, os.path.join(scratch_dir, "work"))
+    job.process(spark.createDataFrame(later, STG_INVOICE), 0)
+    job.process(spark.createDataFrame(later, STG_INVOICE), 1)
+    job.process(spark.createDataFrame(earlier, STG_INVOICE), 2)
+    labels = sorted((r.invoiceid, r.purchase_type) for r in job.labelled().collect())
+    # relid is NULL, so no row is labelled, but each row keeps its own place.
+    assert labels == [(1, None), (1, None), (2, None)]
