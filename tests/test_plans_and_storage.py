@@ -125,3 +125,13 @@ def test_csv_exports_import_exactly(spark, scratch_dir, odd, name):
     import_csv(spark, csv_dir, name, tables)
     back = read_table(spark, tables, name)
     assert original.exceptAll(back).count() == 0 and back.exceptAll(original).count() == 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, scratch_dir, sf0001, capsys):
+    from ratebook.__main__ import jobs, main
+    assert len(jobs()) == 59
+    assert main(["list"]) == 0
+    assert "fx_convert" in capsys.readouterr().out
+    out = os.path.join(scratch_dir, "means")
+    assert main(["run", "fx_period_means", "--tables", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == catalog.fx_period_means(spark, sf0001).count()
