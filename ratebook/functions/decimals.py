@@ -3,9 +3,11 @@
 Rates are stored as ``decimal(27,18)``. Spark types ``1 / rate`` as
 ``decimal(38,19)`` (rounded once at 19 places), so casting that to 18 places
 rounds twice and is wrong in the last digit for roughly one value in twenty.
-Averages have the same problem. The helpers below instead work on integer
-"units" of 1e-18 with exact remainders and round once, half away from zero,
-entirely with built-in (code-generated) expressions.
+Averages have the same problem. Means here work on integer "units" of 1e-18
+with exact remainders and round once, half away from zero; reciprocals keep
+Spark's 19-place quotient and settle the one ambiguous case (a quotient ending
+in 5) with an exact remainder test. Everything is built-in (code-generated)
+expressions.
 """
 
 from __future__ import annotations
@@ -19,7 +21,6 @@ RATE_TYPE = "decimal(27,18)"
 SCALE = 18
 
 _UNITS_PER_ONE = Decimal(10) ** SCALE          # 1e18: units in 1.0
-_ONE_SQUARED_UNITS = Decimal(10) ** (2 * SCALE)  # 1e36: 1.0 * 1.0 in units^2
 _UNIT = Decimal("1E-18")
 
 
