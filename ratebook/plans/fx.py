@@ -198,7 +198,7 @@ def update_averages(rates: DataFrame, periods: Iterable[str] = PERIODS,
     directed pair and calendar month or year, repeated rows counted, NULLs
     skipped, rounded half up to 18 places. Sums and counts are aggregated per
     (pair, year, month) with map-side partial aggregation and rolled up per
-    (pair, year), carrying that year's (at most twelve) monthly figures as a
+    (pair, year), carrying that year's (at most twelve) monthly means as a
     map. One join on (pair, year) then attaches every mean, so the rate rows
     are exchanged at most once - not at all when adaptive execution measures
     the per-year table small enough to broadcast. Idempotent. Columns named in
