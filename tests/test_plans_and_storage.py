@@ -135,3 +135,25 @@ def test_command_line_lists_and_runs_jobs(spark, scratch_dir, sf0001, capsys):
     out = os.path.join(scratch_dir, "means")
     assert main(["run", "fx_period_means", "--tables", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == catalog.fx_period_means(spark, sf0001).count()
+
+
+@pytest.mark.parametrize("name", ["billing_label_purchases", "billing_active_revenue",
+                                  "billing_revenue_by_month", "billing_relationship_scores",
+                                  "fx_ingest", "fx_update_avgs"])
+def test_no_window_over_customer_or_key_groups(spark, sf0001, name):
+    # Skewed groups are handled by partial aggregation and joins, never by a window.
+    plan = _physical_plan(getattr(catalog, name)(spark, sf0001))
+    assert "Window" not in plan, name
+
+
+@pytest.mark.parametrize("name", ["fx_convert", "billing_label_purchases", "billing_stage_load",
+                                  "fx_update_avgs", "billing_key_profile"])
+def test_no_single_partition_exchange(spark, sf0001, name):
+    plan = _physical_plan(getattr(catalog, name)(spark, sf0001))
+    assert "SinglePartition" not in plan, name
+
+
+def test_conversion_window_is_partitioned_by_pair(spark, sf0001):
+    plan = _physical_plan(catalog.fx_convert(spark, sf0001))
+    assert "Window [last(_quote" in plan
+    assert "hashpartitioning(source_currency" in plan
