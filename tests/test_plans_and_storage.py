@@ -157,3 +157,31 @@ def test_conversion_window_is_partitioned_by_pair(spark, sf0001):
     plan = _physical_plan(catalog.fx_convert(spark, sf0001))
     assert "Window [last(_quote" in plan
     assert "hashpartitioning(source_currency" in plan
+
+
+def test_rate_jobs_publish_and_append(spark, scratch_dir, sf001):
+    from ratebook.plans import fx_sql, rate_jobs
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    t = Tables(spark, sf001)
+    rate_jobs.run_convert(store, t.conversion_requests, t.currency_conversion_f)
+    assert_same_rows(store.read("conversions"), sf001, fx_sql.NEAREST_RATE_CONVERSION_SQL)
+
+    first = rate_jobs.run_ingest(store, t.rate_submissions, t.currency_d, t.currency_conversion_f)
+    assert_same_rows(first, sf001, fx_sql.INGEST_LOG_SQL)
+    accepted = first.where("status = 'accepted'").count()
+    feed_rows = t.currency_conversion_f.count()
+    assert store.read("currency_conversion_f").count() == feed_rows + accepted
+    # A second run finds every accepted key already stored.
+    second = rate_jobs.run_ingest(store, t.rate_submissions, t.currency_d,
+                                  t.currency_conversion_f)
+    assert second.where("status = 'accepted'").count() == 0
+    assert store.read("currency_conversion_f").count() == feed_rows + accepted
+    assert store.read("rate_submission_log").count() == 2 * t.rate_submissions.count()
+
+
+def test_refresh_job_publishes_refreshed_means(spark, scratch_dir, sf001):
+    from ratebook.plans import fx_sql, rate_jobs
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    t = Tables(spark, sf001)
+    rate_jobs.run_refresh(store, t.rate_submissions, t.currency_d, t.currency_conversion_f)
+    assert_same_rows(store.read("currency_conversion_f"), sf001, fx_sql.REFRESHED_MEANS_SQL)
