@@ -26,20 +26,24 @@ def null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
         for c in cols])))
 
 
-def repeated_keys(df: DataFrame, key: list[str], include_null_key: bool = False) -> DataFrame:
+def repeated_keys(df: DataFrame, key: list[str], null_key: list[str] | None = None,
+                  extra: dict[str, Column] | None = None) -> DataFrame:
     """Keys carried by more than one row: ``key``, ``row_count``, ``distinct_rows``.
 
     ``distinct_rows`` counts different whole rows (NULL equal to NULL), so 1
     means the key repeats only through exact copies. Copies are collapsed with
     a partial aggregation first, so a key with millions of copies stays cheap.
-    With ``include_null_key`` a key with a NULL part is reported whatever its count.
+    A key with a NULL in any ``null_key`` column is reported whatever its count.
+    ``extra`` adds aggregates over the distinct rows of each key.
     """
-    whole = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")))
-    per_key = whole.groupBy(*key).agg(F.sum("_copies").alias("row_count"),
-                                      F.count(F.lit(1)).alias("distinct_rows"))
+    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = whole.groupBy(*key).agg(
+        F.sum("_copies").cast("long").alias("row_count"),
+        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+        *[agg.cast("long").alias(name) for name, agg in (extra or {}).items()])
     keep = F.col("row_count") > 1
-    if include_null_key:
-        keep = keep | any_null(key)
+    if null_key:
+        keep = keep | any_null(null_key)
     return per_key.where(keep)
 
 

@@ -8,29 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.dates import day_first_violation
-from ratebook.operators.constraints import length_violations, null_counts
+from ratebook.operators.constraints import length_violations, null_counts, repeated_keys
 from ratebook.sources.schemas import (DOMAIN_DATE_COLUMNS, DOMAIN_LIMITS, HOSTING_DATE_COLUMNS,
                                       HOSTING_LIMITS, INVOICE_DATE_COLUMNS, INVOICE_LIMITS)
 
 
-def _key_report(df: DataFrame, key: list[str], extra: dict) -> DataFrame:
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = copies.groupBy(*key).agg(
-        F.sum("_copies").cast("long").alias("row_count"),
-        F.count(F.lit(1)).cast("long").alias("distinct_rows"), *extra.values())
-    return per_key.where((F.col("row_count") > 1) | F.col("id").isNull())
-
-
 def domain_key_violations(stg_domain: DataFrame) -> DataFrame:
     """Domain ids that are NULL or on several rows: row_count, distinct whole rows
     (1 = exact copies only) and distinct non-null statuses."""
-    return _key_report(stg_domain, ["id"], {
-        "distinct_statuses": F.count_distinct("status").alias("distinct_statuses")})
+    return repeated_keys(stg_domain, ["id"], null_key=["id"],
+                         extra={"distinct_statuses": F.count_distinct("status")})
 
 
 def hosting_key_violations(stg_hosting: DataFrame) -> DataFrame:
     """Hosting keys (id, userid) with a NULL id or on several rows."""
-    return _key_report(stg_hosting, ["id", "userid"], {})
+    return repeated_keys(stg_hosting, ["id", "userid"], null_key=["id"])
 
 
 def billing_length_violations(stg_domain: DataFrame, stg_hosting: DataFrame,

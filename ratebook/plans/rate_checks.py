@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.text import over_length
-from ratebook.operators.constraints import reference_flags
+from ratebook.operators.constraints import reference_flags, repeated_keys
 from ratebook.operators.joins import broadcast_if_small
 from ratebook.plans.fx import DS, SD, mirror_row, update_averages
 from ratebook.sources.schemas import (CURRENCY_LIMITS, PAIR, RATE_KEY, RATE_SOURCE_LIMIT,
@@ -20,12 +20,8 @@ from ratebook.sources.store import TableStore
 def rates_key_violations(rates: DataFrame) -> DataFrame:
     """Rate keys (date, directed pair) on more than one row, with the number of
     distinct whole rows and distinct non-null direct rates among them."""
-    copies = rates.groupBy(*RATE_TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    return (copies.groupBy(*RATE_KEY).agg(
-        F.sum("_copies").cast("long").alias("row_count"),
-        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
-        F.count_distinct(SD).cast("long").alias("distinct_rates"))
-        .where(F.col("row_count") > 1))
+    return repeated_keys(rates.select(*RATE_TABLE_COLUMNS), RATE_KEY,
+                         extra={"distinct_rates": F.count_distinct(SD)})
 
 
 def _currency_keys(currencies: DataFrame) -> DataFrame:

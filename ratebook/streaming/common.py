@@ -70,8 +70,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_batches(spark: SparkSession, path: str, schema_df: DataFrame | None = None,
-                 before: int | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """All batch outputs under ``path`` (optionally only batches before ``before``)."""
     if not path_exists(spark, path):
         return None
