@@ -185,3 +185,42 @@ def test_refresh_job_publishes_refreshed_means(spark, scratch_dir, sf001):
     t = Tables(spark, sf001)
     rate_jobs.run_refresh(store, t.rate_submissions, t.currency_d, t.currency_conversion_f)
     assert_same_rows(store.read("currency_conversion_f"), sf001, fx_sql.REFRESHED_MEANS_SQL)
+
+
+def _quarantine_counts_sql() -> str:
+    from ratebook.plans.sql_text import day_first
+
+    def checks(table, dates, limits, required, key):
+        parts = [f"SELECT '{table}' AS t, '{c}' AS c, 'not_null' AS r FROM src WHERE {c} IS NULL"
+                 for c in required]
+        parts += [f"SELECT '{table}', '{c}', 'bad_date' FROM src WHERE {c} IS NOT NULL "
+                  f"AND {day_first(c)} IS NULL" for c in dates]
+        parts += [f"SELECT '{table}', '{c}', 'too_long' FROM src WHERE length(rtrim({c})) > {n}"
+                  for c, n in limits.items()]
+        if key:
+            parts += [f"SELECT '{table}', 'id', 'duplicate_key' FROM src WHERE ({key}) IN "
+                      f"(SELECT ({key}) FROM src GROUP BY {key} HAVING count(*) > 1)"]
+        return parts
+
+    def block(source, table, dates, limits, required, key):
+        return "\nUNION ALL\n".join(f"({p.replace('src', f'({source})')})"
+                                    for p in checks(table, dates, limits, required, key))
+
+    return "SELECT t, c, r, count(*) FROM (" + "\nUNION ALL\n".join([
+        block("SELECT DISTINCT * FROM stg_domain", "domain", ["registrationdate", "nextduedate"],
+              {"type": 25, "domain": 250, "status": 20}, ["id", "userid"], "id"),
+        block("SELECT DISTINCT * FROM stg_hosting", "hosting", ["regdate", "nextduedate"],
+              {"domain": 250, "domainstatus": 50}, ["id", "userid"], "id, userid"),
+        block("SELECT * FROM stg_invoice", "invoice", ["duedate"],
+              {"type": 50, "description": 500, "invoice_label": 50}, ["userid"], None),
+    ]) + ") GROUP BY ALL"
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_quarantine_matches_brute_force_counts(spark, tables):
+    from tests.sql_compare import duck_rows
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    _, expected = duck_rows(folder, _quarantine_counts_sql())
+    got = catalog.billing_quarantine(spark, folder).groupBy(
+        "table_name", "column_name", "reason").count().collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
