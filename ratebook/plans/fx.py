@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.decimals import RATE_TYPE, exact_mean, mean_over, reciprocal
 from ratebook.operators.joins import broadcast_if_small
 from ratebook.operators.nearest import nearest_dates
+from ratebook.session import checkpoint_root
 from ratebook.sources.schemas import PAIR, RATE_COLUMNS, RATE_KEY, RATE_TABLE_COLUMNS
 
 SD = "source_destination_exchrate"
@@ -115,6 +116,8 @@ def quote_table(rates: DataFrame) -> DataFrame:
 
 
 REQUEST_PAIR = ["source_currency", "destination_currency"]
+# Largest number of per-(pair, date) answers broadcast to the request scan (~100 MB).
+ANSWER_BROADCAST_ROWS = 2_000_000
 
 
 def nearest_quotes(requests: DataFrame, rates: DataFrame,
@@ -140,7 +143,12 @@ def convert(requests: DataFrame, rates: DataFrame, quotes: DataFrame | None = No
     gives a NULL amount; it is not skipped for another date. ``quotes`` may pass
     a precomputed :func:`quote_table` of ``rates`` (streams reuse one per run).
     """
-    matches = nearest_quotes(requests, rates, quotes)
+    # One answer per distinct (pair, date): materialise them once and, when their
+    # row count is within the broadcast limit, ship them to every task so the
+    # requests are joined where they are read instead of being shuffled.
+    checkpoint_root(requests.sparkSession)
+    matches = broadcast_if_small(nearest_quotes(requests, rates, quotes).checkpoint(eager=True),
+                                 ANSWER_BROADCAST_ROWS)
     joined = requests.select("request_id", "amount", *REQUEST_PAIR, "date") \
         .join(matches, [*REQUEST_PAIR, "date"], "left")
     has_amount = F.col("amount").isNotNull()

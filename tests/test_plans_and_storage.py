@@ -154,9 +154,14 @@ def test_no_single_partition_exchange(spark, sf0001, name):
 
 
 def test_conversion_window_is_partitioned_by_pair(spark, sf0001):
+    from ratebook.plans import fx
+    t = Tables(spark, sf0001)
+    answers = _physical_plan(fx.nearest_quotes(t.conversion_requests, t.currency_conversion_f))
+    assert "Window [last(_quote" in answers
+    assert "hashpartitioning(source_currency" in answers
+    # The checked answers are broadcast, so the requests are joined where they are read.
     plan = _physical_plan(catalog.fx_convert(spark, sf0001))
-    assert "Window [last(_quote" in plan
-    assert "hashpartitioning(source_currency" in plan
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
 def test_rate_jobs_publish_and_append(spark, scratch_dir, sf001):
