@@ -2,8 +2,9 @@
 
 Each function takes ``(spark, tables_dir)``, reads the tables it needs from
 ``tables_dir`` with their declared schemas and returns the job's result as a
-DataFrame (lazy, apart from small intermediate results some jobs materialise). Jobs that also write outputs have a ``run_*`` counterpart in
-``ratebook.plans`` that takes a :class:`~ratebook.sources.store.TableStore`.
+DataFrame (lazy, apart from small intermediate results some jobs materialise).
+Jobs that also write outputs have a ``run_*`` counterpart in ``ratebook.plans``
+that takes a :class:`~ratebook.sources.store.TableStore`.
 """
 
 from __future__ import annotations
