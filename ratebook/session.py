@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC day boundaries, ANSI arithmetic (division by
 # zero and decimal overflow raise instead of silently yielding NULL) and adaptive
 # execution so broadcast choices, partition coalescing and skewed-join splitting
-# are decided from measured runtime sizes.
+# are decided from measured runtime sizes. Spark removes the checkpoint files of
+# finished jobs itself once nothing references them.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -15,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
