@@ -90,3 +90,30 @@ def test_mark_first_picks_one_minimum_per_group_whatever_the_partitioning(spark,
     for r in firsts:
         members = [m for m in marked if (m.u, m.g) == (r.u, r.g)]
         assert order(r) == min(order(m) for m in members)
+
+
+keys = st.one_of(st.none(), st.integers(0, 4))
+
+
+@SETTINGS
+@given(left=st.lists(st.tuples(keys, keys), max_size=25),
+       right=st.lists(st.tuples(keys, keys), max_size=25))
+def test_join_sizes_equal_brute_force(spark, left, right):
+    from ratebook.operators.join_size import Candidate, join_sizes, join_sizes_by_probe
+    lt = spark.createDataFrame(left, "a int, b int")
+    rt = spark.createDataFrame(right, "x int, y int")
+    cands = [Candidate(1, "l", ("a",), "r", ("x",)), Candidate(2, "l", ("b", "a"), "r", ("x", "y")),
+             Candidate(3, "l", ("a", "b"), "r", ("y", "x"))]
+
+    def brute(cols_l, cols_r):
+        return sum(1 for lrow in left for rrow in right
+                   if all(lrow[i] is not None and lrow[i] == rrow[j]
+                          for i, j in zip(cols_l, cols_r)))
+
+    expected = {1: brute([0], [0]), 2: brute([1, 0], [0, 1]), 3: brute([0, 1], [1, 0])}
+    for plan in (join_sizes, join_sizes_by_probe):
+        got = {r.candidate: (r.matching_count, r.percentage)
+               for r in plan(spark, {"l": lt, "r": rt}, cands).collect()}
+        for c, n in expected.items():
+            assert got[c][0] == n
+            assert got[c][1] == (n / len(left) * 100.0 if left else None)
