@@ -241,3 +241,21 @@ def test_day_first_dates(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_day_first(F.col("t"))).collect()]
     assert got == [D(2019, 10, 1)] * 3 + [None] * 4
+
+
+def test_update_averages_choice_order_and_unselected_columns(spark, sf0001):
+    from ratebook.sources.tables import Tables
+    feed = Tables(spark, sf0001).currency_conversion_f
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    default = fx.update_averages(feed)
+    reordered = fx.update_averages(feed, ["year", "month"], ["destination_source", "source_destination"])
+    assert rows(default) == rows(reordered)
+    only = fx.update_averages(feed, ["month"], ["source_destination"])
+    stored = ["destination_source_month_avg", "source_destination_year_avg",
+              "destination_source_year_avg"]
+    assert rows(only.select(*stored)) == rows(feed.select(*stored))
+    assert rows(only.select("source_destination_month_avg")) == rows(
+        default.select("source_destination_month_avg"))
