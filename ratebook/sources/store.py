@@ -2,10 +2,11 @@
 
 Parquet folders cannot be updated in place, and overwriting a table from a plan
 that reads it can lose the table if the job stops part-way. Every publish
-therefore writes a complete new version folder; Spark's job commit writes the
-``_SUCCESS`` marker only after all files are in place, and readers take the
-newest version that carries it. A stopped job leaves an unmarked folder that no
-reader sees, and a rerun simply publishes a newer version.
+therefore writes a complete new version folder and, once Spark's job commit has
+returned, adds a commit marker; readers take the newest version that carries
+it. A stopped job leaves an unmarked folder that no reader sees, and a rerun
+simply publishes a newer version. The marker is the store's own, so it does not
+depend on the cluster writing ``_SUCCESS`` files.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MARKER = "_SUCCESS"
+_MARKER = "_COMMITTED"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -57,6 +58,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        fs, folder = _hadoop_fs(self.spark, path)
+        jvm = self.spark.sparkContext._jvm
+        fs.create(jvm.org.apache.hadoop.fs.Path(folder, _MARKER), False).close()
         return path
 
     def read(self, name: str) -> DataFrame:

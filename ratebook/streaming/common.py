@@ -91,6 +91,7 @@ class BucketedTable:
 
     BUCKET = "_bucket"
     WRITTEN_BY = "_written_by"
+    MARKER = "_CREATED"
 
     def __init__(self, spark: SparkSession, path: str, keys: list[Column], buckets: int = 64):
         self.spark = spark
@@ -102,7 +103,7 @@ class BucketedTable:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/_SUCCESS")
+        return path_exists(self.spark, f"{self.path}/{self.MARKER}")
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -124,4 +125,8 @@ class BucketedTable:
          .partitionBy(self.BUCKET).parquet(self.path))
 
     def create(self, rows: DataFrame) -> None:
+        """Write the first version; the marker is added only once it is complete."""
         rows.write.mode("overwrite").partitionBy(self.BUCKET).parquet(self.path)
+        fs, folder = _hadoop_fs(self.spark, self.path)
+        jvm = self.spark.sparkContext._jvm
+        fs.create(jvm.org.apache.hadoop.fs.Path(folder, self.MARKER), True).close()
