@@ -1,7 +1,9 @@
-"""Command line: list the jobs, or run one over a tables folder and write its result.
+"""Command line: list the jobs, run one over a tables folder and write its result,
+or run a publishing job into a table store.
 
     python -m ratebook list
     python -m ratebook run fx_convert --tables /data/tables --out /data/out/fx_convert
+    python -m ratebook publish rates_build --tables /data/tables --store /data/published
 """
 
 from __future__ import annotations
@@ -11,7 +13,27 @@ import inspect
 import sys
 
 from ratebook import catalog
+from ratebook.plans import billing_load, rate_checks, rate_jobs
 from ratebook.session import build_session
+from ratebook.sources import TableStore, Tables
+
+# Publishing jobs: name -> function of (spark, store, tables).
+PUBLISHERS = {
+    "stage_load": lambda spark, store, t: billing_load.run_stage_load(
+        store, t.stg_domain, t.stg_hosting, t.stg_invoice),
+    "billing_batch": lambda spark, store, t: billing_load.run_batch(
+        spark, store, t.stg_domain, t.stg_hosting, t.stg_invoice),
+    "rates_load": lambda spark, store, t: rate_checks.run_rates_load(
+        store, t.currency_d, t.currency_conversion_f),
+    "rates_build": lambda spark, store, t: rate_checks.run_rates_build(
+        store, t.currency_d, t.currency_conversion_f),
+    "convert": lambda spark, store, t: rate_jobs.run_convert(
+        store, t.conversion_requests, t.currency_conversion_f),
+    "ingest": lambda spark, store, t: rate_jobs.run_ingest(
+        store, t.rate_submissions, t.currency_d, t.currency_conversion_f),
+    "refresh": lambda spark, store, t: rate_jobs.run_refresh(
+        store, t.rate_submissions, t.currency_d, t.currency_conversion_f),
+}
 
 
 def jobs() -> dict:
@@ -34,8 +56,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="new folder for the result")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    pub = sub.add_parser("publish", help="run a publishing job into a table store")
+    pub.add_argument("job", choices=sorted(PUBLISHERS))
+    pub.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    pub.add_argument("--store", required=True, help="root folder of the table store")
+    pub.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
+    if args.command == "publish":
+        spark = build_session(args.master, f"ratebook-{args.job}")
+        PUBLISHERS[args.job](spark, TableStore(spark, args.store), Tables(spark, args.tables))
+        return 0
+
     available = jobs()
     if args.command == "list":
         for name, fn in sorted(available.items()):

@@ -135,6 +135,10 @@ def test_command_line_lists_and_runs_jobs(spark, scratch_dir, sf0001, capsys):
     out = os.path.join(scratch_dir, "means")
     assert main(["run", "fx_period_means", "--tables", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == catalog.fx_period_means(spark, sf0001).count()
+    store_root = os.path.join(scratch_dir, "store")
+    assert main(["publish", "convert", "--tables", sf0001, "--store", store_root]) == 0
+    assert TableStore(spark, store_root).read("conversions").count() == \
+        catalog.fx_convert(spark, sf0001).count()
 
 
 @pytest.mark.parametrize("name", ["billing_label_purchases", "billing_active_revenue",
