@@ -233,3 +233,20 @@ def test_quarantine_matches_brute_force_counts(spark, tables):
     got = catalog.billing_quarantine(spark, folder).groupBy(
         "table_name", "column_name", "reason").count().collect()
     assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_rates_load_publishes_table_and_quarantines(spark, scratch_dir, odd):
+    from ratebook.plans import fx_sql
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    t = Tables(spark, odd)
+    rate_checks.run_rates_load(store, t.currency_d, t.currency_conversion_f)
+    checked = f"SELECT * FROM ({fx_sql.CHECKED_FEED_SQL})"
+    assert_same_rows(store.read("currency_conversion_f"), odd,
+                     checked.replace("SELECT *", "SELECT * EXCLUDE (reason)") + " WHERE reason IS NULL")
+    assert_same_rows(store.read("rate_quarantine"), odd, checked + " WHERE reason IS NOT NULL")
+    assert_same_rows(store.read("currency_quarantine"), odd, fx_sql.CURRENCY_VIOLATIONS_SQL)
+    # A rerun replaces the outputs with an identical new version.
+    first = store.current_path("currency_conversion_f")
+    rate_checks.run_rates_load(store, t.currency_d, t.currency_conversion_f)
+    assert store.current_path("currency_conversion_f") != first
+    assert store.read("currency_conversion_f").count() == spark.read.parquet(first).count()
