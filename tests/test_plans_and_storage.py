@@ -250,3 +250,21 @@ def test_rates_load_publishes_table_and_quarantines(spark, scratch_dir, odd):
     rate_checks.run_rates_load(store, t.currency_d, t.currency_conversion_f)
     assert store.current_path("currency_conversion_f") != first
     assert store.read("currency_conversion_f").count() == spark.read.parquet(first).count()
+
+
+def test_stage_load_publishes_typed_tables_and_reruns(spark, scratch_dir, odd):
+    from ratebook.plans import billing_sql
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    t = Tables(spark, odd)
+    first = billing_load.run_stage_load(store, t.stg_domain, t.stg_hosting, t.stg_invoice)
+    assert_same_rows(store.read("invoice"), odd, billing_sql.STAGED_INVOICE_SQL)
+    domain = store.read("domain")
+    assert dict(domain.dtypes)["registrationdate"] == "date"
+    assert domain.count() == domain.select("id").distinct().count()
+    hosting = store.read("hosting")
+    assert hosting.count() == hosting.select("id", "userid").distinct().count()
+    second = billing_load.run_stage_load(store, t.stg_domain, t.stg_hosting, t.stg_invoice)
+    for name in first:
+        assert second[name] != first[name]
+        assert sorted(map(tuple, spark.read.parquet(first[name]).collect()), key=str) == \
+            sorted(map(tuple, store.read(name).collect()), key=str)
