@@ -2,10 +2,9 @@
 
 BPE merges look as if they needed the whole word: the best-ranked pair is merged first, wherever
 it is. But two neighbouring tokens of a result are always what their joined bytes alone encode
-to, and only one sequence of tokens for a word has this property throughout. So a word can be
-read from left to right: after each byte a few open tokens are possible, each after a known
-last token, and a token is emitted as soon as all of them agree on it. The sets of possibilities
-are the states of a transducer, which are built when a text first reaches them.
+to, and only one sequence of tokens for a word has this property throughout. So merges compile
+into a transducer that reads a word from left to right and settles each token after looking a
+few bytes ahead. Its deterministic transitions are built when a text first needs them.
 """
 
 from __future__ import annotations
@@ -29,54 +28,39 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Bounds of what a Python worker remembers; beyond them it starts afresh.
-MAX_STATES = 150_000
-MAX_PAIRS = 1_000_000
+MAX_KNOWN = 150_000
+MAX_PAIRS = 600_000
 MAX_PIECES = 300_000
 MAX_PIECE_CHARS = 40
 TOKENS_AT_ONCE = 1 << 16
 NEVER = 1 << 40  # a rank after all others
-
-
-class State:
-    """The possible readings after some bytes: (last token, open token's node, tokens not yet
-    emitted), where the open tokens differ."""
-
-    __slots__ = ("readings", "steps", "ending")
-
-    def __init__(self, readings: tuple, ending: tuple) -> None:
-        self.readings, self.steps, self.ending = readings, {}, ending
+START = 1 << 31  # the state before the first token
+MAX_TOKEN_BYTES = 256
+LOOKAHEAD = 12  # bytes before a piece's end from which transitions are kept
 
 
 class Transducer:
-    """Turns the bytes of a piece of text into tokens, one byte at a time."""
+    """Turns the bytes of a piece of text into tokens.
+
+    Its states are the last tokens. From a state several tokens can be read next; which one is
+    right shows in the bytes ahead, where all other readings end without a token that fits. What
+    a state and the bytes ahead lead to is kept, so the machine becomes deterministic where
+    texts have been.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {token: text for text, token in ranks.items()}
-        self.children: list[dict[int, int]] = [{}]  # node -> byte -> node
+        self.nodes: dict[int, int] = {}  # node * 256 + byte -> node
         self.token_at: dict[int, int] = {}  # node -> token that ends there
         for text, token in ranks.items():
             node = 0
             for byte in text:
-                children = self.children[node]
-                node = children.get(byte, 0)
-                if not node:
-                    node = children[byte] = len(self.children)
-                    self.children.append({})
+                node = self.nodes.setdefault(node << 8 | byte, len(self.nodes) + 1)
             self.token_at[node] = token
         self.edges: dict[int, tuple | None] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        self.states: dict[tuple, State] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.start = self._state(((None, 0, ()),), ())
-
-    def _state(self, readings: tuple, ending: tuple) -> State:
-        state = self.states.get((readings, ending))
-        if state is None:
-            state = self.states[readings, ending] = State(readings, ending)
-        return state
+        self.pairs: dict[int, bool] = {}  # last token << 32 | next token -> whether it fits
+        self.known: dict[tuple, tuple] = {}  # (last token, bytes ahead) -> tokens
 
     def halves(self, text: bytes) -> list[bytes]:
         """The last two parts that merging the best-ranked pairs joins into a token.
@@ -110,59 +94,68 @@ class Transducer:
                 self.edges[token] = left, right
         return self.edges[token]
 
-    def fits(self, last: int | None, token: int) -> bool:
+    def fits(self, last: int, token: int) -> bool:
         """Whether ``token`` can follow ``last``: no merge across their border comes first.
 
         Of equally ranked merges the leftmost comes first.
         """
-        edges = self.edge_parts(token)
-        if edges is None or last is None:
-            return edges is not None
-        known = self.pairs.get((last, token))
-        if known is None:
-            rank_of = self.ranks.get
-            known = self.pairs[last, token] = not any(
-                (rank := rank_of(before + after)) is not None and rank < used and rank <= until
-                for before, used in self.edge_parts(last)[1] for after, until in edges[0])
-        return known
-
-    def step(self, state: State, byte: int) -> tuple[State, tuple]:
-        """The state after ``byte`` and the tokens that have become certain."""
-        readings, ended, children, token_at = [], None, self.children, self.token_at
-        for last, node, waiting in state.readings:
-            node = children[node].get(byte)
+        after = self.edge_parts(token)
+        if after is None or last == START:
+            return after is not None
+        for left, used in self.edge_parts(last)[1]:
+            for right, until in after[0]:
+                rank = self.ranks.get(left + right)
+                if rank is not None and rank < used and rank <= until:
+                    return False
+        return True
+
+    def ahead(self, piece: bytes, at: int) -> list[int]:
+        """The tokens that start at a place, the longest at the end."""
+        found, node, nodes, token_at = [], 0, self.nodes, self.token_at
+        for byte in piece[at:at + MAX_TOKEN_BYTES]:
+            node = nodes.get(node << 8 | byte)
             if node is None:
-                continue
-            if children[node]:
-                readings.append((last, node, waiting))
-            if ended is None and node in token_at and self.fits(last, token_at[node]):
-                token = token_at[node]
-                ended = *waiting, token
-                readings.append((token, 0, ended))
-        certain = 0
-        for tokens in zip(*[waiting for _, _, waiting in readings]):
-            if tokens.count(tokens[0]) < len(tokens):
                 break
-            certain += 1
-        if certain:
-            readings = [(last, node, waiting[certain:]) for last, node, waiting in readings]
-        result = self._state(tuple(readings), ended[certain:]), ended[:certain]
-        state.steps[byte] = result
-        return result
+            if node in token_at:
+                found.append(token_at[node])
+        return found
 
     def encode(self, piece: bytes) -> list[int]:
-        """The tokens of a piece, in time linear in its length."""
+        """The tokens of a piece."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > MAX_STATES or len(self.pairs) > MAX_PAIRS:
-            self._forget()
-        state, tokens = self.start, []
-        for byte in piece:
-            state, certain = state.steps.get(byte) or self.step(state, byte)
-            if certain:
-                tokens += certain
-        tokens += state.ending
+        if len(self.pairs) > MAX_PAIRS or len(self.known) > MAX_KNOWN:
+            self.pairs.clear()
+            self.known.clear()
+        tokens, places, readings, ended, pairs = [], [], [], set(), self.pairs
+        at, last, size = 0, START, len(piece)
+        while at < size:
+            if size - at <= LOOKAHEAD and (rest := self.known.get((last, piece[at:]))):
+                tokens += rest
+                break
+            left = self.ahead(piece, at) if (at, last) not in ended else []
+            while True:
+                if not left:  # nothing fits here, so an earlier token was wrong
+                    ended.add((at, last))
+                    at, left = places.pop(), readings.pop()
+                    tokens.pop()
+                    last = tokens[-1] if tokens else START
+                    continue
+                token = left.pop()
+                fits = pairs.get(last << 32 | token)
+                if fits is None:
+                    fits = pairs[last << 32 | token] = self.fits(last, token)
+                if fits:
+                    break
+            places.append(at)
+            readings.append(left)
+            tokens.append(token)
+            at, last = at + len(self.tokens[token]), token
+        for count in range(len(places) - 1, 0, -1):
+            if size - places[count] > LOOKAHEAD:
+                break
+            self.known[tokens[count - 1], piece[places[count]:]] = tuple(tokens[count:])
         return tokens
 
 
