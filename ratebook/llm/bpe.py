@@ -28,9 +28,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Bounds of what a Python worker remembers; beyond them it starts afresh.
-MAX_KNOWN = 150_000
-MAX_PAIRS = 600_000
-MAX_PIECES = 300_000
+MAX_KNOWN = 50_000
+MAX_PAIRS = 300_000
+MAX_PIECES = 400_000
 MAX_PIECE_CHARS = 40
 TOKENS_AT_ONCE = 1 << 16
 NEVER = 1 << 40  # a rank after all others
@@ -173,16 +173,17 @@ class PackedPieces(dict):
         return packed
 
 
-class Tokenizer:
-    """Encodes texts with a rank file: a base64 token and its rank in each line."""
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The tokens and ranks of a file with a base64 token and its rank in each line."""
+    return {base64.b64decode(text): int(rank)
+            for text, rank in map(bytes.split, rank_file.splitlines())}
+
+
+class Encoder:
+    """Encodes texts with the tokens of a rank file."""
 
     def __init__(self, rank_file: bytes) -> None:
-        ranks = {base64.b64decode(text): int(rank)
-                 for text, rank in map(bytes.split, rank_file.splitlines())}
-        self.pieces = PackedPieces(Transducer(ranks))
-        self.texts = [b""] * (max(ranks.values()) + 1)
-        for text, rank in ranks.items():
-            self.texts[rank] = text
+        self.pieces = PackedPieces(Transducer(read_ranks(rank_file)))
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def encode(self, text: str) -> bytes:
@@ -191,6 +192,13 @@ class Tokenizer:
             self.pieces.clear()
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
+
+class Decoder:
+    """Turns packed tokens back into texts."""
+
+    def __init__(self, rank_file: bytes) -> None:
+        self.texts = {rank: text for text, rank in read_ranks(rank_file).items()}
+
     def decode(self, packed: bytes) -> str:
         """The text of packed tokens.
 
@@ -206,10 +214,9 @@ class Tokenizer:
         return "".join(parts)
 
 
-@lru_cache(maxsize=2)
-def tokenizer(rank_file: bytes) -> Tokenizer:
-    """The tokenizer of a rank file, built once in each Python worker."""
-    return Tokenizer(rank_file)
+# Built once in each Python worker.
+encoder = lru_cache(maxsize=1)(Encoder)
+decoder = lru_cache(maxsize=1)(Decoder)
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -230,7 +237,7 @@ def with_tokens(docs: DataFrame, text_col: str = "text", into: str = "tokens",
     ranks = read_vocabulary(vocabulary)
 
     def encoded(texts: pa.Array) -> pa.Array:
-        encode = tokenizer(ranks).encode
+        encode = encoder(ranks).encode
         return pa.array([encode(text.as_py() or "") for text in texts], pa.binary())
 
     return docs.withColumn(
@@ -243,7 +250,7 @@ def with_decoded(docs: DataFrame, tokens_col: str = "tokens", into: str = "decod
     ranks = read_vocabulary(vocabulary)
 
     def decoded(packed: pa.Array) -> pa.Array:
-        decode = tokenizer(ranks).decode
+        decode = decoder(ranks).decode
         return pa.array([None if row is None else decode(row) for row in packed.to_pylist()],
                         pa.string())
 
