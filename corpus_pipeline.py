@@ -36,9 +36,9 @@ def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated so that domains have their target shares; each stays at least once."""
+    """Documents repeated so that languages have their target shares; each stays at least once."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rates = mixing.mixing_rates(docs, mixing.labelled_domains(docs, labels), mixing.TARGETS,
+    rates = mixing.mixing_rates(docs, mixing.labelled_domains(docs, labels), mixing.LANGUAGES,
                                 least=1.0)
     return mixing.mixed(docs, rates)
 

@@ -214,9 +214,16 @@ class Decoder:
         return "".join(parts)
 
 
-# Built once in each Python worker.
-encoder = lru_cache(maxsize=1)(Encoder)
-decoder = lru_cache(maxsize=1)(Decoder)
+@lru_cache(maxsize=1)
+def encoder(rank_file: bytes) -> Encoder:
+    """The encoder of a rank file, built once in each Python worker."""
+    return Encoder(rank_file)
+
+
+@lru_cache(maxsize=1)
+def decoder(rank_file: bytes) -> Decoder:
+    """The decoder of a rank file, built once in each Python worker."""
+    return Decoder(rank_file)
 
 
 def read_vocabulary(path: str | None = None) -> bytes:

@@ -21,7 +21,8 @@ MAX_STEPS = 40
 TOLERANCE = 1e-4
 SEPARATORS = r"[\x20\x09-\x0D]+"
 # Token shares the corpus is brought to: good text by language, and all that is labelled poor.
-TARGETS = {"en": 0.58, "de": 0.15, "fr": 0.14, "es": 0.11, "poor": 0.02}
+LANGUAGES = {"en": 0.58, "de": 0.15, "fr": 0.14, "es": 0.11}
+TARGETS = {**LANGUAGES, "poor": 0.02}
 
 
 def _words(docs: DataFrame, *columns: str) -> DataFrame:
