@@ -25,11 +25,11 @@ COMPRESSION_BANDS = (
     (256, 0.500, 0.95),
     (512, 0.480, 0.80),
     (1024, 0.450, 0.70),
-    (2048, 0.438, 0.65),
-    (4096, 0.418, 0.60),
-    (8192, 0.402, 0.58),
-    (16384, 0.392, 0.56),
-    (32768, 0.383, 0.55),
+    (2048, 0.438, 0.60),
+    (4096, 0.418, 0.55),
+    (8192, 0.402, 0.52),
+    (16384, 0.392, 0.50),
+    (32768, 0.383, 0.49),
 )
 CHUNK_BYTES = 4096
 MAX_BAD_CHUNKS = 0.3

@@ -198,6 +198,14 @@ def _word_evidence(sample: DataFrame) -> dict[str, int]:
     return {row["unit"]: row["level"] for row in top.collect()}
 
 
+def around_strongest(levels: list[int]) -> list[int]:
+    """At most ``SENTENCE_WORDS`` neighbouring words of a sentence, with its strongest."""
+    if len(levels) <= SENTENCE_WORDS:
+        return levels
+    start = max(0, levels.index(max(levels)) - SENTENCE_WORDS // 2)
+    return levels[start:start + SENTENCE_WORDS]
+
+
 def fit_tagger(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                text_col: str = "text") -> Tagger:
     """Learn from ``labels`` (id, toxic 0 or 1), at most ``SAMPLE_ROWS`` rows of each label.
@@ -213,11 +221,11 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     tagger = Tagger(_word_evidence(sample), np.zeros(LEVELS + 1), np.zeros((2, 2)), np.zeros(4))
 
     def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The evidence of each document's first sentences of the strongest evidence."""
+        """The evidence in the sentences of each document where it is strongest."""
         for batch in batches:
             found = []
             for text in batch["text"].to_pylist():
-                parts = [[tagger.level(word) for word in WORD.findall(part)][:SENTENCE_WORDS]
+                parts = [around_strongest([tagger.level(word) for word in WORD.findall(part)])
                          for part in re.split(r"[.\n]", text.lower())]
                 parts = sorted(filter(None, parts), key=lambda part: (-max(part), len(part)))
                 found.append(parts[:SENTENCES_A_DOCUMENT])
