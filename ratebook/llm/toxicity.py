@@ -35,6 +35,7 @@ TOXIC_LEVEL = 2  # from which a word of a toxic document is labelled offensive
 SENTENCES_A_DOCUMENT = 3
 SENTENCE_WORDS = 24
 MAX_WORDS_KNOWN = 500_000
+MAX_WEIGHT = 12.0
 
 TOXICITY = "score double, spans array<struct<start int, stop int, probability double>>"
 
@@ -165,7 +166,9 @@ def fit_chain(levels: np.ndarray, labels: np.ndarray, steps: int = 150) -> tuple
         slope_t = (seen_pairs - np.einsum("i,itab->ab", times, joint * both[..., None, None])) / total
         speed_e = 0.9 * speed_e + slope_e - 1e-5 * emission
         speed_t = 0.9 * speed_t + slope_t - 1e-5 * transition
-        emission, transition = emission + 20 * speed_e, transition + 5 * speed_t
+        # Labels that the evidence settles would otherwise drive the weights without end.
+        emission = np.clip(emission + 20 * speed_e, -MAX_WEIGHT, MAX_WEIGHT)
+        transition = np.clip(transition + 5 * speed_t, -MAX_WEIGHT, MAX_WEIGHT)
     return emission, transition
 
 
