@@ -3,22 +3,31 @@
 Each function takes ``(spark, tables_dir)``, reads the tables it needs from
 ``tables_dir`` with their declared schemas and returns the job's result as a
 DataFrame (lazy, apart from small intermediate results some jobs materialise).
-Jobs that also write outputs have a ``run_*`` counterpart in ``ratebook.plans``
-that takes a :class:`~ratebook.sources.store.TableStore`.
+Jobs that publish tables do so in a store of their own under the checkpoint
+folder and return what they published; their ``run_*`` counterparts in
+``ratebook.plans`` publish into a given
+:class:`~ratebook.sources.store.TableStore`.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.plans import (billing, billing_checks, billing_load, billing_profile, fx,
-                            payment_model, rate_api,
-                            rate_checks)
+                            payment_model, rate_api, rate_checks, rate_jobs)
 from ratebook import streaming
 from ratebook.session import checkpoint_root
+from ratebook.sources.store import TableStore
 from ratebook.sources.tables import Tables
 
 
+def _new_store(spark: SparkSession) -> TableStore:
+    """A store of its own for one run of a job that publishes tables."""
+    return TableStore(spark, f"{checkpoint_root(spark)}/published/{uuid.uuid4().hex}")
+
+
 # Exchange rates -----------------------------------------------------------------
 
 def fx_reverse_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,8 +48,9 @@ def fx_add_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fx_convert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversion request converted at the nearest-dated rate of its pair."""
-    t = Tables(spark, tables_dir)
-    return fx.convert(t.conversion_requests, t.currency_conversion_f)
+    t, store = Tables(spark, tables_dir), _new_store(spark)
+    rate_jobs.run_convert(store, t.conversion_requests, t.currency_conversion_f)
+    return store.read(rate_jobs.CONVERSIONS)
 
 
 def fx_monthly_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,13 +256,14 @@ def billing_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def billing_stage_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed, labelled invoice table the staging load writes."""
-    return billing_load.stage_billing(*_billing(spark, tables_dir)).invoice
+    store = _new_store(spark)
+    billing_load.run_stage_load(store, *_billing(spark, tables_dir))
+    return store.read("invoice")
 
 
 def billing_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The revenue report of a whole billing batch over the checked tables."""
-    _, _, report = billing_load.batch_report(spark, *_billing(spark, tables_dir))
-    return report
+    return billing_load.run_batch(spark, _new_store(spark), *_billing(spark, tables_dir))
 
 
 # Rate table checks, load, build and the rate service ------------------------------
@@ -286,19 +297,22 @@ def rates_inverse_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fx_rates_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct feed row with its rejection reason (NULL when accepted)."""
     t = Tables(spark, tables_dir)
+    rate_checks.run_rates_load(_new_store(spark), t.currency_d, t.currency_conversion_f)
     return rate_checks.load_rates(t.currency_d, t.currency_conversion_f).checked
 
 
 def fx_rates_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final rate table: accepted rows, mirrors and all four means."""
-    t = Tables(spark, tables_dir)
-    return rate_checks.build_rates(t.currency_d, t.currency_conversion_f)
+    t, store = Tables(spark, tables_dir), _new_store(spark)
+    rate_checks.run_rates_build(store, t.currency_d, t.currency_conversion_f)
+    return store.read("rates_final")
 
 
 def fx_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status log of every rate submission."""
     t = Tables(spark, tables_dir)
-    return rate_api.ingest(t.rate_submissions, t.currency_d, t.currency_conversion_f).log
+    return rate_jobs.run_ingest(_new_store(spark), t.rate_submissions, t.currency_d,
+                                t.currency_conversion_f)
 
 
 def fx_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,12 +323,9 @@ def fx_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fx_refresh_avgs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The averaged feed after appending accepted submissions, refreshed where touched."""
-    t = Tables(spark, tables_dir)
-    base = fx.update_averages(t.currency_conversion_f)
-    change = rate_api.ingest(t.rate_submissions, t.currency_d, t.currency_conversion_f).accepted
-    # The accepted rows are used twice (touched groups and appended rows): validate them once.
-    checkpoint_root(spark)
-    return fx.refresh_averages(base, change.checkpoint(eager=True))
+    t, store = Tables(spark, tables_dir), _new_store(spark)
+    rate_jobs.run_refresh(store, t.rate_submissions, t.currency_d, t.currency_conversion_f)
+    return store.read(rate_jobs.RATE_TABLE)
 
 
 # Streams ------------------------------------------------------------------------

@@ -12,9 +12,8 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted, so the join falls back to a shuffle join (or to adaptive
+    ``df`` is counted, so pass a scan or a checkpointed result. A larger side is
+    returned unhinted, so the join falls back to a shuffle join (or to adaptive
     execution's own measured broadcast decision).
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day boundaries, ANSI arithmetic (division by
@@ -37,15 +39,16 @@ def build_session(master: str | None = None, app_name: str = "ratebook",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, streaming progress and published tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset, as in
-    a local session, a folder beside the session's warehouse is used (never a
-    machine-local temporary folder).
+    It is the cluster's ``spark.checkpoint.dir``. A local session without it uses
+    a folder beside its warehouse; on a cluster executors might not share that,
+    so there an unset folder is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        # Unset (a local session): keep the work beside the session's warehouse.
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_ratebook_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

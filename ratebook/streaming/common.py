@@ -71,13 +71,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """All batch outputs under ``path`` (optionally only batches before ``before``)."""
+    """All complete batch outputs under ``path`` (optionally only of batches before ``before``).
+
+    A batch that stopped while it was written has no success marker and is left out.
+    """
     if not path_exists(spark, path):
         return None
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col(BATCH_COL) < F.lit(before))
-    return df
+    fs, folder = _hadoop_fs(spark, path)
+    batches = [status.getPath() for status in fs.listStatus(folder)
+               if status.getPath().getName().startswith(f"{BATCH_COL}=")]
+    complete = [batch.toString() for batch in batches
+                if (before is None or int(batch.getName().split("=")[1]) < before)
+                and path_exists(spark, f"{batch.toString()}/_SUCCESS")]
+    return spark.read.option("basePath", path).parquet(*complete) if complete else None
 
 
 class BucketedTable:

@@ -5,7 +5,7 @@ item changed, and the label changes it causes; nothing already written is
 rewritten. A product's first item can only move to an earlier one, so a batch
 needs just the touched products' state:
 
-* items/batch_id=N   - the batch's typed items with a stable row id
+* items/batch_id=N   - the batch's typed items with a stable row id (batch, row)
 * firsts/batch_id=N  - (userid, relid) -> ordering key, row id and label mask of
                        the product's first item, for products whose first changed
 * labels/batch_id=N  - (row id, purchase_type) set or changed by the batch: the
@@ -29,8 +29,6 @@ from ratebook.session import checkpoint_root
 from ratebook.streaming.common import (BATCH_COL, read_batches, run_until_caught_up,
                                        write_batch)
 
-# Row ids combine the micro-batch with Spark's per-batch row id (below 2**42).
-_BATCH_SHIFT = 1 << 42
 GROUP = ["userid", "relid"]
 
 
@@ -54,8 +52,8 @@ class LabelStream:
         for c in billing.LABEL_REQUIRED:
             masked = masked | F.col(c).isNull()
         items = (billing.typed_invoice(batch)
-                 .withColumn(ROW_ID, F.lit(batch_id).cast("long") * F.lit(_BATCH_SHIFT)
-                             + F.monotonically_increasing_id())
+                 .withColumn(ROW_ID, F.struct(F.lit(batch_id).cast("long").alias("batch"),
+                                              F.monotonically_increasing_id().alias("row")))
                  .withColumn("_masked", masked))
         # Materialise once so the row ids are fixed for every use below.
         items = items.checkpoint(eager=True)

@@ -259,3 +259,12 @@ def test_update_averages_choice_order_and_unselected_columns(spark, sf0001):
     assert rows(only.select(*stored)) == rows(feed.select(*stored))
     assert rows(only.select("source_destination_month_avg")) == rows(
         default.select("source_destination_month_avg"))
+
+
+def test_dates_reject_trailing_lines_and_year_zero(spark):
+    from ratebook.functions.dates import parse_day_first, parse_iso_date
+    rows = spark.createDataFrame(
+        [("04/09/2011 00:00:00", "2011-09-04"), ("04/09/2011 00:00:00\n", "2011-09-04\n"),
+         ("01/01/0000", "0000-01-01")], "a string, b string")
+    got = rows.select(parse_day_first(F.col("a")), parse_iso_date(F.col("b"))).collect()
+    assert [tuple(map(str, r)) for r in got] == [("2011-09-04",) * 2] + [("None",) * 2] * 2

@@ -164,7 +164,7 @@ def test_conversion_window_is_partitioned_by_pair(spark, sf0001):
     assert "Window [last(_quote" in answers
     assert "hashpartitioning(source_currency" in answers
     # The checked answers are broadcast, so the requests are joined where they are read.
-    plan = _physical_plan(catalog.fx_convert(spark, sf0001))
+    plan = _physical_plan(fx.convert(t.conversion_requests, t.currency_conversion_f))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 

@@ -139,3 +139,32 @@ def test_label_stream_keeps_state_of_null_relid_products(spark, scratch_dir):
     labels = sorted((r.invoiceid, r.purchase_type) for r in job.labelled().collect())
     # relid is NULL, so no row is labelled, but each row keeps its own place.
     assert labels == [(1, None), (1, None), (2, None)]
+
+
+def test_labels_with_many_partitions_and_a_half_written_batch(spark, scratch_dir):
+    """Row ids stay apart in batches of over 512 partitions; a batch folder without data, as a
+    stop while writing leaves it, is ignored."""
+    import os
+    from ratebook.sources.schemas import TABLES
+    from ratebook.streaming.label_stream import LabelStream
+
+    def batch(user, day, partitions):
+        row = (1, user, "Hosting", 7, "made-up item", None, f"{day:02d}/01/2020", "Paid")
+        names = ["invoiceid", "userid", "type", "relid", "description", "amount", "duedate",
+                 "invoice_label"]
+        values = dict(zip(names, row))
+        schema = TABLES["stg_invoice"]
+        rows = [tuple(values[f.name] for f in schema.fields)]
+        return spark.createDataFrame(rows, schema).union(
+            spark.createDataFrame([], schema).repartition(1)) if partitions == 1 else \
+            spark.createDataFrame(spark.sparkContext.parallelize(rows * partitions, partitions),
+                                  schema)
+
+    job = LabelStream(spark, scratch_dir)
+    os.makedirs(f"{scratch_dir}/firsts/batch_id=0/_temporary")
+    job.process(batch(1, 5, 520), 0)
+    job.process(batch(2, 5, 1), 1)
+    job.process(batch(2, 3, 1), 2)
+    labels = {(r["userid"], r["purchase_type"]): r["count"]
+              for r in job.labelled().groupBy("userid", "purchase_type").count().collect()}
+    assert labels == {(1, "new"): 1, (1, "renew"): 519, (2, "new"): 1, (2, "renew"): 1}
