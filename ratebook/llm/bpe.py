@@ -28,7 +28,6 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Bounds of what a Python worker remembers; beyond them it starts afresh.
-MAX_KNOWN = 50_000
 MAX_PAIRS = 300_000
 MAX_PIECES = 400_000
 MAX_PIECE_CHARS = 40
@@ -36,31 +35,28 @@ TOKENS_AT_ONCE = 1 << 16
 NEVER = 1 << 40  # a rank after all others
 START = 1 << 31  # the state before the first token
 MAX_TOKEN_BYTES = 256
-LOOKAHEAD = 12  # bytes before a piece's end from which transitions are kept
+END = -1  # leads from the last byte of a token to the token itself
 
 
 class Transducer:
     """Turns the bytes of a piece of text into tokens.
 
     Its states are the last tokens. From a state several tokens can be read next; which one is
-    right shows in the bytes ahead, where all other readings end without a token that fits. What
-    a state and the bytes ahead lead to is kept, so the machine becomes deterministic where
-    texts have been.
+    right shows in the bytes ahead, where all other readings end without a token that fits.
+    Which token can follow which is kept, so transitions are built once, where texts have been.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {token: text for text, token in ranks.items()}
-        self.nodes: dict[int, int] = {}  # node * 256 + byte -> node
-        self.token_at: dict[int, int] = {}  # node -> token that ends there
+        self.first: dict = {}  # byte -> what can follow it in a token
         for text, token in ranks.items():
-            node = 0
+            node = self.first
             for byte in text:
-                node = self.nodes.setdefault(node << 8 | byte, len(self.nodes) + 1)
-            self.token_at[node] = token
+                node = node.setdefault(byte, {})
+            node[END] = token
         self.edges: dict[int, tuple | None] = {}
         self.pairs: dict[int, bool] = {}  # last token << 32 | next token -> whether it fits
-        self.known: dict[tuple, tuple] = {}  # (last token, bytes ahead) -> tokens
 
     def halves(self, text: bytes) -> list[bytes]:
         """The last two parts that merging the best-ranked pairs joins into a token.
@@ -111,13 +107,13 @@ class Transducer:
 
     def ahead(self, piece: bytes, at: int) -> list[int]:
         """The tokens that start at a place, the longest at the end."""
-        found, node, nodes, token_at = [], 0, self.nodes, self.token_at
+        found, node = [], self.first
         for byte in piece[at:at + MAX_TOKEN_BYTES]:
-            node = nodes.get(node << 8 | byte)
+            node = node.get(byte)
             if node is None:
                 break
-            if node in token_at:
-                found.append(token_at[node])
+            if END in node:
+                found.append(node[END])
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -125,15 +121,11 @@ class Transducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.pairs) > MAX_PAIRS or len(self.known) > MAX_KNOWN:
+        if len(self.pairs) > MAX_PAIRS:
             self.pairs.clear()
-            self.known.clear()
         tokens, places, readings, ended, pairs = [], [], [], set(), self.pairs
         at, last, size = 0, START, len(piece)
         while at < size:
-            if size - at <= LOOKAHEAD and (rest := self.known.get((last, piece[at:]))):
-                tokens += rest
-                break
             left = self.ahead(piece, at) if (at, last) not in ended else []
             while True:
                 if not left:  # nothing fits here, so an earlier token was wrong
@@ -152,10 +144,6 @@ class Transducer:
             readings.append(left)
             tokens.append(token)
             at, last = at + len(self.tokens[token]), token
-        for count in range(len(places) - 1, 0, -1):
-            if size - places[count] > LOOKAHEAD:
-                break
-            self.known[tokens[count - 1], piece[places[count]:]] = tuple(tokens[count:])
         return tokens
 
 
@@ -245,7 +233,7 @@ def with_tokens(docs: DataFrame, text_col: str = "text", into: str = "tokens",
 
     def encoded(texts: pa.Array) -> pa.Array:
         encode = encoder(ranks).encode
-        return pa.array([encode(text.as_py() or "") for text in texts], pa.binary())
+        return pa.array([encode(text or "") for text in texts.to_pylist()], pa.binary())
 
     return docs.withColumn(
         into, F.arrow_udf(encoded, "binary").asNondeterministic()(F.col(text_col)))
