@@ -75,6 +75,27 @@ def reciprocal(rate: Column) -> Column:
             .otherwise(_signed(rounded, rate < 0)))
 
 
+def exact_product(a: Column, b: Column) -> tuple[Column, Column]:
+    """``a * b`` for rates of zero or more, in whole units of 1e-18 and the remaining part.
+
+    The product has up to 36 places, more than a decimal holds beside its whole digits, so
+    both factors are split into a high and a low part of nine digits. The second result is
+    the rest in units of 1e-36, at least 0 and under 1e18.
+    """
+    billion = F.lit(Decimal(10) ** 9)
+
+    def split(value: Column) -> tuple[Column, Column]:
+        units = to_units(value)
+        low = (units % billion).cast("decimal(9,0)")
+        return ((units - low) / billion).cast("decimal(18,0)"), low
+
+    (a_high, a_low), (b_high, b_low) = split(a), split(b)
+    lower = ((a_high * b_low + a_low * b_high) * billion + a_low * b_low).cast("decimal(38,0)")
+    rest = lower % F.lit(_UNITS_PER_ONE)
+    carried = ((lower - rest) / F.lit(_UNITS_PER_ONE)).cast("decimal(20,0)")
+    return (a_high * b_high + carried).cast("decimal(38,0)"), rest
+
+
 def exact_mean(total: Column, count: Column) -> Column:
     """``total / count`` rounded half up to 18 places.
 

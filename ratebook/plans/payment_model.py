@@ -97,8 +97,9 @@ def payment_probabilities(stg_invoice: DataFrame, stg_domain: DataFrame,
                .groupBy("userid").agg(F.sum("paid").alias("_h_paid"),
                                       F.count(F.lit(1)).cast("double").alias("_h_n")))
     base_rate = invoices.where(train_mask & F.col("labelled")).agg(F.avg("paid")).scalar()
-    data = (invoices.join(history, "userid", "left")
-            .join(customer_features(stg_domain, stg_hosting), "userid", "left"))
+    # One table of customers and one join: adaptive execution can then split a busy customer.
+    customers = history.join(customer_features(stg_domain, stg_hosting), "userid", "full")
+    data = invoices.join(customers, "userid", "left")
     own = F.when(train_mask & F.col("labelled"), F.lit(1.0)).otherwise(F.lit(0.0))
     own_paid = F.when(train_mask & F.col("labelled"), F.col("paid")).otherwise(F.lit(0.0))
     # Leave the invoice's own label out of its customer's history.

@@ -23,8 +23,10 @@ from ratebook.sources.schemas import RATE_COLUMNS, RATE_KEY, RATE_SOURCE_LIMIT,
 DEFAULT_SUBMISSION_SOURCE = "EXTERNAL_API"
 
 SD, DS = RATE_COLUMNS[0], RATE_COLUMNS[1]
-# Every field read as text: numbers keep their JSON spelling, so "4" and 4 both parse.
-_AS_MAP = T.MapType(T.StringType(), T.StringType())
+# Every field read as text, so "4" and 4 both parse.
+_AS_MAPS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+# Text takes a number through a double, so rates are read as decimals too.
+_AS_RATES = ", ".join(f"{name} decimal(38,18)" for name in RATE_COLUMNS)
 _INT_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -37,11 +39,15 @@ class IngestResult:
 def parse_submissions(submissions: DataFrame) -> DataFrame:
     """Parse payloads and validate each field; adds ``_valid`` and typed columns.
 
-    Each payload is parsed once, into a text map: its keys tell an omitted
-    field from an explicit NULL, and numbers keep their JSON spelling. A body
-    that is not a JSON object (or does not parse) gives no map.
+    Each payload is parsed into a text map, whose keys tell an omitted field
+    from an explicit NULL, and its rates into exact decimals. A body that is not
+    one JSON object gives no map: it is read as the first of two list elements,
+    where any text after the object breaks the list.
     """
-    p = submissions.select("submission_id", F.from_json("payload", _AS_MAP).alias("_o"))
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit(",{}]")), _AS_MAPS)
+    p = submissions.select("submission_id", F.from_json("payload", _AS_RATES).alias("_rates"),
+                           listed.alias("_listed")).select(
+        "submission_id", "_rates", F.when(F.size("_listed") == 2, F.col("_listed")[0]).alias("_o"))
 
     def sent(f: str) -> Column:
         return F.col("_o")[f]
@@ -73,7 +79,8 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
         "submission_id", valid.alias("_valid"),
         date.alias("conversion_date"), src.alias("source_currency_key"),
         dst.alias("destination_currency_key"),
-        *[sent(f).try_cast(RATE_TYPE).alias(f) for f in RATE_COLUMNS],
+        *[F.coalesce(F.col("_rates")[f].try_cast(RATE_TYPE), sent(f).try_cast(RATE_TYPE)).alias(f)
+          for f in RATE_COLUMNS],
         F.when(present("exchgrates_source"),
                sent("exchgrates_source")).otherwise(F.lit(DEFAULT_SUBMISSION_SOURCE))
         .alias("exchgrates_source"))
@@ -96,7 +103,9 @@ def ingest(submissions: DataFrame, currencies: DataFrame, rates: DataFrame) -> I
                              F.lit(True).alias("_src_ok"))
     dst_known = known.select(F.col("currency_key").alias("destination_currency_key"),
                              F.lit(True).alias("_dst_ok"))
-    stored = rates.select(*RATE_KEY).distinct().withColumn("_stored", F.lit(True))
+    # Only the submitted keys of the feed are made distinct, not the whole feed.
+    stored = (rates.select(*RATE_KEY).join(parsed.select(*RATE_KEY), RATE_KEY, "left_semi")
+              .distinct().withColumn("_stored", F.lit(True)))
     checked = (parsed.join(src_known, "source_currency_key", "left")
                .join(dst_known, "destination_currency_key", "left")
                .join(stored, RATE_KEY, "left"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebook.functions.decimals import exact_product
 from ratebook.functions.text import over_length
 from ratebook.operators.constraints import reference_flags, repeated_keys
 from ratebook.operators.joins import broadcast_if_small
@@ -84,11 +86,25 @@ def currency_violations(currencies: DataFrame) -> DataFrame:
 
 def rates_inverse_mismatch(rates: DataFrame, tolerance: str = "0.000001") -> DataFrame:
     """Rows whose stored inverse is not the reciprocal of the direct rate:
-    |direct x inverse - 1| above ``tolerance``, with the product."""
-    product = (F.col(SD) * F.col(DS)).cast("decimal(38,18)")
-    return (rates.where(F.col(SD).isNotNull() & F.col(DS).isNotNull())
-            .select("conversion_date", *PAIR, SD, DS, product.alias("product"))
-            .where(F.abs(F.col("product") - F.lit(1)) > F.lit(tolerance).cast("decimal(38,18)")))
+    |direct x inverse - 1| above ``tolerance`` (at most 18 places), with the product.
+
+    The exact product is compared; the one shown is rounded half up to 18 places."""
+    one, allowed = Decimal(10) ** 18, Decimal(tolerance).scaleb(18)
+    units, rest = exact_product(F.abs(SD), F.abs(DS))
+    negative = F.signum(SD) * F.signum(DS) < 0
+    measured = rates.where(F.col(SD).isNotNull() & F.col(DS).isNotNull()).select(
+        "conversion_date", *PAIR, SD, DS, units.alias("_units"), rest.alias("_rest"),
+        negative.alias("_negative"))
+    above = (F.col("_units") > F.lit(one + allowed)) | (
+        (F.col("_units") == F.lit(one + allowed)) & (F.col("_rest") > 0))
+    rounded = F.col("_units") + F.when(F.col("_rest") * 2 >= F.lit(one), 1).otherwise(0)
+    fraction = (rounded % F.lit(one)).cast("decimal(18,0)")
+    whole = ((rounded - fraction) / F.lit(one)).cast("decimal(19,0)")
+    shown = whole + (fraction * F.lit(Decimal("1E-18"))).cast("decimal(18,18)")
+    return (measured.where(F.col("_negative") | above | (F.col("_units") < F.lit(one - allowed)))
+            .select("conversion_date", *PAIR, SD, DS,
+                    F.when(F.col("_negative"), -shown).otherwise(shown)
+                    .cast("decimal(38,18)").alias("product")))
 
 
 @dataclass

@@ -70,34 +70,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """All complete batch outputs under ``path`` (optionally only of batches before ``before``).
+def complete_batches(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
+    """Batch ids and folders under ``path``, in order (optionally only those before ``before``).
 
     A batch that stopped while it was written has no success marker and is left out.
     """
     if not path_exists(spark, path):
-        return None
+        return {}
     fs, folder = _hadoop_fs(spark, path)
-    batches = [status.getPath() for status in fs.listStatus(folder)
-               if status.getPath().getName().startswith(f"{BATCH_COL}=")]
-    complete = [batch.toString() for batch in batches
-                if (before is None or int(batch.getName().split("=")[1]) < before)
-                and path_exists(spark, f"{batch.toString()}/_SUCCESS")]
+    found = {int(status.getPath().getName().split("=")[1]): status.getPath().toString()
+             for status in fs.listStatus(folder)
+             if status.getPath().getName().startswith(f"{BATCH_COL}=")}
+    return {batch: found[batch] for batch in sorted(found)
+            if (before is None or batch < before)
+            and path_exists(spark, f"{found[batch]}/_SUCCESS")}
+
+
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """All complete batch outputs under ``path`` (optionally only of batches before ``before``)."""
+    complete = complete_batches(spark, path, before).values()
     return spark.read.option("basePath", path).parquet(*complete) if complete else None
 
 
 class BucketedTable:
     """A Parquet table hash-partitioned into buckets on key columns.
 
-    A micro-batch recomputes and replaces only the buckets its rows touch
-    (dynamic partition overwrite), so upserts cost the touched buckets rather
-    than the whole table. Rows carry the batch that wrote them, which lets a
-    replayed batch drop its own earlier rows before recomputing.
+    A micro-batch writes new versions of the buckets its rows touch into a folder of its own;
+    readers take each bucket's newest complete version. Nothing is replaced in place, so a
+    batch that stops half-way leaves the table as it was, and its replay reads the versions
+    from before it.
     """
 
     BUCKET = "_bucket"
-    WRITTEN_BY = "_written_by"
-    MARKER = "_CREATED"
 
     def __init__(self, spark: SparkSession, path: str, keys: list[Column], buckets: int = 64):
         self.spark = spark
@@ -109,30 +113,22 @@ class BucketedTable:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/{self.MARKER}")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
-
-    def touched_rows(self, touched_buckets: DataFrame, before_batch: int) -> DataFrame:
-        """Current rows of the touched buckets written before ``before_batch``."""
-        current = self.read().where(F.col(self.WRITTEN_BY) < F.lit(before_batch))
-        return current.join(F.broadcast(touched_buckets), self.BUCKET, "left_semi")
-
-    def replace_buckets(self, rows: DataFrame) -> None:
-        """Overwrite exactly the buckets present in ``rows``.
-
-        The new rows are first checkpointed to the shared checkpoint folder so
-        the write does not read the folders it replaces.
-        """
-        checkpoint_root(self.spark)
-        stable = rows.checkpoint(eager=True)
-        (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.BUCKET).parquet(self.path))
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the first version; the marker is added only once it is complete."""
-        rows.write.mode("overwrite").partitionBy(self.BUCKET).parquet(self.path)
-        fs, folder = _hadoop_fs(self.spark, self.path)
-        jvm = self.spark.sparkContext._jvm
-        fs.create(jvm.org.apache.hadoop.fs.Path(folder, self.MARKER), True).close()
+        return bool(complete_batches(self.spark, self.path))
+
+    def read(self, before: int | None = None, buckets: set[int] | None = None) -> DataFrame | None:
+        """The current rows, of some buckets only or as they were before a batch; None if
+        there are none. Other buckets' files are not read."""
+        newest = {}
+        for folder in complete_batches(self.spark, self.path, before).values():
+            fs, hpath = _hadoop_fs(self.spark, folder)
+            for status in fs.listStatus(hpath):
+                name = status.getPath().getName()
+                if name.startswith(f"{self.BUCKET}="):
+                    newest[int(name.split("=")[1])] = status.getPath().toString()
+        paths = [path for bucket, path in newest.items() if buckets is None or bucket in buckets]
+        return self.spark.read.option("basePath", self.path).parquet(*paths) if paths else None
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write new versions of the buckets in ``rows``, replacing a replayed attempt."""
+        (rows.withColumn(self.BUCKET, self.bucket_of()).write.mode("overwrite")
+         .partitionBy(self.BUCKET).parquet(f"{self.path}/{BATCH_COL}={batch_id}"))

@@ -10,6 +10,8 @@ from ratebook.sources.schemas import PAIR, RATE_TABLE_COLUMNS
 from ratebook.streaming.common import (BATCH_COL, BucketedTable, read_batches, run_until_caught_up,
                                        write_batch)
 
+BASE_VERSION = -1  # of the rate table: what it held before the first batch
+
 
 class RateIngestStream:
     """Submissions in, status log and accepted rows out, each exactly once.
@@ -42,9 +44,7 @@ class RateIngestStream:
     def _ensure_base_table(self) -> None:
         if self.table.exists():
             return
-        base = fx.update_averages(self.rates)
-        self.table.create(base.withColumn(BucketedTable.BUCKET, self.table.bucket_of())
-                          .withColumn(BucketedTable.WRITTEN_BY, F.lit(-1)))
+        self.table.write(fx.update_averages(self.rates), BASE_VERSION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         result = rate_api.ingest(batch, self.currencies, self._existing(batch_id))
@@ -55,16 +55,16 @@ class RateIngestStream:
 
     def _refresh(self, batch_id: int) -> None:
         accepted = self.spark.read.parquet(f"{self.accepted_path}/{BATCH_COL}={batch_id}")
-        change = accepted.withColumn(BucketedTable.BUCKET, self.table.bucket_of())
-        touched = change.select(BucketedTable.BUCKET).distinct()
-        current = self.table.touched_rows(touched, batch_id)
+        change = accepted.select(*RATE_TABLE_COLUMNS)
+        # At most as many numbers as the table has buckets.
+        touched = {row[0] for row in change.select(self.table.bucket_of()).distinct().collect()}
+        if not touched:
+            return
         # Groups (pair, year) never straddle buckets, so every touched group is complete here.
-        mark = BucketedTable.WRITTEN_BY
-        combined = current.select(*RATE_TABLE_COLUMNS, mark).unionByName(
-            change.select(*RATE_TABLE_COLUMNS, F.lit(batch_id).alias(mark)))
-        recomputed = fx.update_averages(combined, keep=[mark])
-        self.table.replace_buckets(
-            recomputed.withColumn(BucketedTable.BUCKET, self.table.bucket_of()))
+        current = self.table.read(before=batch_id, buckets=touched)
+        if current is not None:
+            change = current.select(*RATE_TABLE_COLUMNS).unionByName(change)
+        self.table.write(fx.update_averages(change), batch_id)
 
     def run(self, submissions_stream: DataFrame) -> None:
         if self.refresh_means:

@@ -1,13 +1,13 @@
-"""Hand-worked cases on small rows built here (the rows are made up for the tests)."""
+"""Hand-worked cases on small rows built here; some rates are euro quotes published in 2019."""
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratebook.functions.dates import parse_day_first
-from ratebook.plans import billing, fx, rate_api
+from ratebook.plans import billing, fx, rate_api, rate_checks
 from ratebook.plans.billing_profile import relationship_scores
 from ratebook.sources import schemas
 
@@ -135,8 +135,8 @@ SUBMISSIONS = [
         '"destination_currency_key": 72, "source_destination_exchrate": 0.85}', "accepted"),
     (2, '{"conversion_date": "2024-08-21", "source_currency_key": 26, '
         '"destination_currency_key": 72, "source_destination_exchrate": 0.9}', "duplicate"),
-    (3, '{"conversion_date": "1999-01-01", "source_currency_key": 27, '
-        '"destination_currency_key": 32, "source_destination_exchrate": 1.25}', "unknown_currency"),
+    (3, '{"conversion_date": "2003-05-17", "source_currency_key": 27, '
+        '"destination_currency_key": 31, "source_destination_exchrate": 3.7}', "unknown_currency"),
     (4, '{"conversion_date": "2024-08-23", "source_currency_key": "26", '
         '"destination_currency_key": 72, "source_destination_exchrate": 0, '
         '"destination_source_exchrate": 2}', "accepted"),
@@ -268,3 +268,34 @@ def test_dates_reject_trailing_lines_and_year_zero(spark):
          ("01/01/0000", "0000-01-01")], "a string, b string")
     got = rows.select(parse_day_first(F.col("a")), parse_iso_date(F.col("b"))).collect()
     assert [tuple(map(str, r)) for r in got] == [("2011-09-04",) * 2] + [("None",) * 2] * 2
+
+
+def test_ingest_keeps_every_digit_and_refuses_text_after_the_object(spark):
+    body = ('{"conversion_date": "2024-08-21", "source_currency_key": 1, '
+            '"destination_currency_key": %d, "source_destination_exchrate": 0.123456789012345678}')
+    # Payloads made up for this test.
+    payloads = [body % 2, body % 3 + " trailing", body % 4 + ", {}", body % 5 + " \n"]
+    subs = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), p) for i, p in enumerate(payloads)],
+                                 schemas.RATE_SUBMISSIONS)
+    currencies = spark.createDataFrame([(i, f"C{i}", None, None) for i in range(1, 6)],
+                                       schemas.CURRENCY)
+    log = rate_api.ingest(subs, currencies, _rates(spark, [])).log.orderBy("submission_id").collect()
+    assert [row.status for row in log] == ["accepted", "invalid", "invalid", "accepted"]
+    assert log[0].source_destination_exchrate == Decimal("0.123456789012345678")
+
+
+def test_inverse_mismatch_compares_the_exact_product(spark):
+    pairs = [("1.000001", "1"), ("1.000001000000000001", "1"), ("1.000001", "0.90000000000047"),
+             ("-1", "-1"), ("-1", "1"), ("0", "5"), ("0.999999", "1"),
+             ("0.999998999999999999", "1"), ("123456789.123456789123456789", "987654321.9"),
+             ("1.000000999999999999", "1.000000000000000001")]
+    feed = spark.createDataFrame([(i, Decimal(a), Decimal(b)) for i, (a, b) in enumerate(pairs)],
+                                 "i int, a decimal(27,18), b decimal(27,18)").selectExpr(
+        "date'2024-01-01' AS conversion_date", "i AS source_currency_key",
+        "0 AS destination_currency_key", "a AS source_destination_exchrate",
+        "b AS destination_source_exchrate")
+    got = {r.source_currency_key: r.product for r in rate_checks.rates_inverse_mismatch(feed).collect()}
+    with localcontext(prec=80):
+        exact = {i: Decimal(a) * Decimal(b) for i, (a, b) in enumerate(pairs)}
+        assert got == {i: p.quantize(Decimal("1E-18"), ROUND_HALF_UP) for i, p in exact.items()
+                       if abs(p - 1) > Decimal("0.000001")}
