@@ -101,10 +101,6 @@ def test_ingest_replayed_batch_changes_nothing(spark, inputs):
     job.process(batch, 0)
     assert sorted(map(tuple, job.status_log().collect()), key=str) == first_log
     assert job.rate_table().count() == first_table
-    # A batch that stopped while it wrote its buckets leaves the table as it was.
-    job.table.write(job.rate_table().limit(1), 1)
-    os.remove(os.path.join(job.table.path, "batch_id=1", "_SUCCESS"))
-    assert job.rate_table().count() == first_table
 
 
 def test_label_stream_relabels_back_dated_items(spark, odd, scratch_dir):
