@@ -29,7 +29,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Bounds of what a Python worker remembers; beyond them it starts afresh.
 MAX_PAIRS = 300_000
-MAX_PIECES = 400_000
+MAX_PIECES = 100_000
 MAX_PIECE_CHARS = 40
 TOKENS_AT_ONCE = 1 << 16
 NEVER = 1 << 40  # a rank after all others
@@ -233,7 +233,7 @@ def with_tokens(docs: DataFrame, text_col: str = "text", into: str = "tokens",
 
     def encoded(texts: pa.Array) -> pa.Array:
         encode = encoder(ranks).encode
-        return pa.array([encode(text or "") for text in texts.to_pylist()], pa.binary())
+        return pa.array([encode(text.as_py() or "") for text in texts], pa.binary())
 
     return docs.withColumn(
         into, F.arrow_udf(encoded, "binary").asNondeterministic()(F.col(text_col)))
@@ -246,7 +246,7 @@ def with_decoded(docs: DataFrame, tokens_col: str = "tokens", into: str = "decod
 
     def decoded(packed: pa.Array) -> pa.Array:
         decode = decoder(ranks).decode
-        return pa.array([None if row is None else decode(row) for row in packed.to_pylist()],
+        return pa.array([decode(row.as_py()) if row.is_valid else None for row in packed],
                         pa.string())
 
     return docs.withColumn(
