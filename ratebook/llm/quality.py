@@ -19,7 +19,9 @@ from ratebook.llm.common import WORD_SEPARATORS, as_bytes, read_documents
 
 # (smallest size in bytes, lowest and highest accepted compressed/raw ratio). The lows lie just
 # under the ratios of prose labelled good, the highs above them; under 256 bytes the frame of
-# the compressed format dominates and only the base rules decide.
+# the compressed format dominates and only the base rules decide. From 64 KB on the lows lie a
+# tenth under the least ratio of clean English, French, German and Spanish prose, as long texts
+# that repeat themselves fall far below it.
 COMPRESSION_BANDS = (
     (0, 0.0, 9.0),
     (256, 0.500, 0.95),
@@ -30,6 +32,10 @@ COMPRESSION_BANDS = (
     (8192, 0.402, 0.52),
     (16384, 0.392, 0.50),
     (32768, 0.383, 0.49),
+    (65536, 0.355, 0.49),
+    (131072, 0.350, 0.49),
+    (262144, 0.340, 0.49),
+    (1048576, 0.337, 0.49),
 )
 CHUNK_BYTES = 4096
 MAX_BAD_CHUNKS = 0.3
