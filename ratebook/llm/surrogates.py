@@ -22,6 +22,10 @@ from ratebook.llm.common import checkpointed, read_documents
 from ratebook.operators.joins import broadcast_if_small
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+DIGITS = "0123456789"
+CALLING_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+# What can stand between two digits of an international phone number.
+BETWEEN = r"(?:[ \u00a0\u202f./-]| ?[()] ?| [/-] |\) ?\()?"
 # Kinds of values, the characters of which a text must have one for a match, and their patterns.
 # The group "value" is replaced. Earlier kinds win where matches overlap.
 PATTERNS = (
@@ -31,11 +35,26 @@ PATTERNS = (
     ("access_key", "A", re.compile(r"\b(?:AKIA|ASIA)(?P<value>[0-9A-Z]{16})\b")),
     ("email", "@", re.compile(
         r"(?<![\w.+-])(?P<value>[\w.+-]*\w[+-]?@(?:[\w-]+\.)+[^\W\d_]{2,})")),
-    ("card", "0123456789", re.compile(r"(?<![\d.-])(?P<value>(?:\d{4}[ -]?){3}\d{4})(?![\d-])")),
-    ("phone", "0123456789", re.compile(
+    ("card", DIGITS, re.compile(
+        r"(?<![\w.+-])(?P<value>[1-9](?:\d{12,18}|\d{3}[ -]\d{6}[ -]\d{4,5}|\d{5}[ -]\d{13}"
+        r"|\d{3}[ -]\d{4}[ -]\d{5}|\d{3}(?:[ -]\d{4}){2,3}[ -]\d{1,3}))(?![\w-])")),
+    ("card", DIGITS, re.compile(r"(?<![\d.-])(?P<value>(?:\d{4}[ -]?){3}\d{4})(?![\d-])")),
+    # With a calling code: of known length in some countries, in any grouping.
+    ("phone", "+0", re.compile(
+        rf"(?:(?<!\w)\+ ?|(?<![\w.+-])00 ?(?=[2-9](?:{BETWEEN}\d){{9}}))"
+        rf"(?:(?P<ten>[17])|(?P<nine>3[34])|{CALLING_CODE}){BETWEEN}(?:\(?0\) ?)?"
+        rf"(?P<value>\(?\d(?(ten)(?:{BETWEEN}\d){{9}}|(?(nine)(?:{BETWEEN}\d){{8}}"
+        rf"|(?:{BETWEEN}\d){{4,11}})))(?!\w)")),
+    ("phone", DIGITS, re.compile(
         r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?P<value>\(\d{3}\) ?\d{3}[ .-]?\d{4}"
         r"|\d{3}([ .-])\d{3}\2\d{4}|(?<=[\d .-])\d{10})(?![\w-])")),
-    ("social", "0123456789", re.compile(r"(?<![\w-])(?P<value>\d{3}-\d{2}-\d{4})(?![\w-])")),
+    # National forms: French, German and British with a zero before the area, Spanish without.
+    ("phone", DIGITS, re.compile(
+        r"(?<![\w.-])(?P<value>0[1-9](?:[ .-]?\d\d){4}|0 ?8\d\d(?:[ .]\d{3}){2}|0[1-9]\d{8,10}"
+        r"|(?=(?:\D{0,3}\d){8})\(?0[1-9]\d{1,4}(?:\) ?| ?[/-] ?| )\d{2,9}(?:[ -]\d{2,5}){0,3}"
+        r"|[6-9]\d\d(?:[ -]?\d{3}){2}|[6-9]\d\d(?:[ .-]\d\d){3}"
+        r"|[89]\d[ .-]\d{3}(?:[ .-]\d\d){2})(?![\w-]|[.,]\d)")),
+    ("social", DIGITS, re.compile(r"(?<![\w-])(?P<value>\d{3}-\d{2}-\d{4})(?![\w-])")),
     ("address", ".", re.compile(
         rf"(?<![\w.])(?P<value>(?:{OCTET}\.){{3}}{OCTET})(?!\.?\w)")),
 )
@@ -72,10 +91,15 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
         for match in pattern.finditer(text):
             start, end = match.span("value")
             if all(end <= low or start >= high for low, high in taken):
-                taken.append((start, end))
                 value = match["value"]
                 if kind in ("card", "phone", "social"):
                     value = re.sub(r"\D", "", value)
+                # Numbers of other lengths than most cards have are cards only if they check.
+                if kind == "card" and len(value) != 16 and check_digit(value[:-1]) != value[-1]:
+                    continue
+                taken.append((start, end))
+                if kind == "phone" and value[0] == "0":  # not dialled after a calling code
+                    start, value = text.index("0", start) + 1, value[1:]
                 found.append((start, end, kind, value.lower() if kind == "email" else value))
     if any(title in text for titles in TITLES.values() for title in titles):
         for match in NAMED.finditer(text):
@@ -174,10 +198,11 @@ def replace_private(docs: DataFrame, text_col: str = "text", into: str = "privat
                     key: bytes | None = None) -> DataFrame:
     """Add the struct ``into``: the text with surrogates, and how many of each kind it has.
 
-    Found are email and network addresses, phone, card and social security numbers, passwords,
-    tokens and access keys, and names after a title. A null text stays null, with no
-    replacements. Runs with the same ``key`` (at most 64 bytes count) agree; by default each
-    run draws its own.
+    Found are email and network addresses, phone numbers (international, and national ones of
+    North America, Britain, France, Germany and Spain), card and social security numbers,
+    passwords, tokens and access keys, and names after a title; other names stay. A null text
+    stays null, with no replacements. Runs with the same ``key`` (at most 64 bytes count) agree;
+    by default each run draws its own.
     """
     key = key or secrets.token_bytes(32)
 
