@@ -2,9 +2,10 @@
 
 BPE merges look as if they needed the whole word: the best-ranked pair is merged first, wherever
 it is. But two neighbouring tokens of a result are always what their joined bytes alone encode
-to, and only one sequence of tokens for a word has this property throughout. So merges compile
-into a transducer that reads a word from left to right and settles each token after looking a
-few bytes ahead. Its deterministic transitions are built when a text first needs them.
+to, and only one sequence of tokens for a word has this property throughout. So a word is read
+from left to right, the longest token that fits the last one first. Where no token fits, the
+search goes back and tries a shorter one, as far back as needed. Which tokens fit each other is
+remembered.
 """
 
 from __future__ import annotations
@@ -41,9 +42,9 @@ END = -1  # leads from the last byte of a token to the token itself
 class Transducer:
     """Turns the bytes of a piece of text into tokens.
 
-    Its states are the last tokens. From a state several tokens can be read next; which one is
-    right shows in the bytes ahead, where all other readings end without a token that fits.
-    Which token can follow which is kept, so transitions are built once, where texts have been.
+    It searches for the only sequence in which each token fits the one before. All tokens are in a
+    trie, which gives those that start at a place. Whether two tokens fit is worked out from their
+    merges once and remembered; places from which the search came back are not tried again.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
