@@ -22,6 +22,7 @@ LARGE_SHARE = 1 / 256
 PIECE_SHARE = 1 / 8
 ROWS_PER_BLOCK = 20_000
 LOADS = ("size", "tokens", "rows")
+WORD = r"[^ \t\n\x0B\f\r]+"
 
 
 def pack(loads: np.ndarray, n_shards: int) -> np.ndarray:
@@ -68,8 +69,7 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = checkpointed(docs.select(
         F.col(id_col).alias("id"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1)
         .cast("long").alias("size"),
-        (F.coalesce(F.length(text) - F.length(F.replace(text, F.lit(" "))), F.lit(0)) + 1)
-        .alias("tokens"),
+        (F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)) + 1).alias("tokens"),
         F.coalesce(F.crc32(text), F.lit(0)).alias("text_crc32"), F.xxhash64(text).alias("group")))
     sums = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"),
             F.count("*").alias("rows")]
