@@ -2,10 +2,10 @@
 
 BPE merges look as if they needed the whole word: the best-ranked pair is merged first, wherever
 it is. But two neighbouring tokens of a result are always what their joined bytes alone encode
-to, and only one sequence of tokens for a word has this property throughout. So a word is read
-from left to right, the longest token that fits the last one first. Where no token fits, the
-search goes back and tries a shorter one, as far back as needed. Which tokens fit each other is
-remembered.
+to, and only one sequence of tokens for a word has this property throughout. So merges compile
+into a transducer that reads a word byte by byte. It follows all ways the bytes read so far can go
+on and emits a token once all of them share it, a few bytes later at most. Its states and
+transitions are made when a text first needs them, and kept.
 """
 
 from __future__ import annotations
@@ -28,36 +28,57 @@ from ratebook.llm.common import read_documents
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# Bounds of what a Python worker remembers; beyond them it starts afresh.
+# Bounds of what a Python worker remembers. States beyond the first ones are made anew each time;
+# texts rarely need them.
+MAX_STATES = 120_000
 MAX_PAIRS = 300_000
 MAX_PIECES = 100_000
 MAX_PIECE_CHARS = 40
 TOKENS_AT_ONCE = 1 << 16
 NEVER = 1 << 40  # a rank after all others
-START = 1 << 31  # the state before the first token
-MAX_TOKEN_BYTES = 256
-END = -1  # leads from the last byte of a token to the token itself
+START = -1  # stands for the token before the first one
 
 
-class Transducer:
-    """Turns the bytes of a piece of text into tokens.
+class State(dict):
+    """What the transducer knows after some bytes of a piece: byte -> (next state, tokens).
 
-    It searches for the only sequence in which each token fits the one before. All tokens are in a
-    trie, which gives those that start at a place. Whether two tokens fit is worked out from their
-    merges once and remembered; places from which the search came back are not tried again.
+    ``readings`` are the ways to go on, the longest unfinished token first: the last token, the
+    place in the token trie of the bytes after it, and the packed tokens that aren't emitted yet.
+    The last reading ends right here; its tokens are what is left if the piece ends, too.
     """
 
+    __slots__ = ("machine", "readings")
+
+    def __init__(self, machine: Transducer, readings: tuple) -> None:
+        super().__init__()
+        self.machine, self.readings = machine, readings
+
+    def __missing__(self, byte: int) -> tuple[State, bytes]:
+        found = self.machine.transition(self.readings, byte)
+        if len(self.machine.states) < MAX_STATES:
+            self[byte] = found
+        return found
+
+
+class Transducer:
+    """Turns the bytes of a piece of text into packed tokens."""
+
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {token: text for text, token in ranks.items()}
-        self.first: dict = {}  # byte -> what can follow it in a token
+        # The token trie: its root is node 0.
+        self.nodes: dict[int, int] = {}  # node << 8 | byte -> node
+        self.token_at: dict[int, int] = {}  # node -> the token that ends there
         for text, token in ranks.items():
-            node = self.first
+            node = 0
             for byte in text:
-                node = node.setdefault(byte, {})
-            node[END] = token
+                node = self.nodes.setdefault(node << 8 | byte, len(self.nodes) + 1)
+            self.token_at[node] = token
+        self.inner = {step >> 8 for step in self.nodes}  # nodes with others below
         self.edges: dict[int, tuple | None] = {}
-        self.pairs: dict[int, bool] = {}  # last token << 32 | next token -> whether it fits
+        self.pairs: dict[tuple[int, int], bool] = {}  # whether one token can follow another
+        self.states: dict[tuple, State] = {}
+        self.start = State(self, ((START, 0, b""),))
 
     def halves(self, text: bytes) -> list[bytes]:
         """The last two parts that merging the best-ranked pairs joins into a token.
@@ -106,61 +127,79 @@ class Transducer:
                     return False
         return True
 
-    def ahead(self, piece: bytes, at: int) -> list[int]:
-        """The tokens that start at a place, the longest at the end."""
-        found, node = [], self.first
-        for byte in piece[at:at + MAX_TOKEN_BYTES]:
-            node = node.get(byte)
-            if node is None:
-                break
-            if END in node:
-                found.append(node[END])
-        return found
+    def transition(self, readings: tuple, byte: int) -> tuple[State, bytes]:
+        """The state after one more byte, and the packed tokens that are certain now.
 
-    def encode(self, piece: bytes) -> list[int]:
-        """The tokens of a piece."""
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return [whole]
-        if len(self.pairs) > MAX_PAIRS:
-            self.pairs.clear()
-        tokens, places, readings, ended, pairs = [], [], [], set(), self.pairs
-        at, last, size = 0, START, len(piece)
-        while at < size:
-            left = self.ahead(piece, at) if (at, last) not in ended else []
-            while True:
-                if not left:  # nothing fits here, so an earlier token was wrong
-                    ended.add((at, last))
-                    at, left = places.pop(), readings.pop()
-                    tokens.pop()
-                    last = tokens[-1] if tokens else START
-                    continue
-                token = left.pop()
-                fits = pairs.get(last << 32 | token)
+        Exactly one token that ends with this byte fits what is before it.
+        """
+        going_on, ended = [], None
+        for last, node, waiting in readings:
+            node = self.nodes.get(node << 8 | byte)
+            if node is None:
+                continue
+            if ended is None and (token := self.token_at.get(node)) is not None:
+                fits = self.pairs.get((last, token))
                 if fits is None:
-                    fits = pairs[last << 32 | token] = self.fits(last, token)
+                    fits = self.pairs[last, token] = self.fits(last, token)
                 if fits:
-                    break
-            places.append(at)
-            readings.append(left)
-            tokens.append(token)
-            at, last = at + len(self.tokens[token]), token
-        return tokens
+                    ended = token, 0, waiting + token.to_bytes(4, "little")
+            if node in self.inner:
+                going_on.append((last, node, waiting))
+        going_on.append(ended)
+        certain = b""
+        if going_on[0][2]:
+            common = os.path.commonprefix([waiting for _, _, waiting in going_on])
+            certain = common[:len(common) // 4 * 4]
+            if certain:
+                going_on = [(last, node, waiting[len(certain):])
+                            for last, node, waiting in going_on]
+        after = tuple(going_on)
+        state = self.states.get(after)
+        if state is None:
+            state = State(self, after)
+            if len(self.states) < MAX_STATES:
+                self.states[after] = state
+        return state, certain
+
+    def encode(self, piece: bytes) -> bytes:
+        """The packed tokens of a piece."""
+        if len(self.pairs) > MAX_PAIRS:
+            self.pairs.clear()
+        state, packed = self.start, b""
+        for byte in piece:
+            state, certain = state[byte]
+            if certain:
+                packed += certain
+        return packed + state.readings[-1][2]
 
 
 class PackedPieces(dict):
-    """Pieces of text and their tokens as little-endian unsigned 32-bit integers."""
+    """Pieces of text and their tokens as little-endian unsigned 32-bit integers.
+
+    When there are too many, those not used since the last time are forgotten.
+    """
 
-    def __init__(self, transducer: Transducer) -> None:
+    def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
-        self.transducer = transducer
+        self.ranks, self.transducer, self.earlier = ranks, Transducer(ranks), {}
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+        packed = self.earlier.get(piece)
+        if packed is None:
+            text = piece.encode()
+            token = self.ranks.get(text)
+            packed = (self.transducer.encode(text) if token is None
+                      else token.to_bytes(4, "little"))
         if len(piece) <= MAX_PIECE_CHARS:
             self[piece] = packed
         return packed
 
+    def forget_some(self) -> None:
+        """Keep only pieces used since the last call, if there are too many."""
+        if len(self) > MAX_PIECES:
+            self.earlier = dict(self)
+            self.clear()
+
 
 def read_ranks(rank_file: bytes) -> dict[bytes, int]:
     """The tokens and ranks of a file with a base64 token and its rank in each line."""
@@ -172,13 +211,12 @@ class Encoder:
     """Encodes texts with the tokens of a rank file."""
 
     def __init__(self, rank_file: bytes) -> None:
-        self.pieces = PackedPieces(Transducer(read_ranks(rank_file)))
+        self.pieces = PackedPieces(read_ranks(rank_file))
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def encode(self, text: str) -> bytes:
         """The packed tokens of a text; special tokens are ordinary text."""
-        if len(self.pieces) > MAX_PIECES:
-            self.pieces.clear()
+        self.pieces.forget_some()
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
 
@@ -256,12 +294,25 @@ def with_decoded(docs: DataFrame, tokens_col: str = "tokens", into: str = "decod
 
 def token_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   vocabulary: str | None = None) -> DataFrame:
-    """Token count and digests of the tokens and of the text decoded from them."""
-    coded = with_decoded(with_tokens(docs.select(id_col, F.col(text_col).alias("text")), "text",
-                                     "tokens", vocabulary).drop("text"), vocabulary=vocabulary)
-    return coded.select(id_col, (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("tokens", 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Token count and digests of the tokens and of the text decoded from them.
+
+    Encoding and decoding take turns in one Python worker, which halves what they hold.
+    """
+    ranks = read_vocabulary(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encode, decode = encoder(ranks).encode, decoder(ranks).decode
+        packed = [encode(text.as_py() or "") for text in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array(packed, pa.binary()), pa.array(map(decode, packed), pa.string())],
+            ["tokens", "decoded"])
+
+    coded = docs.select(id_col, F.arrow_udf(
+        there_and_back, "tokens binary, decoded string").asNondeterministic()(
+        F.col(text_col)).alias("coded"))
+    return coded.select(id_col, (F.octet_length("coded.tokens") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("coded.tokens", 256).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
