@@ -1,6 +1,6 @@
 """Named jobs over a folder of input tables.
 
-Each function takes ``(spark, tables_dir)``, reads the tables it needs from
+Each function takes ``(spark, tables_dir)``, some also parameters with defaults; it reads the tables it needs from
 ``tables_dir`` with their declared schemas and returns the job's result as a
 DataFrame (lazy, apart from small intermediate results some jobs materialise).
 Jobs that publish tables do so in a store of their own under the checkpoint
@@ -11,12 +11,13 @@ folder and return what they published; their ``run_*`` counterparts in
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.plans import (billing, billing_checks, billing_load, billing_profile, fx,
-                            payment_model, rate_api, rate_checks, rate_jobs)
+from ratebook.plans import (billing, billing_checks, billing_load, billing_profile,
+                            billing_reports, fx, payment_model, rate_api, rate_checks, rate_jobs)
 from ratebook import streaming
 from ratebook.session import checkpoint_root
 from ratebook.sources.store import TableStore
@@ -112,25 +113,32 @@ def billing_label_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.label_purchases(billing.typed_invoice(Tables(spark, tables_dir).stg_invoice))
 
 
-def billing_active_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top ten domain types by revenue of items due 2019-10-01 from customers with an Active domain."""
+def billing_active_revenue(spark: SparkSession, tables_dir: str,
+                           due_date: dt.date = dt.date(2019, 10, 1),
+                           status: str = "Active") -> DataFrame:
+    """Top ten domain types by revenue of one day's items from customers with an active domain."""
     t = Tables(spark, tables_dir)
-    return billing.active_revenue(t.stg_invoice, t.stg_domain)
+    return billing.active_revenue(t.stg_invoice, t.stg_domain, due_date, status)
 
 
-def billing_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reseller account's ten earliest items with their labels."""
-    return billing.customer_history(Tables(spark, tables_dir).stg_invoice)
+def billing_customer_history(spark: SparkSession, tables_dir: str,
+                             customer: int = 1001) -> DataFrame:
+    """One customer's ten earliest items with their labels; by default the reseller account's."""
+    return billing.customer_history(Tables(spark, tables_dir).stg_invoice, customer)
 
 
-def billing_top_invoiced_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten customers with most items due in August 2018."""
-    return billing.top_invoiced_users(Tables(spark, tables_dir).stg_invoice)
+def billing_top_invoiced_users(spark: SparkSession, tables_dir: str,
+                               month: dt.date = dt.date(2018, 8, 1)) -> DataFrame:
+    """The ten customers with most items due in one calendar month."""
+    return billing.top_invoiced_users(Tables(spark, tables_dir).stg_invoice, month.year,
+                                      month.month)
 
 
-def billing_user_month_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reseller account's first ten items due in August 2018."""
-    return billing.user_month_invoices(Tables(spark, tables_dir).stg_invoice)
+def billing_user_month_invoices(spark: SparkSession, tables_dir: str, customer: int = 1001,
+                                month: dt.date = dt.date(2018, 8, 1)) -> DataFrame:
+    """One customer's first ten items due in one calendar month."""
+    return billing.user_month_invoices(Tables(spark, tables_dir).stg_invoice, customer,
+                                       month.year, month.month)
 
 
 def billing_domain_hosting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,6 +169,26 @@ def billing_product_renewals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.product_renewals(billing_label_purchases(spark, tables_dir))
 
 
+def billing_earned_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue earned per month and item type, spread over the service periods."""
+    return billing_reports.earned_revenue(Tables(spark, tables_dir).stg_invoice)
+
+
+def billing_receivables_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each customer owes on the day of the export, by how long it is overdue."""
+    t = Tables(spark, tables_dir)
+    return billing_reports.receivables_aging(t.stg_invoice, t.billing_exports)
+
+
+def billing_converted_revenue(spark: SparkSession, tables_dir: str, billed_in: int = 0,
+                              reported_in: int = 0) -> DataFrame:
+    """Monthly revenue in another currency; 0 stands for the busiest rate pair's currencies."""
+    t = Tables(spark, tables_dir)
+    busiest = fx.busiest_pair(t.currency_conversion_f)
+    return billing_reports.converted_revenue(t.stg_invoice, t.currency_conversion_f,
+                                             billed_in or busiest[0], reported_in or busiest[1])
+
+
 def billing_orphan_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Domain and hosting items whose service is missing for the same customer."""
     d, h, i = _billing(spark, tables_dir)
@@ -323,9 +351,36 @@ def fx_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fx_refresh_avgs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The averaged feed after appending accepted submissions, refreshed where touched."""
+    t = Tables(spark, tables_dir)
+    return rate_jobs.run_refresh(_new_store(spark), t.rate_submissions, t.currency_d,
+                                 t.currency_conversion_f)
+
+
+def fx_refresh_changed_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pairs and years that the refresh after accepted submissions rewrites."""
     t, store = Tables(spark, tables_dir), _new_store(spark)
     rate_jobs.run_refresh(store, t.rate_submissions, t.currency_d, t.currency_conversion_f)
-    return store.read(rate_jobs.RATE_TABLE)
+    return rate_jobs.changed_groups(store)
+
+
+def fx_rate_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything the validated rate load rejects: feed rows and currency problems."""
+    t = Tables(spark, tables_dir)
+    return rate_checks.run_load_quarantine(_new_store(spark), t.currency_d, t.currency_conversion_f)
+
+
+def fx_submission_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each refused rate submission the fields at fault and why."""
+    t = Tables(spark, tables_dir)
+    return rate_api.submission_errors(t.rate_submissions, t.currency_d, t.currency_conversion_f)
+
+
+def fx_convert_cross(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversion request, through the hub currency where its pair was never quoted."""
+    t, store = Tables(spark, tables_dir), _new_store(spark)
+    store.publish(fx.convert_cross(t.conversion_requests, t.currency_conversion_f, t.hub_quotes),
+                  rate_jobs.CONVERSIONS)
+    return store.read(rate_jobs.CONVERSIONS)
 
 
 # Streams ------------------------------------------------------------------------
@@ -335,7 +390,8 @@ def fx_refresh_avgs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fx_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status log of rate submissions ingested as a stream."""
     t = Tables(spark, tables_dir)
-    job = streaming.RateIngestStream(spark, streaming.work_dir(spark, "fx_ingest_stream", tables_dir),
+    job = streaming.RateIngestStream(spark, streaming.work_dir(spark, "fx_ingest_stream", tables_dir,
+                                       "rate_submissions", "currency_d", "currency_conversion_f"),
                                      t.currency_d, t.currency_conversion_f)
     job.run(streaming.stream_table(spark, tables_dir, "rate_submissions"))
     return job.status_log()
@@ -345,7 +401,8 @@ def fx_ingest_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rate table kept averaged while submissions stream in."""
     t = Tables(spark, tables_dir)
     job = streaming.RateIngestStream(
-        spark, streaming.work_dir(spark, "fx_ingest_refresh_stream", tables_dir),
+        spark, streaming.work_dir(spark, "fx_ingest_refresh_stream", tables_dir,
+                                       "rate_submissions", "currency_d", "currency_conversion_f"),
         t.currency_d, t.currency_conversion_f, refresh_means=True)
     job.run(streaming.stream_table(spark, tables_dir, "rate_submissions"))
     return job.rate_table()
@@ -354,7 +411,8 @@ def fx_ingest_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fx_convert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion results of requests processed as a stream."""
     t = Tables(spark, tables_dir)
-    job = streaming.ConvertStream(spark, streaming.work_dir(spark, "fx_convert_stream", tables_dir),
+    job = streaming.ConvertStream(spark, streaming.work_dir(spark, "fx_convert_stream", tables_dir,
+                                       "conversion_requests", "currency_conversion_f"),
                                   t.currency_conversion_f)
     job.run(streaming.stream_table(spark, tables_dir, "conversion_requests"))
     return job.results()
@@ -363,7 +421,8 @@ def fx_convert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fx_lookup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers to rate lookups processed as a stream."""
     t = Tables(spark, tables_dir)
-    job = streaming.LookupStream(spark, streaming.work_dir(spark, "fx_lookup_stream", tables_dir),
+    job = streaming.LookupStream(spark, streaming.work_dir(spark, "fx_lookup_stream", tables_dir,
+                                       "rate_lookups", "currency_conversion_f"),
                                  t.currency_conversion_f)
     job.run(streaming.stream_table(spark, tables_dir, "rate_lookups"))
     return job.answers()
@@ -371,7 +430,8 @@ def fx_lookup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def billing_label_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled invoice table maintained while items stream in."""
-    job = streaming.LabelStream(spark, streaming.work_dir(spark, "billing_label_stream", tables_dir))
+    job = streaming.LabelStream(spark, streaming.work_dir(spark, "billing_label_stream", tables_dir,
+                                       "stg_invoice"))
     job.run(streaming.stream_table(spark, tables_dir, "stg_invoice"))
     return job.labelled()
 

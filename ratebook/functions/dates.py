@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 # Day-first export dates: day/month/year with one or two digits for day and
 # month and four for the year, optionally a space and hour:minute or
-# hour:minute:second. There is no year 0. Examples: "04/09/2011 00:00:00", "4/9/2011 0:00", "04/09/2011".
-DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}( \d{1,2}:\d{1,2}(:\d{1,2})?)?\z"
+# hour:minute:second, up to 23:59:59. There is no year 0.
+# Examples: "04/09/2011 00:00:00", "4/9/2011 0:00", "04/09/2011".
+DAY_FIRST_PATTERN = (r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}"
+                     r"( ([01]?\d|2[0-3]):[0-5]?\d(:[0-5]?\d)?)?\z")
 
 # ISO calendar dates as the rate API receives them: yyyy-mm-dd.
 ISO_DATE_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"

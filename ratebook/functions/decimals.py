@@ -75,6 +75,46 @@ def reciprocal(rate: Column) -> Column:
             .otherwise(_signed(rounded, rate < 0)))
 
 
+def quotient(a: Column, b: Column) -> Column:
+    """``a / b`` for positive rates, rounded half up to 18 places.
+
+    A long division on whole units of 1e-18, nine places at a time.
+    """
+    divisor = to_units(b)
+    whole, rest = _divided(to_units(a), divisor)
+    billion = F.lit(Decimal(10) ** 9)
+    high, rest = _divided((rest * billion).cast("decimal(38,0)"), divisor)
+    low = _round_half_up_div((rest * billion).cast("decimal(38,0)"), divisor)
+    places = (high * billion + low).cast("decimal(28,0)")
+    return from_units((whole * F.lit(_UNITS_PER_ONE) + places).cast("decimal(38,0)"))
+
+
+def _divided(numerator: Column, denominator: Column) -> tuple[Column, Column]:
+    """Whole quotient and remainder of integers of zero or more."""
+    remainder = numerator % denominator
+    return ((numerator - remainder) / denominator).cast("decimal(38,0)"), remainder
+
+
+def share(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` for an amount with two places and whole numbers, rounded to two
+    places, halves away from zero."""
+    cents = (F.abs(amount) * 100).cast("decimal(20,0)") * part.cast("decimal(10,0)")
+    rounded = _round_half_up_div(cents.cast("decimal(38,0)"), whole.cast("decimal(38,0)"))
+    money = (rounded.cast("decimal(26,0)") * F.lit(Decimal("0.01"))).cast("decimal(28,2)")
+    return F.when(amount < 0, -money).otherwise(money)
+
+
+def in_currency(amount: Column, rate: Column) -> Column:
+    """``amount * rate`` for an amount with two places, rounded once to two places, halves away
+    from zero.
+
+    The full product has too many digits for one decimal, so the rate's fraction goes apart.
+    """
+    fraction = (rate % 1).cast("decimal(18,18)")
+    whole = (rate - rate % 1).cast("decimal(9,0)")
+    return (amount * whole + F.round(amount * fraction, 2)).cast("decimal(38,2)")
+
+
 def exact_product(a: Column, b: Column) -> tuple[Column, Column]:
     """``a * b`` for rates of zero or more, in whole units of 1e-18 and the remaining part.
 

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.functions.decimals import RATE_TYPE, exact_mean, mean_over, reciprocal
+from ratebook.functions.decimals import RATE_TYPE, exact_mean, mean_over, quotient, reciprocal
 from ratebook.operators.joins import broadcast_if_small
 from ratebook.operators.nearest import nearest_dates
 from ratebook.session import checkpoint_root
@@ -71,15 +71,15 @@ def fill_inverse(rates: DataFrame) -> DataFrame:
 def latest_quotes(rates: DataFrame) -> DataFrame:
     """External-style quotes derived from the feed: (quote_date, source, destination, rate).
 
-    One per directed pair whose latest date holds a non-null, non-zero greatest
-    direct rate; dated the day after the feed's latest date.
+    One per directed pair: the greatest direct rate of its latest date, nulls and
+    zeros left out; dated the day after the feed's latest date.
     """
     next_day = F.date_add(rates.agg(F.max("conversion_date")).scalar(), 1)
-    latest = (rates.groupBy(*PAIR)
-              .agg(F.max(F.struct(F.col("conversion_date"), F.col(SD))).alias("_last"))
-              .select(*PAIR, F.col(f"_last.{SD}").alias("rate")))
-    return (latest.where(F.col("rate").isNotNull() & (F.col("rate") != 0))
-            .select(next_day.alias("quote_date"), *PAIR, "rate"))
+    usable = F.when(F.col(SD) != 0, F.struct("conversion_date", SD))
+    latest = rates.groupBy(*PAIR).agg(F.max("conversion_date").alias("_latest"),
+                                      F.max(usable).alias("_quote"))
+    return latest.where(F.col("_quote.conversion_date") == F.col("_latest")).select(
+        next_day.alias("quote_date"), *PAIR, F.col(f"_quote.{SD}").alias("rate"))
 
 
 def add_quotes(rates: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -158,6 +158,47 @@ def convert(requests: DataFrame, rates: DataFrame, quotes: DataFrame | None = No
         (F.col("amount") * F.col("rate")).cast("decimal(38,18)").alias("converted_amount"))
 
 
+def convert_cross(requests: DataFrame, rates: DataFrame, hub_quotes: DataFrame) -> DataFrame:
+    """Convert each request directly where :func:`convert` can, else through the hub currency.
+
+    The cross rate is that of the nearest day on which both currencies have a positive hub quote,
+    the earlier one on a tie. Quotes of a day are only brought together for pairs that requests
+    ask for, and an unquoted pair has at most one row for each day, however many requests it has.
+    """
+    direct = convert(requests, rates).where("converted_amount is not null").select(
+        "request_id", F.struct(F.lit("direct").alias("method"), "quote_date",
+                               "converted_amount").alias("direct"))
+    found = requests.select("request_id", "amount", "date", *REQUEST_PAIR).join(
+        direct, "request_id", "left")
+    asked = found.where("direct is null and amount is not null").select(
+        *REQUEST_PAIR, "date").distinct()
+    hub = hub_quotes.where("units_per_hub > 0").groupBy("currency_key", "quote_date").agg(
+        F.max("units_per_hub").alias("units"))
+    common = asked.select(*REQUEST_PAIR).distinct()
+    for currency in REQUEST_PAIR:
+        quotes = hub.select(F.col("currency_key").alias(currency), F.col("quote_date").alias("date"),
+                            F.col("units").alias(f"{currency}_units"))
+        on = [currency] if currency == REQUEST_PAIR[0] else [currency, "date"]
+        common = common.join(quotes, on)
+    units = [f"{currency}_units" for currency in REQUEST_PAIR]
+    nearest = nearest_dates(asked, common, REQUEST_PAIR, "date", units).where(
+        "match_date is not null").select(
+        *REQUEST_PAIR, "date", "match_date", quotient(F.col(units[1]), F.col(units[0])).alias("rate"))
+    crossed = found.join(nearest, [*REQUEST_PAIR, "date"], "left")
+    by_hub = F.when(F.col("amount").isNotNull() & F.col("rate").isNotNull(), F.struct(
+        F.lit("cross").alias("method"), F.col("match_date").alias("quote_date"),
+        (F.col("amount") * F.col("rate")).cast("decimal(38,18)").alias("converted_amount")))
+    result = crossed.select("request_id", F.coalesce("direct", by_hub).alias("result"))
+    return result.select("request_id", F.coalesce("result.method", F.lit("none")).alias("method"),
+                         "result.quote_date", "result.converted_amount")
+
+
+def busiest_pair(rates: DataFrame) -> tuple[int, int]:
+    """The directed pair with the most rows, on a tie the least currency keys."""
+    row = rates.groupBy(*PAIR).count().orderBy(F.desc("count"), *PAIR).first()
+    return (row[PAIR[0]], row[PAIR[1]]) if row else (0, 0)
+
+
 def conversion_staleness(requests: DataFrame, rates: DataFrame) -> DataFrame:
     """Per requested pair: requests, converted, exact-day hits and quote distance.
 

@@ -102,7 +102,7 @@ WITH latest AS (
     FROM currency_conversion_f GROUP BY 1, 2
 ),
 latest_rate AS (
-    SELECT l.s, l.t, max(f.{_SD}) AS r
+    SELECT l.s, l.t, max(f.{_SD}) FILTER (WHERE f.{_SD} <> 0) AS r
     FROM latest l JOIN currency_conversion_f f
       ON f.source_currency_key = l.s AND f.destination_currency_key = l.t
      AND f.conversion_date = l.d
@@ -110,7 +110,7 @@ latest_rate AS (
 ),
 next_day AS (SELECT max(conversion_date) + 1 AS d FROM currency_conversion_f),
 quotes AS (
-    SELECT n.d, q.s, q.t, q.r FROM latest_rate q, next_day n WHERE q.r IS NOT NULL AND q.r <> 0
+    SELECT n.d, q.s, q.t, q.r FROM latest_rate q, next_day n WHERE q.r IS NOT NULL
 )
 SELECT {_cols()}, false AS added FROM currency_conversion_f
 UNION ALL
@@ -450,3 +450,18 @@ WITH {_SUBMISSIONS}
 SELECT {_cols()} FROM currency_conversion_f
 UNION ALL
 SELECT {_cols()} FROM log WHERE status = 'accepted'""", month=True, year=True)
+
+CHANGED_GROUPS_SQL = f"""
+WITH {_SUBMISSIONS},
+appended AS (
+    SELECT source_currency_key AS s, destination_currency_key AS t, year(conversion_date) AS y,
+           count(*) AS n
+    FROM log WHERE status = 'accepted' GROUP BY ALL
+)
+SELECT s AS source_currency_key, t AS destination_currency_key, CAST(y AS INTEGER) AS year,
+       count(f.conversion_date) AS base_rows, any_value(n) AS appended_rows,
+       count(f.conversion_date) + any_value(n) AS rewritten_rows
+FROM appended LEFT JOIN currency_conversion_f f
+  ON f.source_currency_key = s AND f.destination_currency_key = t AND year(f.conversion_date) = y
+GROUP BY s, t, y
+"""

@@ -28,12 +28,30 @@ _AS_MAPS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 # Text takes a number through a double, so rates are read as decimals too.
 _AS_RATES = ", ".join(f"{name} decimal(38,18)" for name in RATE_COLUMNS)
 _INT_TEXT = r"^[+-]?[0-9]+$"
+_END_MARK = "end of submission"
 
 
 @dataclass
 class IngestResult:
-    log: DataFrame        # one status row per submission
-    accepted: DataFrame   # accepted rows in the rate table's layout, sent means included
+    decided: DataFrame    # every submission with its status and all values sent
+
+    @property
+    def log(self) -> DataFrame:
+        """One status row per submission."""
+        return self.log_with_means({})
+
+    def log_with_means(self, names: dict[str, str]) -> DataFrame:
+        """The log with the means that accepted submissions sent, under the given names."""
+        ok, filled = F.col("status") == "accepted", F.col("status") != "invalid"
+        return self.decided.select(
+            "submission_id", "status", *[F.when(filled, F.col(c)).alias(c) for c in RATE_KEY],
+            *[F.when(ok, F.col(c)).alias(c) for c in (SD, DS, "exchgrates_source")],
+            *[F.when(ok, F.col(mean)).alias(name) for mean, name in names.items()])
+
+    @property
+    def accepted(self) -> DataFrame:
+        """Accepted rows in the rate table's layout, sent means included."""
+        return self.decided.where("status = 'accepted'").select(*RATE_TABLE_COLUMNS)
 
 
 def parse_submissions(submissions: DataFrame) -> DataFrame:
@@ -42,12 +60,15 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
     Each payload is parsed into a text map, whose keys tell an omitted field
     from an explicit NULL, and its rates into exact decimals. A body that is not
     one JSON object gives no map: it is read as the first of two list elements,
-    where any text after the object breaks the list.
+    and any text after the object keeps the second from being the end mark.
     """
-    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit(",{}]")), _AS_MAPS)
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit(f',{{"{_END_MARK}":""}}]')),
+                         _AS_MAPS, {"allowSingleQuotes": "false"})
     p = submissions.select("submission_id", F.from_json("payload", _AS_RATES).alias("_rates"),
                            listed.alias("_listed")).select(
-        "submission_id", "_rates", F.when(F.size("_listed") == 2, F.col("_listed")[0]).alias("_o"))
+        "submission_id", "_rates",
+        F.when((F.size("_listed") == 2) & F.map_contains_key(F.col("_listed")[1], _END_MARK),
+               F.col("_listed")[0]).alias("_o"))
 
     def sent(f: str) -> Column:
         return F.col("_o")[f]
@@ -67,6 +88,9 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
         fits = sent(f).try_cast(RATE_TYPE).isNotNull()
         return sent(f).isNull() | (finite & fits)
 
+    def fault(f: str, reason: str, condition: Column) -> Column:
+        return F.when(condition, F.struct(F.lit(f).alias("field"), F.lit(reason).alias("reason")))
+
     date = parse_iso_date(sent("conversion_date"))
     src, dst = as_int("source_currency_key"), as_int("destination_currency_key")
     valid = (F.col("_o").isNotNull() & date.isNotNull() & src.isNotNull() & dst.isNotNull()
@@ -75,8 +99,19 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
     for f in RATE_COLUMNS:
         valid = valid & number_ok(f)
     valid = F.coalesce(valid, F.lit(False))
+    faults = []
+    for f, value in zip(RATE_KEY, (date, src, dst)):
+        faults += [fault(f, "missing", ~present(f)), fault(f, "null", explicit_null(f)),
+                   fault(f, "bad_value", sent(f).isNotNull() & value.isNull())]
+    faults += [fault(f, "null", explicit_null(f)) for f in (DS, "exchgrates_source")]
+    faults += [fault(f, "bad_value", ~number_ok(f)) for f in RATE_COLUMNS]
+    faults.append(fault("exchgrates_source", "too_long",
+                        over_length(sent("exchgrates_source"), RATE_SOURCE_LIMIT)))
+    faults = F.when(F.col("_o").isNull(), F.array(F.struct(
+        F.lit(None).cast("string").alias("field"), F.lit("not_an_object").alias("reason")))
+        ).otherwise(F.array_compact(F.array(*faults)))
     return p.select(
-        "submission_id", valid.alias("_valid"),
+        "submission_id", valid.alias("_valid"), faults.alias("_faults"),
         date.alias("conversion_date"), src.alias("source_currency_key"),
         dst.alias("destination_currency_key"),
         *[F.coalesce(F.col("_rates")[f].try_cast(RATE_TYPE), sent(f).try_cast(RATE_TYPE)).alias(f)
@@ -121,21 +156,32 @@ def ingest(submissions: DataFrame, currencies: DataFrame, rates: DataFrame) -> I
     decided = checked.join(winners, "submission_id", "left")
     status = F.coalesce(F.col("_pre"), F.when(F.col("_wins").isNotNull(), F.lit("accepted"))
                         .otherwise(F.lit("duplicate")))
-    decided = decided.withColumn("status", status)
-    ok = F.col("status") == F.lit("accepted")
-    filled = F.col("status") != F.lit("invalid")
     inverse = F.when(F.col(SD).isNotNull() & (F.col(SD) != 0), reciprocal(F.col(SD))) \
         .otherwise(F.col(DS))
-    log = decided.select(
-        "submission_id", "status",
-        *[F.when(filled, F.col(c)).alias(c) for c in RATE_KEY],
-        F.when(ok, F.col(SD)).cast(RATE_TYPE).alias(SD),
-        F.when(ok, inverse).cast(RATE_TYPE).alias(DS),
-        F.when(ok, F.col("exchgrates_source")).alias("exchgrates_source"))
-    accepted = decided.where(ok).select(
-        *RATE_KEY, F.col(SD), inverse.cast(RATE_TYPE).alias(DS), *RATE_COLUMNS[2:],
-        "exchgrates_source").select(*RATE_TABLE_COLUMNS)
-    return IngestResult(log, accepted)
+    # Of other submissions the inverse isn't worked out, as their rates may have none.
+    return IngestResult(decided.withColumn("status", status).withColumn(
+        DS, F.when(F.col("status") == "accepted", inverse.cast(RATE_TYPE))))
+
+
+def submission_errors(submissions: DataFrame, currencies: DataFrame,
+                      rates: DataFrame) -> DataFrame:
+    """For each refused submission the fields at fault and why (see :func:`ingest`).
+
+    An invalid one has a row for each bad field, or one without a field if it is no JSON object;
+    an unknown currency has one for each such key, a duplicate one without a field.
+    """
+    def because(reason: str, field: str | None = None) -> Column:
+        return F.struct(F.lit(field).cast("string").alias("field"), F.lit(reason).alias("reason"))
+
+    unknown = F.array_compact(F.array(
+        *[F.when(F.col(known).isNull(), because("unknown_currency", field))
+          for known, field in zip(("_src_ok", "_dst_ok"), RATE_KEY[1:])]))
+    status = F.col("status")
+    errors = (F.when(status == "invalid", F.col("_faults"))
+              .when(status == "unknown_currency", unknown)
+              .when(status == "duplicate", F.array(because("duplicate"))))
+    return ingest(submissions, currencies, rates).decided.select(
+        "submission_id", F.inline(errors))
 
 
 def lookup(lookups: DataFrame, rates: DataFrame) -> DataFrame:

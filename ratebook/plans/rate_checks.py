@@ -62,6 +62,11 @@ def rates_reverse_conflicts(rates: DataFrame) -> DataFrame:
 
 
 def currency_violations(currencies: DataFrame) -> DataFrame:
+    """Key, code and reason of each currency row and failed check."""
+    return currency_problems(currencies).select("currency_key", "currency_code", "reason")
+
+
+def currency_problems(currencies: DataFrame) -> DataFrame:
     """One row per currency row and failed check (key, code and length rules).
 
     The dimension is small and does not grow, so the repeat counts use windows.
@@ -81,7 +86,7 @@ def currency_violations(currencies: DataFrame) -> DataFrame:
                                         CURRENCY_LIMITS["currency_symbol"])),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(r)) for r, c in checks]), lambda x: x.isNotNull())
-    return counted.select("currency_key", "currency_code", F.explode(reasons).alias("reason"))
+    return counted.select(*currencies.columns, F.explode(reasons).alias("reason"))
 
 
 def rates_inverse_mismatch(rates: DataFrame, tolerance: str = "0.000001") -> DataFrame:
@@ -144,6 +149,22 @@ def load_rates(currencies: DataFrame, rates: DataFrame) -> RatesLoad:
                      currency_violations(currencies))
 
 
+def load_quarantine(currencies: DataFrame, rates: DataFrame) -> DataFrame:
+    """Everything the load rejects: feed rows with their reason, and each problem of the currency
+    dimension. The columns of the other table are NULL."""
+    feed = load_rates(currencies, rates).rejected.withColumn(
+        "table_name", F.lit("currency_conversion_f"))
+    dimension = currency_problems(currencies).withColumn("table_name", F.lit("currency_d"))
+    return feed.unionByName(dimension, allowMissingColumns=True).select(
+        "table_name", "reason", *RATE_TABLE_COLUMNS, *currencies.columns)
+
+
+def run_load_quarantine(store: TableStore, currencies: DataFrame, rates: DataFrame) -> DataFrame:
+    """Publish what the load rejects beside the rate table, in place of the earlier quarantine."""
+    store.publish(load_quarantine(currencies, rates), "load_quarantine")
+    return store.read("load_quarantine")
+
+
 def run_rates_load(store: TableStore, currencies: DataFrame, rates: DataFrame) -> dict[str, str]:
     """Write the rate table and the quarantine tables as new committed versions."""
     loaded = load_rates(currencies, rates)

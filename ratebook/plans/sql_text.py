@@ -45,7 +45,8 @@ def mean(expr: str) -> str:
 
 
 # Day-first export dates (d/m/yyyy with an optional h:m or h:m:s), NULL unless real.
-DAY_FIRST_REGEX = r"^(\d{1,2})/(\d{1,2})/(\d{4})( \d{1,2}:\d{1,2}(:\d{1,2})?)?$"
+DAY_FIRST_REGEX = (r"^(\d{1,2})/(\d{1,2})/(\d{4})"
+                   r"( ([01]?\d|2[0-3]):[0-5]?\d(:[0-5]?\d)?)?$")
 
 
 def day_first(expr: str) -> str:

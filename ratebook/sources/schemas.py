@@ -58,6 +58,18 @@ RATE_LOOKUPS = _fields(
     ("destination_currency_key", T.IntegerType()),
 )
 
+# Units of each currency for one unit of the hub currency.
+HUB_QUOTES = _fields(
+    ("quote_date", T.DateType()),
+    ("currency_key", T.IntegerType()),
+    ("units_per_hub", RATE),
+)
+
+BILLING_EXPORTS = _fields(
+    ("export_id", T.LongType()),
+    ("exported_on", T.DateType()),
+)
+
 STG_DOMAIN = _fields(
     ("id", T.LongType()),
     ("userid", T.LongType()),
@@ -107,6 +119,8 @@ TABLES = {
     "rate_submissions": RATE_SUBMISSIONS,
     "conversion_requests": CONVERSION_REQUESTS,
     "rate_lookups": RATE_LOOKUPS,
+    "hub_quotes": HUB_QUOTES,
+    "billing_exports": BILLING_EXPORTS,
     "stg_domain": STG_DOMAIN,
     "stg_hosting": STG_HOSTING,
     "stg_invoice": STG_INVOICE,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratebook.sources.schemas import TABLES
+from ratebook.sources.store import TableStore
 
 
 def table_path(folder: str, name: str) -> str:
@@ -59,15 +62,38 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, *,
             .csv(path))
 
 
+def import_files(store: TableStore, files: dict[str, str]) -> dict[str, str]:
+    """Import CSV files into a store's tables, each whole or not at all.
+
+    ``files`` maps table names to the paths of their files; quoted text may hold line breaks. A
+    file with a malformed line leaves its table as it was, and the other files are imported all
+    the same. Returns the reason for each table that was not imported. A file is read in one task,
+    so large exports should be folders of several files.
+    """
+    refused = {}
+    for name, path in files.items():
+        if name not in TABLES:
+            refused[name] = f"no such table; there are {', '.join(TABLES)}"
+            continue
+        try:
+            # All columns are written, so all are parsed; the version counts once it is complete.
+            store.publish(read_csv(store.spark, path, TABLES[name], multiline=True), name)
+        except (PySparkException, Py4JJavaError) as error:
+            causes = [line for line in str(error).splitlines() if line.startswith("Caused by: ")]
+            refused[name] = causes[-1][len("Caused by: "):] if causes else str(error).splitlines()[0]
+    return refused
+
+
 def import_csv(spark: SparkSession, csv_path: str, name: str, tables_dir: str,
-               strict: bool = True) -> str:
+               strict: bool = True, multiline: bool = True) -> str:
     """Load a CSV export of table ``name`` with its declared schema and write it as
     ``<tables_dir>/<name>.parquet``, the layout every job reads.
 
     With ``strict`` the whole file is parsed first, so one malformed row stops
-    the import before anything is written.
+    the import before anything is written. ``multiline`` may be turned off for a
+    large file without quoted line breaks, which is then read in several tasks.
     """
-    df = read_csv(spark, csv_path, TABLES[name], strict=strict)
+    df = read_csv(spark, csv_path, TABLES[name], strict=strict, multiline=multiline)
     if strict:
         validate_csv(df)
     target = table_path(tables_dir, name)

@@ -14,12 +14,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.session import checkpoint_root
 from ratebook.sources.schemas import TABLES
 from ratebook.sources.store import _hadoop_fs
+from ratebook.sources.tables import table_path
 
 BATCH_COL = "batch_id"
 
@@ -34,11 +34,25 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
-def work_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder for a stream's checkpoint and outputs, keyed by job and input.
+def _stamp(spark: SparkSession, path: str, growing: bool) -> str:
+    """Size and time of a table's files; of a folder that new files are added to, its name only."""
+    fs, table = _hadoop_fs(spark, path)
+    if not fs.exists(table) or (growing and fs.getFileStatus(table).isDirectory()):
+        return path
+    return " ".join([path, *sorted(
+        f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}"
+        for status in fs.listStatus(table))])
 
-    The same job over the same input resumes where it stopped.
+
+def work_dir(spark: SparkSession, job: str, folder: str, stream: str, *tables: str) -> str:
+    """Stable folder for a job's checkpoint and outputs.
+
+    The same job resumes where it stopped while more files of the table ``stream`` arrive in
+    ``folder``. Where another of its ``tables`` changed, or a table that is one file was replaced,
+    it starts anew.
     """
+    source = "\n".join([_stamp(spark, table_path(folder, stream), True),
+                        *[_stamp(spark, table_path(folder, table), False) for table in tables]])
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/streams/{job}-{digest}"
 
@@ -84,55 +98,3 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
                 if (before is None or int(batch.getName().split("=")[1]) < before)
                 and path_exists(spark, f"{batch.toString()}/_SUCCESS")]
     return spark.read.option("basePath", path).parquet(*complete) if complete else None
-
-
-class BucketedTable:
-    """A Parquet table hash-partitioned into buckets on key columns.
-
-    A micro-batch recomputes and replaces only the buckets its rows touch
-    (dynamic partition overwrite), so upserts cost the touched buckets rather
-    than the whole table. Rows carry the batch that wrote them, which lets a
-    replayed batch drop its own earlier rows before recomputing.
-    """
-
-    BUCKET = "_bucket"
-    WRITTEN_BY = "_written_by"
-    MARKER = "_CREATED"
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[Column], buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = keys
-        self.buckets = buckets
-
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/{self.MARKER}")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
-
-    def touched_rows(self, touched_buckets: DataFrame, before_batch: int) -> DataFrame:
-        """Current rows of the touched buckets written before ``before_batch``."""
-        current = self.read().where(F.col(self.WRITTEN_BY) < F.lit(before_batch))
-        return current.join(F.broadcast(touched_buckets), self.BUCKET, "left_semi")
-
-    def replace_buckets(self, rows: DataFrame) -> None:
-        """Overwrite exactly the buckets present in ``rows``.
-
-        The new rows are first checkpointed to the shared checkpoint folder so
-        the write does not read the folders it replaces.
-        """
-        checkpoint_root(self.spark)
-        stable = rows.checkpoint(eager=True)
-        (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.BUCKET).parquet(self.path))
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the first version; the marker is added only once it is complete."""
-        rows.write.mode("overwrite").partitionBy(self.BUCKET).parquet(self.path)
-        fs, folder = _hadoop_fs(self.spark, self.path)
-        jvm = self.spark.sparkContext._jvm
-        fs.create(jvm.org.apache.hadoop.fs.Path(folder, self.MARKER), True).close()

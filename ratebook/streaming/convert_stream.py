@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratebook.plans import fx
 from ratebook.session import checkpoint_root
+from ratebook.sources.schemas import PAIR
 from ratebook.streaming.common import BATCH_COL, run_until_caught_up, write_batch
 
 
@@ -14,7 +16,8 @@ class ConvertStream:
 
     The rate feed is static; each micro-batch is converted with the batch job,
     so results equal a batch conversion of all requests. The mirrored quote
-    table is built once per run (checkpointed) rather than once per batch.
+    table is built once per run (checkpointed) rather than once per batch, and a
+    batch sorts only the quotes of the pairs it asks for.
     Late ``requested_at`` values change nothing: there is no watermark and no
     event-time state.
     """
@@ -27,7 +30,10 @@ class ConvertStream:
         self._quotes: DataFrame | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(fx.convert(batch, self.rates, self._quotes), self.results_path, batch_id)
+        pairs = batch.select(*[F.col(asked).alias(stored) for asked, stored in
+                               zip(fx.REQUEST_PAIR, PAIR)]).distinct()
+        quotes = self._quotes.join(pairs, PAIR, "left_semi")
+        write_batch(fx.convert(batch, self.rates, quotes), self.results_path, batch_id)
 
     def run(self, requests_stream: DataFrame) -> None:
         checkpoint_root(self.spark)

@@ -9,7 +9,8 @@ from decimal import Decimal
 import duckdb
 
 TABLE_NAMES = ["currency_d", "currency_conversion_f", "rate_submissions", "conversion_requests",
-               "rate_lookups", "stg_domain", "stg_hosting", "stg_invoice"]
+               "rate_lookups", "stg_domain", "stg_hosting", "stg_invoice", "hub_quotes",
+               "billing_exports"]
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

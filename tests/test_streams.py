@@ -79,7 +79,7 @@ def test_ingest_stream_matches_batch_across_batches(spark, inputs):
     files = _split_table(odd, "rate_submissions", scratch, 4, "submission_id")
     t = Tables(spark, scratch)
     job = RateIngestStream(spark, os.path.join(scratch, "work"), t.currency_d,
-                           t.currency_conversion_f, refresh_means=True, buckets=8)
+                           t.currency_conversion_f, refresh_means=True)
     _write(files, 2)
     job.run(stream_table(spark, scratch, "rate_submissions", max_files_per_trigger=1))
     _write(files, 4)
@@ -92,8 +92,8 @@ def test_ingest_replayed_batch_changes_nothing(spark, inputs):
     odd, scratch = inputs
     t = Tables(spark, scratch)
     job = RateIngestStream(spark, os.path.join(scratch, "work"), t.currency_d,
-                           t.currency_conversion_f, refresh_means=True, buckets=8)
-    job._ensure_base_table()
+                           t.currency_conversion_f, refresh_means=True)
+    job.prepare()
     batch = read_table(spark, odd, "rate_submissions")
     job.process(batch, 0)
     first_log = sorted(map(tuple, job.status_log().collect()), key=str)
