@@ -7,6 +7,8 @@ target. Everything is DataFrame expressions; only sums per domain come to the dr
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ WORD_BUCKETS = 4096
 INDEPENDENT_WORDS = 25
 MAX_STEPS = 40
 TOLERANCE = 1e-4
+MISSED_SHARE = 0.01  # a gap between a domain's share and its target that is reported
 SEPARATORS = r"[\x20\x09-\x0D]+"
 # Token shares the corpus is brought to: good text by language, and all that is labelled poor.
 LANGUAGES = {"en": 0.58, "de": 0.15, "fr": 0.14, "es": 0.11}
@@ -84,7 +87,8 @@ def fitted_rate(rows: DataFrame, shares: list[float], least: float = 0.0) -> Col
     Minimises the squared gaps between expected and target tokens of the domains, each over the
     domain's tokens, by projected gradient steps from a rate of 1. In that measure steps of
     length 1 always descend. The target total is today's, or if no rate may fall under
-    ``least``, what the most overweight domain then needs.
+    ``least``, what the most overweight domain then needs. Targets can be out of reach, for
+    example of a domain without documents; a warning then tells the largest gap.
     """
     ps = [F.col(f"p{i}") for i in range(len(shares))]
     masses = [mass or 0.0 for mass in rows.agg(*[F.sum(p * F.col("tokens")) for p in ps]).first()]
@@ -101,6 +105,10 @@ def fitted_rate(rows: DataFrame, shares: list[float], least: float = 0.0) -> Col
         now = [tokens or 0.0 for tokens in now]
         if max(abs(a - b) for a, b in zip(before, now)) <= TOLERANCE * total:
             break
+    missed = max((abs(have - goal) for have, goal in zip(now, goals)), default=0.0)
+    if missed > MISSED_SHARE * total:
+        warnings.warn(f"a domain's share of the tokens is {missed / total:.1%} from its target",
+                      stacklevel=2)
     return rate
 
 

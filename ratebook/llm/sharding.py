@@ -2,8 +2,8 @@
 
 Equal texts form a group that stays in one shard. Small groups are bundled by the hash of their
 text, so the packing on the driver handles a bounded number of units however many documents
-there are: bundles, and the few groups that are large on their own. Only a group too large for
-a shard's balance is split.
+there are: bundles, and the few groups that are large on their own. Only a group larger than a
+whole shard is split.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from ratebook.llm.common import checkpointed, read_documents
 
 SHARDS = 8
 BUNDLES = 8192
-# Share of a shard from which a group is packed on its own, and the share that a group's pieces
-# keep under.
+# Share of a shard from which a group is packed on its own, and the share that the pieces of a
+# group larger than a shard keep under.
 LARGE_SHARE = 1 / 256
 PIECE_SHARE = 1 / 8
 ROWS_PER_BLOCK = 20_000
@@ -62,7 +62,8 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   n_shards: int = SHARDS) -> DataFrame:
     """Id, ``size`` (bytes of the text plus 1), ``text_crc32``, ``shard`` and ``slot`` per row.
 
-    Null texts have size 1, checksum 0 and form a group. Rows that repeat an id are placed like
+    Equal texts share a shard unless they are more than one shard's part of the bytes, tokens or
+    rows. Null texts have size 1, checksum 0 and form a group. Rows that repeat an id are placed like
     any others; a null id is kept.
     """
     text = F.col(text_col)
@@ -78,8 +79,9 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     share = F.greatest(*[F.col(load) * n_shards / F.lit(max(totals[load] or 0, 1))
                          for load in LOADS])
     # At most n_shards / LARGE_SHARE groups for each kind of load.
-    large = groups.select("group", F.least(F.ceil(share / PIECE_SHARE), "rows").alias("pieces"),
-                          share.alias("share")).where(F.col("share") > LARGE_SHARE)
+    pieces = F.when(share > 1, F.least(F.ceil(share / PIECE_SHARE), "rows")).otherwise(1)
+    large = groups.select("group", pieces.alias("pieces"), share.alias("share")).where(
+        F.col("share") > LARGE_SHARE)
     large = rows.sparkSession.createDataFrame(
         [(row["group"], row["pieces"]) for row in large.collect()], "group long, pieces long")
     own = F.pmod(F.xxhash64("id", F.lit("piece")), F.col("pieces"))

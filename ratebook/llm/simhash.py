@@ -9,7 +9,10 @@ that pattern forms the variants there.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +71,7 @@ def with_fingerprint(docs: DataFrame, text_col: str = "text", into: str = "finge
         into, F.arrow_udf(hashes, "long").asNondeterministic()(F.col(text_col)))
 
 
+@lru_cache(maxsize=256)
 def flips(bits: int, most: int) -> np.ndarray:
     """Every mask of at most ``most`` set bits among the lowest ``bits``, fewest first."""
     return np.array([sum(1 << bit for bit in chosen) for count in range(most + 1)
@@ -93,36 +97,41 @@ def _shared_variants(keys: np.ndarray, pattern: int, lead: int, reach: int) -> n
 
     For each variant only neighbours in its list of keys are paired, which links all of them.
     """
+    found = np.unique(np.concatenate([np.empty(0, np.int64), *_variant_pairs(
+        keys, np.arange(len(keys)), pattern, lead, reach)]))
+    return np.stack([found // max(len(keys), 1), found % max(len(keys), 1)], axis=1)
+
+
+def _variant_pairs(keys: np.ndarray, near: np.ndarray, pattern: int, lead: int,
+                   reach: int) -> Iterator[np.ndarray]:
+    """The pairs among the positions ``near``, each as one number, with repeats.
+
+    Where there are too many variants to hold, each half of the pattern is done by itself: it has
+    one more bit, and no variant belongs to both, so each is made once however many there are.
+    """
     rest = BITS - lead
-    spent = np.bitwise_count((keys >> np.uint64(rest)) ^ np.uint64(pattern)) if lead else \
-        np.zeros(len(keys), np.uint8)
-    tails = keys & np.uint64((1 << rest) - 1)
-    masks = {used: flips(rest, reach - used) for used in range(reach + 1)}
-    total = sum(int((spent == used).sum()) * len(masks[used]) for used in masks)
-    passes = -(-total // VARIANTS_IN_MEMORY)
-    step = max(1, VARIANTS_IN_MEMORY // max(len(m) for m in masks.values()))
-    found = [np.empty((0, 2), np.int64)]
-    for turn in range(passes):
-        variants, owners = [], []
-        for used, mask in masks.items():
-            mine = np.flatnonzero(spent == used)
-            for at in range(0, len(mine), step):
-                some = mine[at:at + step]
-                made = (tails[some, None] ^ mask).ravel()
-                own = np.repeat(some, len(mask))
-                if passes > 1:
-                    chosen = made * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-                    chosen = chosen % np.uint64(passes) == turn
-                    made, own = made[chosen], own[chosen]
-                variants.append(made)
-                owners.append(own)
-        variant, owner = np.concatenate(variants), np.concatenate(owners)
-        order = np.argsort(variant, kind="stable")
-        variant, owner = variant[order], owner[order]
-        same = variant[1:] == variant[:-1]
-        pairs = np.stack([owner[:-1][same], owner[1:][same]], axis=1)
-        found.append(np.unique(pairs, axis=0))
-    return np.unique(np.concatenate(found), axis=0)
+    spent = np.bitwise_count((keys[near] >> np.uint64(rest)) ^ np.uint64(pattern)) if lead else \
+        np.zeros(len(near), np.uint8)
+    near, spent = near[spent <= reach], spent[spent <= reach]
+    if len(near) < 2:
+        return
+    counts = np.bincount(spent, minlength=reach + 1)
+    sizes = [sum(comb(rest, n) for n in range(reach - used + 1)) for used in range(reach + 1)]
+    if counts @ sizes > VARIANTS_IN_MEMORY and rest:
+        for bit in (0, 1):
+            yield from _variant_pairs(keys, near, pattern << 1 | bit, lead + 1, reach)
+        return
+    tails = keys[near] & np.uint64((1 << rest) - 1)
+    variants, owners = [], []
+    for used in range(reach + 1):
+        mine, mask = np.flatnonzero(spent == used), flips(rest, reach - used)
+        variants.append((tails[mine, None] ^ mask).ravel())
+        owners.append(np.repeat(near[mine], len(mask)))
+    variant, owner = np.concatenate(variants), np.concatenate(owners)
+    order = np.argsort(variant, kind="stable")
+    variant, owner = variant[order], owner[order]
+    same = variant[1:] == variant[:-1]
+    yield np.unique(owner[:-1][same] * len(keys) + owner[1:][same])
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:

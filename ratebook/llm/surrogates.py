@@ -35,6 +35,10 @@ PATTERNS = (
     ("access_key", "A", re.compile(r"\b(?:AKIA|ASIA)(?P<value>[0-9A-Z]{16})\b")),
     ("email", "@", re.compile(
         r"(?<![\w.+-])(?P<value>[\w.+-]*\w[+-]?@(?:[\w-]+\.)+[^\W\d_]{2,})")),
+    # Bank accounts: country, check digits and up to 30 more signs, in fours or without blanks.
+    ("iban", DIGITS, re.compile(
+        r"(?<![\w.+-])(?P<value>[A-Z]{2}\d\d(?=(?: ?[A-Z]{0,4}\d){8})(?: ?[A-Z\d]{4}){2,7}"
+        r"(?: ?[A-Z\d]{1,3})?)(?![\w-])")),
     ("card", DIGITS, re.compile(
         r"(?<![\w.+-])(?P<value>[1-9](?:\d{12,18}|\d{3}[ -]\d{6}[ -]\d{4,5}|\d{5}[ -]\d{13}"
         r"|\d{3}[ -]\d{4}[ -]\d{5}|\d{3}(?:[ -]\d{4}){2,3}[ -]\d{1,3}))(?![\w-])")),
@@ -63,6 +67,7 @@ TITLES = {"m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "
           "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "г-жа")}
 NAMED = re.compile(r"\b(?P<title>" + "|".join(TITLES["m"] + TITLES["f"]) + r")\.? "
                    r"(?P<names>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)")
+CAPITALIZED = re.compile(r"\b[^\W\d_a-zа-я][^\W\d_]+")
 # Given names by gender and script, and syllables of which family names are made.
 GIVEN = {
     "m_latin": "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leon Martin Oscar Paul Simon",
@@ -94,6 +99,8 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
                 value = match["value"]
                 if kind in ("card", "phone", "social"):
                     value = re.sub(r"\D", "", value)
+                if kind == "iban":
+                    value = value.replace(" ", "")
                 # Numbers of other lengths than most cards have are cards only if they check.
                 if kind == "card" and len(value) != 16 and check_digit(value[:-1]) != value[-1]:
                     continue
@@ -102,6 +109,7 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
                     start, value = text.index("0", start) + 1, value[1:]
                 found.append((start, end, kind, value.lower() if kind == "email" else value))
     if any(title in text for titles in TITLES.values() for title in titles):
+        names = {}
         for match in NAMED.finditer(text):
             gender = "m" if match["title"] in TITLES["m"] else "f"
             parts = list(re.finditer(r"\S+", match["names"]))
@@ -109,8 +117,15 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
                 start = match.start("names") + part.start()
                 script = "cyrillic" if "Ѐ" <= part[0][0] <= "ӿ" else "latin"
                 kind = "family" if part is parts[-1] else "given"
-                found.append((start, start + len(part[0]), f"{kind}_{gender}_{script}",
-                              part[0].capitalize()))
+                kind, value = f"{kind}_{gender}_{script}", part[0].capitalize()
+                names.setdefault(value, kind)
+                taken.append((start, start + len(part[0])))
+                found.append((start, start + len(part[0]), kind, value))
+        # The same people without their titles.
+        for match in CAPITALIZED.finditer(text) if names else ():
+            kind, (start, end) = names.get(match[0].capitalize()), match.span()
+            if kind and all(end <= low or start >= high for low, high in taken):
+                found.append((start, end, kind, match[0].capitalize()))
     return sorted(found)
 
 
@@ -137,6 +152,12 @@ def check_digit(number: str) -> str:
     return str(-sum(n // 10 + n % 10 for n in doubled) % 10)
 
 
+def account_check(account: str, country: str) -> str:
+    """The two check digits of an international account number."""
+    digits = "".join(str(int(char, 36)) for char in f"{account}{country}00")
+    return f"{98 - int(digits) % 97:02d}"
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The made-up value, in normal form, for a value of a kind. Later attempts give others."""
     numbers = draws(key, kind, value, attempt)
@@ -150,6 +171,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         body = value[0] + like(value[1:-1], numbers)
         valid = check_digit(value[:-1]) == value[-1]
         return body + (check_digit(body) if valid else str(next(numbers) % 10))
+    if kind == "iban":
+        body = like(value[4:], numbers).upper()
+        valid = account_check(value[4:], value[:2]) == value[2:4]
+        return value[:2] + (account_check(body, value[:2]) if valid
+                            else like(value[2:4], numbers)) + body
     if kind == "phone":
         return str(2 + next(numbers) % 8) + like(value[1:], numbers)
     if kind.startswith("given"):
@@ -164,9 +190,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
 def in_format(mention: str, made: str) -> str:
     """A made-up value spelt as the mention is: its separators, or all in upper case."""
-    if made.isdigit():
-        digits = iter(made)
-        return re.sub(r"\d", lambda _: next(digits), mention)
+    if made.isalnum() and any(char.isdigit() for char in made):
+        signs = iter(made)
+        return re.sub(r"[^\W_]", lambda _: next(signs), mention)
     return made.upper() if mention.isupper() else made
 
 
@@ -200,7 +226,8 @@ def replace_private(docs: DataFrame, text_col: str = "text", into: str = "privat
 
     Found are email and network addresses, phone numbers (international, and national ones of
     North America, Britain, France, Germany and Spain), card and social security numbers,
-    passwords, tokens and access keys, and names after a title; other names stay. A null text
+    passwords, tokens and access keys, account numbers (IBAN), and names: those after a title, and
+    wherever else the same text has them. Names that never follow a title stay. A null text
     stays null, with no replacements. Runs with the same ``key`` (at most 64 bytes count) agree;
     by default each run draws its own.
     """
@@ -236,12 +263,14 @@ def replace_private(docs: DataFrame, text_col: str = "text", into: str = "privat
     # Almost all values keep their first surrogate; only the others are joined to the texts.
     later = _surrogates(key, found.select("kind", "value").distinct()).where("attempt > 0")
     retries = checkpointed(found.join(later, ["kind", "value"]).groupBy("text_key").agg(
-        F.collect_list(F.struct("kind", "value", "attempt")).alias("__retries")))
-    joined = docs.withColumn("__text_key", F.xxhash64(text_col)).join(
-        broadcast_if_small(retries, 10_000), F.col("__text_key") == F.col("text_key"), "left")
-    return joined.withColumn(into, F.arrow_udf(replaced, REPLACED).asNondeterministic()(
-        F.col(text_col), F.col("__retries"))).select(
-        *[c for c in docs.columns if c != into], into)
+        F.collect_list(F.struct("kind", "value", "attempt")).alias("retries")))
+    # In a struct the input's columns can have any names.
+    joined = docs.select(F.struct("*").alias("row"), F.xxhash64(text_col).alias("text_key")).join(
+        broadcast_if_small(retries, 10_000), "text_key", "left")
+    return joined.select(
+        *[F.col("row")[name].alias(name) for name in docs.columns if name != into],
+        F.arrow_udf(replaced, REPLACED).asNondeterministic()(
+            F.col("row")[text_col], F.col("retries")).alias(into))
 
 
 def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,16 +26,15 @@ WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6)
 # Labelled rows that are learned from, at most, by label.
 SAMPLE_ROWS = {1: 4000, 0: 6000}
-MAX_UNITS = 50_000
 MIN_TOXIC_DOCS = 3
 # Evidence is a cautious log odds: the estimate less so many standard errors.
 CAUTION = 2.5
 LEVELS = 8  # of evidence, each half a unit of log odds; 0 is a neutral word
 TOXIC_LEVEL = 2  # from which a word of a toxic document is labelled offensive
-SENTENCES_A_DOCUMENT = 3
-SENTENCE_WORDS = 24
+SENTENCE_WORDS = 24  # longer sentences are learned from in parts of this length
 MAX_WORDS_KNOWN = 500_000
 MAX_WEIGHT = 12.0
+STEP = 0.1  # by which a weight changes at a time
 
 TOXICITY = "score double, spans array<struct<start int, stop int, probability double>>"
 
@@ -121,16 +120,14 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2)
     return weights
 
 
-def fit_chain(levels: np.ndarray, labels: np.ndarray, steps: int = 150) -> tuple:
+def fit_chain(levels: np.ndarray, labels: np.ndarray, times: np.ndarray,
+              steps: int = 150) -> tuple:
     """Emission and transition weights that make the labels of padded sentences most likely.
 
-    ``levels`` has a sentence per row, padded with -1; ``labels`` is 1 for offensive words. The
-    slope is the labels' counts less those expected under forward-backward marginals. Sentences
-    with the same levels and labels are worked on once.
+    ``levels`` has a sentence per row, padded with -1; ``labels`` is 1 for offensive words;
+    ``times`` says how often the sentence occurs. The slope is the labels' counts less those
+    expected under forward-backward marginals.
     """
-    size = levels.shape[1]
-    distinct, times = np.unique(np.hstack([levels, labels]), axis=0, return_counts=True)
-    levels, labels = distinct[:, :size], distinct[:, size:]
     real = levels >= 0
     emission, transition = np.zeros(LEVELS + 1), np.zeros((2, 2))
     kinds = np.where(real, levels, 0)
@@ -141,8 +138,11 @@ def fit_chain(levels: np.ndarray, labels: np.ndarray, steps: int = 150) -> tuple
     seen_pairs = seen_pairs.reshape(2, 2)
     seen = np.bincount(kinds[real], (labels * weight)[real], LEVELS + 1)
     total = weight[real].sum()
-    speed_e, speed_t = np.zeros_like(emission), np.zeros_like(transition)
-    for _ in range(steps):
+    # Offensive words are rare, so each weight has its own measure of how far a step goes: the
+    # usual size of its slope (Adam).
+    weights = np.zeros(emission.size + transition.size)
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    for turn in range(1, steps + 1):
         local = np.stack([np.ones(kinds.shape), np.exp(emission)[kinds]], axis=2)
         local[~real] = 1
         step = np.exp(transition)
@@ -164,11 +164,12 @@ def fit_chain(levels: np.ndarray, labels: np.ndarray, steps: int = 150) -> tuple
         slope_e = (seen - np.bincount(kinds[real], (odds[..., 1] * weight)[real],
                                       LEVELS + 1)) / total
         slope_t = (seen_pairs - np.einsum("i,itab->ab", times, joint * both[..., None, None])) / total
-        speed_e = 0.9 * speed_e + slope_e - 1e-5 * emission
-        speed_t = 0.9 * speed_t + slope_t - 1e-5 * transition
+        slope = np.concatenate([slope_e, slope_t.ravel()]) - 1e-7 * weights
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
+        step_size = STEP * (mean / (1 - 0.9 ** turn)) / (np.sqrt(square / (1 - 0.99 ** turn)) + 1e-9)
         # Labels that the evidence settles would otherwise drive the weights without end.
-        emission = np.clip(emission + 20 * speed_e, -MAX_WEIGHT, MAX_WEIGHT)
-        transition = np.clip(transition + 5 * speed_t, -MAX_WEIGHT, MAX_WEIGHT)
+        weights = np.clip(weights + step_size, -MAX_WEIGHT, MAX_WEIGHT)
+        emission, transition = weights[:LEVELS + 1], weights[LEVELS + 1:].reshape(2, 2)
     return emission, transition
 
 
@@ -197,16 +198,8 @@ def _word_evidence(sample: DataFrame) -> dict[str, int]:
             - CAUTION * F.sqrt(1 / F.col("toxic") + 1 / F.col("clean")))
     strong = counts.where(F.col("toxic") > MIN_TOXIC_DOCS).select(
         "unit", F.least(F.floor(odds * 2), F.lit(LEVELS)).cast("int").alias("level"))
-    top = strong.where("level > 0").orderBy(F.desc("level"), "unit").limit(MAX_UNITS)
-    return {row["unit"]: row["level"] for row in top.collect()}
-
-
-def around_strongest(levels: list[int]) -> list[int]:
-    """At most ``SENTENCE_WORDS`` neighbouring words of a sentence, with its strongest."""
-    if len(levels) <= SENTENCE_WORDS:
-        return levels
-    start = max(0, levels.index(max(levels)) - SENTENCE_WORDS // 2)
-    return levels[start:start + SENTENCE_WORDS]
+    # Bounded by the words of the sample.
+    return {row["unit"]: row["level"] for row in strong.where("level > 0").collect()}
 
 
 def fit_tagger(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
@@ -224,27 +217,31 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     tagger = Tagger(_word_evidence(sample), np.zeros(LEVELS + 1), np.zeros((2, 2)), np.zeros(4))
 
     def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The evidence in the sentences of each document where it is strongest."""
+        """The evidence in all sentences, each kind of sentence with how often it occurs."""
         for batch in batches:
-            found = []
-            for text in batch["text"].to_pylist():
-                parts = [around_strongest([tagger.level(word) for word in WORD.findall(part)])
-                         for part in re.split(r"[.\n]", text.lower())]
-                parts = sorted(filter(None, parts), key=lambda part: (-max(part), len(part)))
-                found.append(parts[:SENTENCES_A_DOCUMENT])
+            found = Counter()
+            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+                for part in re.split(r"[.\n]", text.lower()):
+                    levels = bytes([tagger.level(word) for word in WORD.findall(part)])
+                    found.update((toxic, levels[at:at + SENTENCE_WORDS])
+                                 for at in range(0, len(levels), SENTENCE_WORDS))
             yield pa.RecordBatch.from_pydict({
-                "toxic": batch["toxic"], "sentences": pa.array(found, pa.list_(pa.list_(pa.int32())))})
-
-    rows = sample.select("text", "toxic").mapInArrow(
-        sentences, "toxic int, sentences array<array<int>>").collect()
-    parts = [(part, row["toxic"]) for row in rows for part in row["sentences"]]
-    if {row["toxic"] for row in rows} != {0, 1} or not parts:
+                "toxic": pa.array([toxic for toxic, _ in found], pa.int32()),
+                "levels": pa.array([levels for _, levels in found], pa.binary()),
+                "times": pa.array(found.values(), pa.int64())})
+
+    # Most words are neutral, so few sentences differ in their evidence.
+    parts = sample.select("text", "toxic").mapInArrow(
+        sentences, "toxic int, levels binary, times long").groupBy("toxic", "levels").agg(
+        F.sum("times").alias("times")).collect()
+    if {row["toxic"] for row in parts} != {0, 1}:
         return tagger
-    levels = np.full((len(parts), max(len(part) for part, _ in parts)), -1)
-    for row, (part, _) in enumerate(parts):
-        levels[row, :len(part)] = part
-    offensive = (levels >= TOXIC_LEVEL) & np.array([toxic for _, toxic in parts], bool)[:, None]
-    tagger.emission, tagger.transition = fit_chain(levels, offensive.astype(np.int64))
+    levels = np.full((len(parts), SENTENCE_WORDS), -1)
+    for at, row in enumerate(parts):
+        levels[at, :len(row["levels"])] = list(row["levels"])
+    offensive = (levels >= TOXIC_LEVEL) & np.array([row["toxic"] for row in parts], bool)[:, None]
+    tagger.emission, tagger.transition = fit_chain(
+        levels, offensive.astype(np.int64), np.array([row["times"] for row in parts]))
     scored = with_toxicity(sample, tagger, into="toxicity", features=True).select(
         "toxic", "toxicity").collect()
     tagger.document = fit_logistic(np.array([row["toxicity"] for row in scored]),
