@@ -58,10 +58,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages applied to the documents in ``sf_dir``; each result is written and reread."""
+    """All stages applied to the documents in ``sf_dir``; each result is written and reread.
+
+    A stage's files are removed once the next one has written its own. Null and empty texts fail
+    the quality rules, so they are not in the result; neither are copies of a text, but mixing can
+    repeat a document. An empty table gives an empty result.
+    """
     docs = read_documents(spark, sf_dir)
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    before = None
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        written = folder.suffix(f"/{number}")
+        stage(spark, docs, sf_dir).write.parquet(written.toString())
+        if before is not None:
+            files.delete(before, True)
+        docs, before = spark.read.parquet(written.toString()), written
     return docs
