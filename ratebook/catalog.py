@@ -17,7 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.plans import (billing, billing_checks, billing_load, billing_profile,
-                            billing_reports, fx, payment_model, rate_api, rate_checks, rate_jobs)
+                            billing_reports, billing_services, fx, payment_model, rate_api,
+                            rate_checks, rate_jobs)
 from ratebook import streaming
 from ratebook.session import checkpoint_root
 from ratebook.sources.store import TableStore
@@ -189,6 +190,25 @@ def billing_converted_revenue(spark: SparkSession, tables_dir: str, billed_in: i
                                              billed_in or busiest[0], reported_in or busiest[1])
 
 
+def billing_recurring_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly recurring revenue and what new, returning, changing and lost customers moved."""
+    t = Tables(spark, tables_dir)
+    return billing_services.recurring_revenue(t.stg_invoice, t.billing_exports)
+
+
+def billing_renewal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills and amounts that active services bring in each of the next twelve months."""
+    d, h, i = _billing(spark, tables_dir)
+    staged = billing_load.stage_billing(d, h, i)
+    return billing_services.renewal_forecast(staged.domain, staged.hosting, i,
+                                             Tables(spark, tables_dir).billing_exports)
+
+
+def billing_period_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days for which a domain or hosting plan was not billed, or billed twice."""
+    return billing_services.period_gaps(Tables(spark, tables_dir).stg_invoice)
+
+
 def billing_orphan_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Domain and hosting items whose service is missing for the same customer."""
     d, h, i = _billing(spark, tables_dir)
@@ -257,6 +277,13 @@ def billing_relationship_scores_approx(spark: SparkSession, tables_dir: str) ->
     return billing_profile.relationship_scores_by_probe(spark, i, h, d)
 
 
+def billing_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which id columns of the exports could refer to which, also for single item types."""
+    d, h, i = _billing(spark, tables_dir)
+    return billing_profile.foreign_keys({"stg_domain": d, "stg_hosting": h, "stg_invoice": i},
+                                        billing_profile.ID_COLUMNS, "stg_invoice")
+
+
 def domain_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Domain ids that are NULL or carried by several export rows."""
     return billing_checks.domain_key_violations(Tables(spark, tables_dir).stg_domain)
@@ -375,6 +402,12 @@ def fx_submission_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rate_api.submission_errors(t.rate_submissions, t.currency_d, t.currency_conversion_f)
 
 
+def fx_screen_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted rate submissions beside the stored rates of the days around."""
+    t = Tables(spark, tables_dir)
+    return rate_api.screen_submissions(t.rate_submissions, t.currency_d, t.currency_conversion_f)
+
+
 def fx_convert_cross(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversion request, through the hub currency where its pair was never quoted."""
     t, store = Tables(spark, tables_dir), _new_store(spark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.operators.join_size import Candidate, join_sizes, join_sizes_by_probe
@@ -96,3 +96,59 @@ def relationship_scores_by_probe(spark: SparkSession, invoice: DataFrame, hostin
               "h": hosting.select("id", "userid", "packageid"),
               "d": domain.select("id", "userid")}
     return join_sizes_by_probe(spark, tables, CANDIDATES)
+
+
+ID_COLUMNS = {"stg_domain": ["id", "userid"], "stg_hosting": ["id", "userid", "packageid"],
+              "stg_invoice": ["invoiceid", "userid", "relid"]}
+
+
+def foreign_keys(tables: dict[str, DataFrame], id_columns: dict[str, list[str]],
+                 typed: str) -> DataFrame:
+    """How well each id column could refer to each id column of the other tables.
+
+    Every table has a column ``userid``. A row counts in ``matched`` if its value occurs in the
+    parent column, and in ``matched_same_user`` if it does in a row of the same user. The table
+    named ``typed`` is also counted per value of its column ``type``. Values are gathered once for
+    all candidates: each is marked with the set of columns that hold it, one bit a column.
+    """
+    columns = [(table, name) for table, names in id_columns.items() for name in names]
+    bit = {column: 1 << i for i, column in enumerate(columns)}
+
+    def values_of(table: str) -> DataFrame:
+        kind = F.col("type") if table == typed else F.lit(None).cast("string")
+        values = [F.struct(F.lit(bit[table, name]).alias("held_in"), F.col(name).alias("value"))
+                  for name in id_columns[table]]
+        return tables[table].select("userid", kind.alias("item_type"), F.inline(F.array(*values)))
+
+    held = reduce(DataFrame.unionByName, map(values_of, tables)).where("value is not null").groupBy(
+        "value", "userid", "held_in", "item_type").agg(F.count("*").alias("n"))
+    by_user = held.where("userid is not null").groupBy("value", "userid").agg(
+        F.bit_or("held_in").alias("user_bits"))
+    by_value = held.groupBy("value").agg(F.bit_or("held_in").alias("value_bits"))
+    marked = held.join(by_user, ["value", "userid"], "left").join(by_value, "value").groupBy(
+        "held_in", "item_type", "value_bits", F.coalesce("user_bits", F.lit(0)).alias("user_bits")
+    ).agg(F.sum("n").alias("n"))
+
+    session = tables[typed].sparkSession
+    candidates = session.createDataFrame(
+        [(*child, *parent, bit[child], bit[parent]) for child in columns for parent in columns
+         if child[0] != parent[0]],
+        "child_table string, child_column string, parent_table string, parent_column string, "
+        "held_in int, parent_bit int")
+    kinds = tables[typed].select("type").distinct().select(
+        F.lit(typed).alias("child_table"), F.lit("type").alias("scope"), F.col("type").alias("item_type"))
+    rows = candidates.withColumns({
+        "scope": F.lit("all"), "item_type": F.lit(None).cast("string")}).unionByName(
+        candidates.join(kinds, "child_table"))
+
+    def total(name: str, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).alias(name)
+
+    same_scope = (rows["scope"] == "all") | rows["item_type"].eqNullSafe(marked["item_type"])
+    found = rows.join(marked, (rows["held_in"] == marked["held_in"]) & same_scope, "left")
+    parent = F.col("parent_bit")
+    return found.groupBy("child_table", "child_column", "parent_table", "parent_column", "scope",
+                         rows["item_type"]).agg(
+        total("with_value", F.lit(True)),
+        total("matched", F.col("value_bits").bitwiseAND(parent) != 0),
+        total("matched_same_user", F.col("user_bits").bitwiseAND(parent) != 0))

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratebook.functions.dates import parse_iso_date
-from ratebook.functions.decimals import RATE_TYPE, reciprocal
+from ratebook.functions.decimals import RATE_TYPE, exact_mean, reciprocal
 from ratebook.functions.text import over_length
 from ratebook.operators.joins import broadcast_if_small
 from ratebook.sources.schemas import RATE_COLUMNS, RATE_KEY, RATE_SOURCE_LIMIT, RATE_TABLE_COLUMNS
@@ -53,6 +53,13 @@ class IngestResult:
         """Accepted rows in the rate table's layout, sent means included."""
         return self.decided.where("status = 'accepted'").select(*RATE_TABLE_COLUMNS)
 
+    @property
+    def corrections(self) -> DataFrame:
+        """Accepted rows and those refused only because their key is taken, in the rate table's
+        layout, with ``submission_id``."""
+        return self.decided.where("status in ('accepted', 'duplicate')").withColumn(
+            DS, F.col("_inverse")).select("submission_id", *RATE_TABLE_COLUMNS)
+
 
 def parse_submissions(submissions: DataFrame) -> DataFrame:
     """Parse payloads and validate each field; adds ``_valid`` and typed columns.
@@ -159,8 +166,9 @@ def ingest(submissions: DataFrame, currencies: DataFrame, rates: DataFrame) -> I
     inverse = F.when(F.col(SD).isNotNull() & (F.col(SD) != 0), reciprocal(F.col(SD))) \
         .otherwise(F.col(DS))
     # Of other submissions the inverse isn't worked out, as their rates may have none.
-    return IngestResult(decided.withColumn("status", status).withColumn(
-        DS, F.when(F.col("status") == "accepted", inverse.cast(RATE_TYPE))))
+    return IngestResult(decided.withColumns({
+        "status": status, "_inverse": inverse.cast(RATE_TYPE)}).withColumn(
+        DS, F.when(F.col("status") == "accepted", F.col("_inverse"))))
 
 
 def submission_errors(submissions: DataFrame, currencies: DataFrame,
@@ -184,6 +192,53 @@ def submission_errors(submissions: DataFrame, currencies: DataFrame,
         "submission_id", F.inline(errors))
 
 
+def screen_submissions(submissions: DataFrame, currencies: DataFrame, rates: DataFrame,
+                       days: int = 30, tolerance_percent: int = 10) -> DataFrame:
+    """Accepted rates beside the median of the pair's stored rates of the days around.
+
+    Rates stored for the reversed pair count by their reciprocals. The verdict is 'not_positive',
+    'unknown' (no stored rate within ``days``), 'far_off' (further from the median than
+    ``tolerance_percent`` of it) or 'plausible'. Submissions are matched to stored rates by pair
+    and block of days, so only neighbouring days of a pair meet.
+    """
+    asked = ingest(submissions, currencies, rates).decided.where(
+        (F.col("status") == "accepted") & F.col(SD).isNotNull()).select(
+        "submission_id", *RATE_KEY, F.col(SD).alias("rate"))
+    source, target = RATE_KEY[1:]
+    block_days = 2 * days + 1
+
+    def block(date: Column) -> Column:
+        return F.floor(F.unix_date(date) / block_days)
+
+    stored = rates.where(F.col(SD) > 0).groupBy(*RATE_KEY, SD).agg(F.count("*").alias("n")).select(
+        F.col("conversion_date").alias("date"), "n", F.inline(F.array(
+            F.struct(source, target, F.col(SD).alias("near")),
+            F.struct(F.col(target).alias(source), F.col(source).alias(target),
+                     reciprocal(F.col(SD)).alias("near")))))
+    date = F.col("conversion_date")
+    near = asked.withColumn("block", F.explode(F.array_distinct(F.array(
+        block(F.date_sub(date, days)), block(F.date_add(date, days)))))).join(
+        stored.withColumn("block", block(F.col("date"))), [source, target, "block"]).where(
+        F.abs(F.datediff("date", date)) <= days)
+    # The median is found by counting up the sorted rates, without gathering them in one row.
+    submission = Window.partitionBy("submission_id")
+    counted = near.select(
+        "submission_id", "near", F.sum("n").over(submission).alias("neighbours"),
+        F.sum("n").over(submission.orderBy("near").rowsBetween(Window.unboundedPreceding, 0))
+        .alias("so_far"))
+    middle = [F.min(F.when(2 * F.col("so_far") >= F.col("neighbours") + above, F.col("near")))
+              for above in (0, 1)]
+    medians = counted.groupBy("submission_id", "neighbours").agg(
+        middle[0].alias("lower"), middle[1].alias("upper"))
+    expected = exact_mean(F.col("lower") + F.col("upper"), F.lit(2))
+    off = F.abs(F.col("rate") - F.col("expected")) * 100 > F.col("expected") * tolerance_percent
+    verdict = (F.when(F.col("rate") <= 0, "not_positive").when(F.col("neighbours") == 0, "unknown")
+               .when(off, "far_off").otherwise("plausible"))
+    return asked.join(medians, "submission_id", "left").select(
+        "submission_id", "rate", F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
+        expected.alias("expected")).withColumn("verdict", verdict)
+
+
 def lookup(lookups: DataFrame, rates: DataFrame) -> DataFrame:
     """Exact-key rate lookups with a status.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratebook.plans import fx, rate_api, rate_checks
 from ratebook.session import checkpoint_root
 from ratebook.sources.parts import BATCH, PartedTable
-from ratebook.sources.schemas import PAIR, RATE_KEY, RATE_TABLE_COLUMNS
+from ratebook.sources.schemas import PAIR, RATE_COLUMNS, RATE_KEY, RATE_TABLE_COLUMNS
 from ratebook.sources.store import TableStore
 
 RATE_TABLE = "currency_conversion_f"
@@ -149,6 +149,34 @@ def changed_groups(store: TableStore) -> DataFrame:
                         (F.col("base_rows") + F.col("appended_rows")).alias("rewritten_rows"))
 
 
+def apply_changes(table: PartedTable, changes: DataFrame) -> None:
+    """Write, correct and delete rates of an averaged table and keep its means current.
+
+    ``changes`` has the columns of a rate table, ``deleted``, and ``change_id``, by which they
+    are ordered: the last change of a key decides. Only pairs and years in which a rate really
+    changes are written again, so the same changes do nothing the second time.
+    """
+    checkpoint_root(table.store.spark)
+    values = [*RATE_COLUMNS[:2], "exchgrates_source"]
+    last = changes.groupBy(*RATE_KEY).agg(F.max_by(F.struct(
+        "deleted", *values), "change_id").alias("new")).select(*RATE_KEY, "new.*")
+    stored = table.read(partitions=years_of(changes))
+    same = F.lit(True)
+    for name in values:
+        same = same & F.col(name).eqNullSafe(F.col(f"stored_{name}"))
+    compared = last.join(stored.select(*RATE_KEY, F.lit(True).alias("known"), *[
+        F.col(name).alias(f"stored_{name}") for name in values]), RATE_KEY, "left")
+    real = compared.where(F.when(F.col("deleted"), F.col("known").isNotNull()).otherwise(
+        F.col("known").isNull() | ~same)).select(*last.columns).checkpoint(eager=True)
+    if real.isEmpty():
+        return
+    touched = real.select(*PAIR, F.year("conversion_date").alias(YEAR)).distinct()
+    rest = stored.join(touched, [*PAIR, YEAR], "left_semi").join(
+        real.select(*RATE_KEY), RATE_KEY, "left_anti").select(*RATE_TABLE_COLUMNS)
+    rows = rest.unionByName(real.where("not deleted").drop("deleted"), allowMissingColumns=True)
+    table.write(next_batch(table), with_year(fx.update_averages(rows)), touched)
+
+
 class RateDeliveries:
     """Deliveries of rates, checked and appended one after the other.
 

@@ -195,3 +195,70 @@ def test_parameters_from_the_command_line(spark, odd, scratch_dir):
     assert sorted(spark.read.parquet(out).collect()) == sorted(expected) != []
     with pytest.raises(SystemExit):
         main(["run", "billing_top_invoiced_users", "--tables", odd, "--out", out, "--set", "x=1"])
+
+
+def test_changed_rates(spark, odd, scratch_dir):
+    """New, corrected and deleted rates give the means of a full computation, and only once."""
+    from ratebook.plans import fx
+    from ratebook.sources.schemas import RATE_KEY, RATE_TABLE_COLUMNS
+    t, store = Tables(spark, odd), TableStore(spark, scratch_dir)
+    loaded = rate_checks.load_rates(t.currency_d, t.currency_conversion_f).accepted.checkpoint()
+    table = rate_jobs.averaged_rates(store)
+    table.write(0, rate_jobs.with_year(fx.update_averages(loaded)))
+    before = files_of(scratch_dir)
+    pair = loaded.groupBy("source_currency_key", "destination_currency_key").count().orderBy(
+        F.desc("count")).first()
+    old = loaded.where((F.col("source_currency_key") == pair[0])
+                       & (F.col("destination_currency_key") == pair[1])).orderBy(
+        "conversion_date").limit(4).collect()
+    rows = [(1, False, old[0], "2.5"), (2, True, old[0], None), (3, True, old[1], None),
+            (4, False, old[1], "3.5"), (5, False, old[2], "4.5")]
+    changes = spark.createDataFrame(
+        [(i, deleted, *row[:3], rate, "made for the test") for i, deleted, row, rate in rows],
+        "change_id long, deleted boolean, conversion_date date, source_currency_key int, "
+        "destination_currency_key int, rate string, exchgrates_source string").select(
+        "*", F.col("rate").cast("decimal(27,18)").alias("source_destination_exchrate"),
+        F.lit(None).cast("decimal(27,18)").alias("destination_source_exchrate")).drop("rate")
+    rate_jobs.apply_changes(table, changes)
+    changed = files_of(scratch_dir)
+    rate_jobs.apply_changes(table, changes)
+    missing = changes.where("deleted").withColumn("conversion_date", F.lit("1999-01-01").cast("date"))
+    rate_jobs.apply_changes(table, missing)
+    assert files_of(scratch_dir) == changed and before.items() < changed.items()
+
+    kept = loaded.join(changes.select(*RATE_KEY), RATE_KEY, "left_anti")
+    expected = fx.update_averages(kept.select(*RATE_TABLE_COLUMNS).unionByName(
+        changes.where("change_id > 3").drop("change_id", "deleted"), allowMissingColumns=True))
+    got = table.read().select(*RATE_TABLE_COLUMNS)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_export_history(spark, scratch_dir, monkeypatch):
+    """Rows that change, go and return; every export can be restored, also after a stop."""
+    import datetime as dt
+
+    from ratebook.sources import ExportHistory
+    exports = {dt.date(2020, 1, 1): [(1, "a"), (2, None), (3, "c")],
+               dt.date(2020, 2, 1): [(1, "b"), (2, None)],
+               dt.date(2020, 3, 1): [(1, "b"), (2, None), (3, "c")],
+               dt.date(2020, 4, 1): []}
+    store = TableStore(spark, scratch_dir)
+    assert ExportHistory(store, "h", "id").read() is None
+
+    def load():
+        history = ExportHistory(store, "h", "id")
+        for day, rows in exports.items():
+            history.load(spark.createDataFrame(rows, "id long, name string"), day)
+        return history
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        stop_at(patched, "h", 3)
+        load()
+    versions = load().read().collect()
+    stored = files_of(scratch_dir)
+    assert load().read().count() == len(versions) == 5 and files_of(scratch_dir) == stored
+    for day, rows in exports.items():
+        assert sorted((row["id"], row["name"]) for row in versions if row["valid_from"] <= day and (
+            row["valid_to"] is None or row["valid_to"] > day)) == rows
+    with pytest.raises(ValueError):
+        ExportHistory(store, "h", "id").load(spark.range(1), dt.date(2019, 1, 1))
