@@ -31,6 +31,6 @@ def test_pairs_of_one_key_are_made_by_many_tasks(spark):
     assert max(per_task) < 290 * 190 / 2
 
 
-@pytest.mark.parametrize("name", ["billing_domain_invoices"])
+@pytest.mark.parametrize("name", ["billing_domain_invoices", "billing_domain_hosting"])
 def test_busy_customers_are_dealt_out(spark, sf0001, name):
     assert "_rows_at" in _plan(getattr(catalog, name)(spark, sf0001))
