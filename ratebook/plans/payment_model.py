@@ -17,7 +17,6 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,6 +130,11 @@ def payment_probabilities(stg_invoice: DataFrame, stg_domain: DataFrame,
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="paid", maxIter=50, regParam=0.01),
     ]).fit(data.where(train_mask & F.col("labelled")))
-    scored = model.transform(data.where(~train_mask))
-    return scored.select("invoiceid",
-                         vector_to_array("probability")[1].cast("double").alias("p_paid"))
+    # The fitted weights are few, so scoring is plain arithmetic: no task needs the model object.
+    _, scaler, regression = model.stages
+    margin = F.lit(float(regression.intercept))
+    for name, weight, deviation in zip(features, regression.coefficients, scaler.std):
+        if deviation > 0:
+            margin = margin + F.col(name) * F.lit(float(weight / deviation))
+    return data.where(~train_mask).select(
+        "invoiceid", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("p_paid"))

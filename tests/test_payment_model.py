@@ -27,3 +27,8 @@ def test_held_out_auc(spark, sf001):
     assert joined.p_paid.between(0, 1).all()
     assert _auc(joined.paid.values.astype(int), joined.p_paid.values) >= 0.65
     assert np.isfinite(joined.p_paid.values).all()
+
+
+def test_scores_need_no_model_object_in_tasks(spark, sf0001):
+    scores = catalog.invoice_payment_model(spark, sf0001)
+    assert "UDF" not in scores._jdf.queryExecution().executedPlan().toString()

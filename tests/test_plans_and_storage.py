@@ -129,7 +129,7 @@ def test_csv_exports_import_exactly(spark, scratch_dir, odd, name):
 
 def test_command_line_lists_and_runs_jobs(spark, scratch_dir, sf0001, capsys):
     from ratebook.__main__ import jobs, main
-    assert len(jobs()) == 66
+    assert len(jobs()) == 71
     assert main(["list"]) == 0
     assert "fx_convert" in capsys.readouterr().out
     out = os.path.join(scratch_dir, "means")
