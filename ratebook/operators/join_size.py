@@ -1,24 +1,22 @@
 """Sizes of many candidate equi-joins without building any of them.
 
 An inner equi-join's row count is the sum over keys of (left rows with the key)
-x (right rows with the key). Each table is scanned once: every row emits one
-entry per key layout it takes part in, keys with a NULL part are dropped (NULL
-never matches), and entries are counted with map-side partial aggregation, so
-a hot key collapses to one row per partition before the shuffle. The per-key
-counts of both sides are then paired by aggregation; no many-to-many pair is
-ever produced.
+x (right rows with the key). Every column, or pair of columns, that serves as a
+key is read by tasks of its own, keys with a NULL part are dropped (NULL never
+matches), and rows are counted per key with map-side partial aggregation, so a
+hot key collapses to one row per partition before the only shuffle. One row per
+key then holds the counts of all sides; no many-to-many pair is ever produced.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROWS = ()  # the key layout that counts every row of a table
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -44,114 +42,52 @@ class Candidate:
         return f"{lhs} = {rhs}"
 
 
-def _layouts(candidates: list[Candidate]) -> dict[tuple[str, tuple[str, ...]], int]:
-    layouts: dict[tuple[str, tuple[str, ...]], int] = {}
-    for cand in candidates:
-        for key in ((cand.left, cand.left_cols), (cand.right, cand.right_cols), (cand.left, ROWS)):
-            layouts.setdefault(key, len(layouts))
-    return layouts
+Side = tuple[str, tuple[str, ...]]  # a table and its key columns
 
 
-def key_counts(tables: dict[str, DataFrame], candidates: list[Candidate]) -> tuple[DataFrame, dict]:
-    """Rows per (layout, key) for every key layout the candidates use."""
-    layouts = _layouts([c.canonical() for c in candidates])
-    return count_layouts(tables, layouts), layouts
+def _count_name(side: Side) -> str:
+    return "_".join([side[0], *side[1]])
 
 
-def count_layouts(tables: dict[str, DataFrame],
-                  layouts: dict[tuple[str, tuple[str, ...]], int]) -> DataFrame:
-    """Rows per (layout, k1, k2) for the given (table, key columns) -> layout id."""
-    per_table = []
-    for table, df in tables.items():
-        entries = []
-        for (t, cols), layout_id in layouts.items():
-            if t != table:
-                continue
-            k1 = F.col(cols[0]).cast("long") if len(cols) > 0 else F.lit(0).cast("long")
-            k2 = F.col(cols[1]).cast("long") if len(cols) > 1 else F.lit(0).cast("long")
-            entries.append(F.struct(F.lit(layout_id).alias("layout"), k1.alias("k1"), k2.alias("k2")))
-        if entries:
-            per_table.append(df.select(F.inline(F.array(*entries))))
-    exploded = reduce(DataFrame.unionByName, per_table)
-    return (exploded.where(F.col("k1").isNotNull() & F.col("k2").isNotNull())
-            .groupBy("layout", "k1", "k2").agg(F.count(F.lit(1)).alias("n")))
+def key_counts(tables: dict[str, DataFrame], sides: set[Side]) -> DataFrame:
+    """Per key ``(k1, k2)`` its rows on every side, 0 where it has none.
 
+    Keys of one column have a NULL ``k2``, so they never meet keys of two.
+    """
+    ordered = sorted(sides)
+    keys = []
+    for number, (table, cols) in enumerate(ordered):
+        k1, k2 = [F.col(c).cast("long") for c in cols] + [F.lit(None).cast("long")] * (2 - len(cols))
+        keys.append(tables[table].dropna(subset=list(cols)).select(
+            F.lit(number).alias("side"), k1.alias("k1"), k2.alias("k2")))
+    return reduce(DataFrame.unionByName, keys).groupBy("k1", "k2").agg(*[
+        F.count_if(F.col("side") == number).alias(_count_name(side))
+        for number, side in enumerate(ordered)])
 
-def join_sizes(spark: SparkSession, tables: dict[str, DataFrame],
-               candidates: list[Candidate]) -> DataFrame:
-    """One row per candidate: ``candidate``, ``relation``, ``matching_count``, ``percentage``.
 
-    ``percentage`` is matching_count / left-table rows x 100 (NULL-keyed rows
-    stay in the denominator), NULL when the left table is empty. Candidates
-    without a match still appear with a zero count.
+def _left(c: Candidate) -> Side:
+    return c.left, c.left_cols
 
-    The per-key counts are computed once and fanned out to the candidates that
-    use each layout as left keys, right keys or row count; two aggregations
-    then pair the sides per key and sum the products - no join between the
-    count tables is needed.
-    """
-    counts, layouts = key_counts(tables, candidates)
-    cands = [c.canonical() for c in candidates]
-    roles = spark.createDataFrame(
-        [(layouts[key], c.number, side)
-         for c in cands
-         for key, side in (((c.left, c.left_cols), "left"), ((c.right, c.right_cols), "right"),
-                           ((c.left, ROWS), "rows"))],
-        "layout int, candidate int, side string")
-    # Three roles per candidate: a fixed, bounded list, so broadcasting it is safe.
-    per_key = (counts.join(F.broadcast(roles), "layout")
-               .groupBy("candidate", "k1", "k2")
-               .agg(*[F.sum(F.when(F.col("side") == s, F.col("n"))).alias(s)
-                      for s in ("left", "right", "rows")]))
-    sizes = per_key.groupBy("candidate").agg(
-        F.sum(F.col("left") * F.col("right")).alias("matching_count"),
-        F.sum("rows").alias("left_rows"))
-    labels = spark.createDataFrame([(c.number, c.label) for c in candidates],
-                                   "candidate int, relation string")
-    matched = F.coalesce(F.col("matching_count"), F.lit(0))
-    return (labels.join(sizes, "candidate", "left")
-            .select("candidate", "relation", matched.cast("long").alias("matching_count"),
-                    F.when(F.coalesce(F.col("left_rows"), F.lit(0)) > 0,
-                           matched.cast("double") / F.col("left_rows") * F.lit(100.0))
-                    .alias("percentage"))
-            .orderBy("candidate"))
 
+def _right(c: Candidate) -> Side:
+    return c.right, c.right_cols
+
+
+def _sizes(spark: SparkSession, tables: dict[str, DataFrame], candidates: list[Candidate],
+           counts: DataFrame, left: str = "", right: str = "") -> DataFrame:
+    """Add up the products of counts, whose names have the prefixes ``left`` and ``right``."""
+    def matches(c: Candidate) -> Column:
+        one_column = F.col("k2").isNull()
+        product = F.col(left + _count_name(_left(c))) * F.col(right + _count_name(_right(c)))
+        return F.sum(F.when(one_column if len(c.left_cols) == 1 else ~one_column, product))
 
-def join_sizes_by_probe(spark: SparkSession, tables: dict[str, DataFrame],
-                        candidates: list[Candidate]) -> DataFrame:
-    """Same result as :func:`join_sizes`, planned for a large left table.
-
-    Only the right tables are counted per key. Each left row then probes the
-    right counts of every candidate it takes part in and the matches are summed
-    per candidate, so the left table's keys are never shuffled - only one
-    partial sum per candidate and partition. Worth it when the right tables
-    are much smaller than the left one (adaptive execution broadcasts their
-    counts once measured small enough).
-    """
     cands = [c.canonical() for c in candidates]
-    layouts = {key: i for i, key in enumerate(sorted({(c.right, c.right_cols) for c in cands}))}
-    right_counts = count_layouts(
-        {t: df for t, df in tables.items() if any(t == r for r, _ in layouts)}, layouts)
-    probes = []
-    for table, df in tables.items():
-        entries = []
-        for c in cands:
-            if c.left != table:
-                continue
-            k1 = F.col(c.left_cols[0]).cast("long")
-            k2 = F.col(c.left_cols[1]).cast("long") if len(c.left_cols) > 1 else F.lit(0).cast("long")
-            entries.append(F.struct(F.lit(c.number).alias("candidate"),
-                                    F.lit(layouts[(c.right, c.right_cols)]).alias("layout"),
-                                    k1.alias("k1"), k2.alias("k2")))
-        if entries:
-            probes.append(df.select(F.inline(F.array(*entries))))
-    probe_rows = reduce(DataFrame.unionByName, probes)
-    sizes = (probe_rows.where(F.col("k1").isNotNull() & F.col("k2").isNotNull())
-             .join(right_counts, ["layout", "k1", "k2"])
-             .groupBy("candidate").agg(F.sum("n").alias("matching_count")))
+    sizes = counts.agg(*[matches(c).alias(f"_{c.number}") for c in cands]).select(F.inline(F.array(*[
+        F.struct(F.lit(c.number).alias("candidate"), F.col(f"_{c.number}").alias("matching_count"))
+        for c in cands])))
     left_rows = reduce(DataFrame.unionByName, [
-        df.agg(F.count(F.lit(1)).alias("left_rows")).select(F.lit(t).alias("left"), "left_rows")
-        for t, df in tables.items() if any(c.left == t for c in cands)])
+        tables[t].agg(F.count(F.lit(1)).alias("left_rows")).select(F.lit(t).alias("left"), "left_rows")
+        for t in sorted({c.left for c in cands})])
     labels = spark.createDataFrame([(c.number, c.label, c.left) for c in candidates],
                                    "candidate int, relation string, left string")
     matched = F.coalesce(F.col("matching_count"), F.lit(0))
@@ -161,3 +97,35 @@ def join_sizes_by_probe(spark: SparkSession, tables: dict[str, DataFrame],
                            matched.cast("double") / F.col("left_rows") * F.lit(100.0))
                     .alias("percentage"))
             .orderBy("candidate"))
+
+
+def join_sizes(spark: SparkSession, tables: dict[str, DataFrame],
+               candidates: list[Candidate]) -> DataFrame:
+    """One row per candidate: ``candidate``, ``relation``, ``matching_count``, ``percentage``.
+
+    ``percentage`` is matching_count / left-table rows x 100 (NULL-keyed rows
+    stay in the denominator), NULL when the left table is empty. Candidates
+    without a match still appear with a zero count.
+    """
+    cands = [c.canonical() for c in candidates]
+    counts = key_counts(tables, {side(c) for c in cands for side in (_left, _right)})
+    return _sizes(spark, tables, candidates, counts)
+
+
+def join_sizes_by_probe(spark: SparkSession, tables: dict[str, DataFrame],
+                        candidates: list[Candidate]) -> DataFrame:
+    """Same result as :func:`join_sizes`, by looking up the left keys among the right ones.
+
+    Both are counted per key first, so a key is looked up once for all its rows and candidates.
+    """
+    cands = [c.canonical() for c in candidates]
+
+    def counted(side: Callable[[Candidate], Side], prefix: str) -> DataFrame:
+        counts = key_counts(tables, {side(c) for c in cands})
+        return counts.select(*[F.col(c).alias(prefix + c) for c in counts.columns])
+
+    left, right = counted(_left, "left_"), counted(_right, "right_")
+    found = left.join(right, (left["left_k1"] == right["right_k1"])
+                      & left["left_k2"].eqNullSafe(right["right_k2"]))
+    return _sizes(spark, tables, candidates, found.withColumnRenamed("left_k2", "k2"),
+                  "left_", "right_")

@@ -86,11 +86,9 @@ def relationship_scores(spark: SparkSession, invoice: DataFrame, hosting: DataFr
 
 def relationship_scores_by_probe(spark: SparkSession, invoice: DataFrame, hosting: DataFrame,
                                  domain: DataFrame) -> DataFrame:
-    """Relationship scores planned so the invoice table's keys are never shuffled.
+    """Relationship scores by looking up each table's distinct keys in those of the others.
 
-    Hosting and domain keys are counted; every invoice (and hosting) row probes
-    those counts and matches are summed per candidate. The counts are exact,
-    well within the error an estimate of these scores is allowed.
+    The counts are exact, well within the error an estimate of these scores is allowed.
     """
     tables = {"i": invoice.select("invoiceid", "userid", "relid"),
               "h": hosting.select("id", "userid", "packageid"),
