@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook import catalog
+from ratebook.operators.join_size import Candidate, join_sizes, join_sizes_by_probe
 from ratebook.operators.joins import all_pairs
 
 
@@ -34,3 +35,14 @@ def test_pairs_of_one_key_are_made_by_many_tasks(spark):
 @pytest.mark.parametrize("name", ["billing_domain_invoices", "billing_domain_hosting"])
 def test_busy_customers_are_dealt_out(spark, sf0001, name):
     assert "_rows_at" in _plan(getattr(catalog, name)(spark, sf0001))
+
+
+@pytest.mark.parametrize("plan", [join_sizes, join_sizes_by_probe])
+def test_join_sizes_read_each_key_in_tasks_of_its_own(spark, plan):
+    rows = spark.createDataFrame([(1, 1), (1, 2), (None, 1)], "a long, b long")
+    sizes = plan(spark, {"l": rows, "r": rows}, [
+        Candidate(1, "l", ("a",), "r", ("a",)), Candidate(2, "l", ("b",), "r", ("a",)),
+        Candidate(3, "l", ("a", "b"), "r", ("a", "b"))])
+    assert [(r.candidate, r.matching_count) for r in sizes.collect()] == [(1, 4), (2, 4), (3, 2)]
+    # The only rows made from others are the final sizes.
+    assert _plan(sizes).split("Initial Plan")[-1].count("Generate") == 1
