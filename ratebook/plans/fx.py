@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.decimals import RATE_TYPE, exact_mean, mean_over, quotient, reciprocal
+from ratebook.operators.constraints import any_null
 from ratebook.operators.joins import broadcast_if_small
 from ratebook.operators.nearest import nearest_dates
 from ratebook.session import checkpoint_root
@@ -316,10 +317,18 @@ def refresh_averages(base: DataFrame, change: DataFrame,
 
 def audit_conversion(rates: DataFrame, amount: int = 100) -> DataFrame:
     """For each stored quote: the conversion of ``amount`` on its own date beside
-    ``amount`` x the stored rate, and whether they agree (NULLs equal)."""
-    quotes = quote_table(rates).withColumnRenamed("rate", "_quoted")
-    joined = rates.select(*PAIR, "conversion_date", F.col(SD).alias("stored_rate")) \
-        .join(quotes, [*PAIR, "conversion_date"], "left")
+    ``amount`` x the stored rate, and whether they agree (NULLs equal).
+
+    The quote of a row's own date is the greatest rate of its pair on that day, so rows and
+    mirrors are brought together once, a day's few rows at a time.
+    """
+    key = [*PAIR, "conversion_date"]
+    both = rates.select(F.inline(F.array(
+        F.struct(*key, F.col(SD).alias("stored_rate"), F.lit(True).alias("_stored")),
+        F.struct(F.col(PAIR[1]).alias(PAIR[0]), F.col(PAIR[0]).alias(PAIR[1]), key[2],
+                 reciprocal(F.col(SD)).alias("stored_rate"), F.lit(False).alias("_stored")))))
+    quoted = F.when(~any_null(key), F.max("stored_rate").over(Window.partitionBy(*key)))
+    joined = both.select("*", quoted.alias("_quoted")).where("_stored")
     amt = F.lit(amount).cast("int")
     converted = (amt * F.col("_quoted")).cast("decimal(38,18)")
     expected = (amt * F.col("stored_rate")).cast("decimal(38,18)")

@@ -46,3 +46,7 @@ def test_join_sizes_read_each_key_in_tasks_of_its_own(spark, plan):
     assert [(r.candidate, r.matching_count) for r in sizes.collect()] == [(1, 4), (2, 4), (3, 2)]
     # The only rows made from others are the final sizes.
     assert _plan(sizes).split("Initial Plan")[-1].count("Generate") == 1
+
+
+def test_audited_conversion_needs_no_join(spark, sf0001):
+    assert "Join" not in _plan(catalog.fx_audit_conversion(spark, sf0001))
