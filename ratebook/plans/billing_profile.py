@@ -11,23 +11,24 @@ from pyspark.sql import functions as F
 from ratebook.operators.join_size import Candidate, join_sizes, join_sizes_by_probe
 
 
-def _column_values(name: str, df: DataFrame) -> DataFrame:
-    # One entry per (row, column); values compared exactly as stored text.
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-               for c in df.columns]
-    return df.select(F.lit(name).alias("table_name"), F.inline(F.array(*entries)))
+def _column_values(name: str, df: DataFrame) -> list[DataFrame]:
+    # One entry per (row, column); values compared exactly as stored text. Each column is read
+    # by tasks of its own, which hold the distinct values of that column only.
+    return [df.select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+                      F.col(c).cast("string").alias("value")) for c in df.columns]
 
 
 def key_profile(tables: dict[str, DataFrame], approximate: bool = False,
                 rsd: float = 0.01) -> DataFrame:
     """Per column of every table: row, non-null and distinct non-null counts.
 
-    Each table is unpivoted once into (column, value) and counted in one
+    The columns are put below each other as (column, value) and counted in one
     aggregation. With ``approximate`` the distinct count is a HyperLogLog++
     estimate (relative standard deviation ``rsd``), which avoids shuffling
     every distinct value.
     """
-    values = reduce(DataFrame.unionByName, [_column_values(n, df) for n, df in tables.items()])
+    values = reduce(DataFrame.unionByName, [
+        column for name, df in tables.items() for column in _column_values(name, df)])
     distinct = (F.approx_count_distinct("value", rsd) if approximate
                 else F.count_distinct("value"))
     return values.groupBy("table_name", "column_name").agg(

@@ -48,5 +48,9 @@ def test_join_sizes_read_each_key_in_tasks_of_its_own(spark, plan):
     assert _plan(sizes).split("Initial Plan")[-1].count("Generate") == 1
 
 
+def test_key_profile_reads_each_column_in_tasks_of_its_own(spark, sf0001):
+    assert "Generate" not in _plan(catalog.billing_key_profile(spark, sf0001))
+
+
 def test_audited_conversion_needs_no_join(spark, sf0001):
     assert "Join" not in _plan(catalog.fx_audit_conversion(spark, sf0001))
