@@ -11,6 +11,7 @@ the customer.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -303,15 +304,24 @@ def user_summary(stg_domain: DataFrame, stg_hosting: DataFrame,
 
 
 def invoice_totals(stg_invoice: DataFrame) -> DataFrame:
-    """Invoice items rolled up per invoiceid: customers, items, total and due dates."""
-    return typed_invoice(stg_invoice).where(F.col("invoiceid").isNotNull()) \
+    """Invoice items rolled up per invoiceid: customers, items, total and due dates.
+
+    Items are dealt out by invoice once, in the session's full number of parts so that each stays
+    small. Customers and labels are made distinct apart from the sums, and the three are combined.
+    """
+    parts = int(stg_invoice.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    items = typed_invoice(stg_invoice.where("invoiceid is not null")).repartition(parts, "invoiceid")
+    sums = items.select("invoiceid", "amount", "duedate", F.lit(1).alias("item"))
+    users = items.select("invoiceid", "userid").distinct()
+    labels = items.select("invoiceid", "invoice_label").distinct()
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [sums, users, labels]) \
         .groupBy("invoiceid").agg(
             F.min("userid").alias("userid"),
-            F.count_distinct("userid").alias("users"),
-            F.count(F.lit(1)).alias("items"),
+            F.count("userid").alias("users"),
+            F.count("item").alias("items"),
             F.sum("amount").cast("decimal(28,2)").alias("total"),
             F.min("duedate").alias("first_due"), F.max("duedate").alias("last_due"),
-            F.count_distinct("invoice_label").alias("labels"))
+            F.count("invoice_label").alias("labels"))
 
 
 def relid_type_conflicts(stg_invoice: DataFrame) -> DataFrame:

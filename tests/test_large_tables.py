@@ -52,5 +52,9 @@ def test_key_profile_reads_each_column_in_tasks_of_its_own(spark, sf0001):
     assert "Generate" not in _plan(catalog.billing_key_profile(spark, sf0001))
 
 
+def test_invoice_totals_do_not_multiply_items(spark, sf0001):
+    assert "Expand" not in _plan(catalog.billing_invoice_totals(spark, sf0001))
+
+
 def test_audited_conversion_needs_no_join(spark, sf0001):
     assert "Join" not in _plan(catalog.fx_audit_conversion(spark, sf0001))
