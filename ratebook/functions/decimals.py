@@ -97,9 +97,18 @@ def _divided(numerator: Column, denominator: Column) -> tuple[Column, Column]:
 
 def share(amount: Column, part: Column, whole: Column) -> Column:
     """``amount * part / whole`` for an amount with two places and whole numbers, rounded to two
-    places, halves away from zero."""
-    cents = (F.abs(amount) * 100).cast("decimal(20,0)") * part.cast("decimal(10,0)")
-    rounded = _round_half_up_div(cents.cast("decimal(38,0)"), whole.cast("decimal(38,0)"))
+    places, halves away from zero.
+
+    Usual amounts are divided as long integers, which is many times faster than as decimals.
+    """
+    cents = (F.abs(amount) * 100).cast("decimal(20,0)")
+    exact = _round_half_up_div((cents * part.cast("decimal(10,0)")).cast("decimal(38,0)"),
+                               whole.cast("decimal(38,0)"))
+    # Twice the product stays below 2e18, so it fits.
+    fits = (F.abs(amount) < 10 ** 9) & (F.greatest(part, whole) < 10 ** 7)
+    twice = whole.cast("long") * 2
+    fast = F.call_function("div", cents.cast("long") * part * 2 + whole, twice)
+    rounded = F.when(fits, fast.cast("decimal(38,0)")).otherwise(exact)
     money = (rounded.cast("decimal(26,0)") * F.lit(Decimal("0.01"))).cast("decimal(28,2)")
     return F.when(amount < 0, -money).otherwise(money)
 

@@ -1,10 +1,12 @@
 """Plans whose tasks stay small on large tables, with the same results as the plain way."""
 
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratebook import catalog
+from ratebook.functions.decimals import share
 from ratebook.operators.join_size import Candidate, join_sizes, join_sizes_by_probe
 from ratebook.operators.joins import all_pairs
 
@@ -58,3 +60,14 @@ def test_invoice_totals_do_not_multiply_items(spark, sf0001):
 
 def test_audited_conversion_needs_no_join(spark, sf0001):
     assert "Join" not in _plan(catalog.fx_audit_conversion(spark, sf0001))
+
+
+def test_shares_are_exact_for_usual_and_huge_amounts(spark):
+    amounts = [Decimal(x) for x in ("0.01", "-0.05", "10.99", "999999999.99", "-1000000000.00",
+                                    "9999999999999999.99")]
+    cases = [(a, p, w) for a in amounts for p, w in ((0, 3), (1, 2), (2, 3), (365, 366), (9, 9))]
+    df = spark.createDataFrame(cases, "a decimal(18,2), p int, w int")
+    result = df.select("*", share(F.col("a"), F.col("p"), F.col("w")).alias("s"))
+    assert "div" in _plan(result)
+    for r in result.collect():
+        assert r.s == (r.a * r.p / r.w).quantize(Decimal("0.01"), ROUND_HALF_UP), r
