@@ -3,9 +3,11 @@
 An inner equi-join's row count is the sum over keys of (left rows with the key)
 x (right rows with the key). Every column, or pair of columns, that serves as a
 key is read by tasks of its own, keys with a NULL part are dropped (NULL never
-matches), and rows are counted per key with map-side partial aggregation, so a
-hot key collapses to one row per partition before the only shuffle. One row per
-key then holds the counts of all sides; no many-to-many pair is ever produced.
+matches), and rows are counted per key. Keys are dealt to as many tasks as their
+number needs, so a task's memory stays the same on larger tables. The few keys
+with very many rows are counted apart, with map-side partial aggregation, so each
+collapses to one row per partition before the shuffle. One row per key then holds
+the counts of all sides; no many-to-many pair is ever produced.
 """
 
 from __future__ import annotations
@@ -44,25 +46,59 @@ class Candidate:
 
 Side = tuple[str, tuple[str, ...]]  # a table and its key columns
 
+# Rows whose keys one task counts. A value with more rows in one column is counted apart.
+ROWS_PER_TASK = 1_000_000
+# Most such values looked for in one column.
+BUSY_VALUES = 1000
+
 
 def _count_name(side: Side) -> str:
     return "_".join([side[0], *side[1]])
 
 
-def key_counts(tables: dict[str, DataFrame], sides: set[Side]) -> DataFrame:
+def _rows_and_busy_values(df: DataFrame, cols: list[str], rows_per_task: int) -> tuple[int, set[int]]:
+    """Rows of a table, and values that about ``rows_per_task`` rows or more have in a column.
+
+    The values are estimated. They decide only where a key is counted, not its count.
+    """
+    found = df.agg(F.count(F.lit(1)), *[
+        F.call_function("approx_top_k", F.col(c).cast("long"), F.lit(BUSY_VALUES),
+                        F.lit(10 * BUSY_VALUES)) for c in cols]).first()
+    return found[0], {value.item for values in found[1:] for value in values or []
+                      if value.item is not None and value["count"] >= rows_per_task}
+
+
+def key_counts(tables: dict[str, DataFrame], sides: set[Side],
+               rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Per key ``(k1, k2)`` its rows on every side, 0 where it has none.
 
     Keys of one column have a NULL ``k2``, so they never meet keys of two.
     """
     ordered = sorted(sides)
-    keys = []
+    keys, rows, busy = [], 0, set()
+    for table in sorted({table for table, _ in ordered}):
+        own = [cols for name, cols in ordered if name == table]
+        n, values = _rows_and_busy_values(tables[table], sorted({c for cols in own for c in cols}),
+                                          rows_per_task)
+        rows, busy = rows + n * len(own), busy | values
     for number, (table, cols) in enumerate(ordered):
         k1, k2 = [F.col(c).cast("long") for c in cols] + [F.lit(None).cast("long")] * (2 - len(cols))
         keys.append(tables[table].dropna(subset=list(cols)).select(
             F.lit(number).alias("side"), k1.alias("k1"), k2.alias("k2")))
-    return reduce(DataFrame.unionByName, keys).groupBy("k1", "k2").agg(*[
-        F.count_if(F.col("side") == number).alias(_count_name(side))
-        for number, side in enumerate(ordered)])
+    keys = reduce(DataFrame.unionByName, keys)
+
+    def counted(df: DataFrame) -> DataFrame:
+        return df.groupBy("k1", "k2").agg(*[
+            F.count_if(F.col("side") == number).alias(_count_name(side))
+            for number, side in enumerate(ordered)])
+
+    tasks = rows // rows_per_task + 1
+    if not busy:
+        return counted(keys.repartition(tasks, "k1", "k2"))
+    # A pair of values has many rows only if each of them has.
+    is_busy = F.col("k1").isin(busy) & (F.col("k2").isNull() | F.col("k2").isin(busy))
+    return counted(keys.where(~is_busy).repartition(tasks, "k1", "k2")).unionByName(
+        counted(keys.where(is_busy)))
 
 
 def _left(c: Candidate) -> Side:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebook import catalog
 from ratebook.functions.decimals import share
-from ratebook.operators.join_size import Candidate, join_sizes, join_sizes_by_probe
+from ratebook.operators.join_size import Candidate, join_sizes, join_sizes_by_probe, key_counts
 from ratebook.operators.joins import all_pairs
 
 
@@ -50,6 +50,23 @@ def test_join_sizes_read_each_key_in_tasks_of_its_own(spark, plan):
     assert _plan(sizes).split("Initial Plan")[-1].count("Generate") == 1
 
 
+def test_keys_are_dealt_to_as_many_tasks_as_they_need(spark):
+    # Key 7 has most rows on the left; 3,000 other keys have one each.
+    left = spark.range(5000).select(F.when(F.col("id") < 2000, 7).otherwise(F.col("id")).alias("a"),
+                                    F.when(F.col("id") % 9 > 0, 7).alias("b"))
+    right = spark.range(4000).select(F.col("id").alias("x"), F.lit(7).alias("y"))
+    counts = key_counts({"l": left, "r": right}, {
+        ("l", ("a",)), ("l", ("a", "b")), ("r", ("x",)), ("r", ("x", "y"))}, rows_per_task=500)
+    rows = counts.withColumn("task", F.spark_partition_id()).collect()
+    found = {(r.k1, r.k2): (r.l_a, r.l_a_b, r.r_x, r.r_x_y) for r in rows}
+    assert len(found) == len(rows)
+    assert found[7, None] == (2000, 0, 1, 0) and found[7, 7] == (0, 1777, 0, 1)
+    assert found[3000, None] == (1, 0, 1, 0) and found[3000, 7] == (0, 1, 0, 1)
+    assert [sum(column) for column in zip(*found.values())] == [5000, 4444, 4000, 4000]
+    tasks = [r.task for r in rows]
+    assert max(map(tasks.count, set(tasks))) < 2 * 500
+
+
 def test_key_profile_reads_each_column_in_tasks_of_its_own(spark, sf0001):
     assert "Generate" not in _plan(catalog.billing_key_profile(spark, sf0001))
 
