@@ -33,10 +33,14 @@ def mark_first(df: DataFrame, group_cols: list[str], order_cols: list[Column | s
 
     Equivalent to ``row_number() over (partition by group order by ...) = 1``
     with identical rows each taking their own number, but computed as a grouped
-    ``min`` with map-side partial aggregation plus a join on a unique row id, so
-    a group holding a third of all rows never lands in a single task.
+    ``min`` with partial aggregation plus a join on a unique row id, so a group
+    holding a third of all rows never lands in a single task.
+
+    The partial ``min`` sorts the rows of its task. They are dealt out by row id
+    first, so a task sorts one shuffle partition, however many rows an input
+    split holds. The join needs the rows dealt the same way and reads them again.
     """
-    rows = df if ROW_ID in df.columns else with_row_id(df)
+    rows = (df if ROW_ID in df.columns else with_row_id(df)).repartition(ROW_ID)
     key = nulls_last_key(*order_cols, F.col(ROW_ID))
     firsts = (rows.groupBy(*group_cols)
               .agg(F.min(key).alias("_k"))

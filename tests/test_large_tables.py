@@ -79,6 +79,12 @@ def test_audited_conversion_needs_no_join(spark, sf0001):
     assert "Join" not in _plan(catalog.fx_audit_conversion(spark, sf0001))
 
 
+@pytest.mark.parametrize("name", ["billing_label_purchases", "billing_customer_history"])
+def test_first_items_are_sought_in_dealt_rows_not_in_whole_splits(spark, sf0001, name):
+    below_partial_minimum = _plan(getattr(catalog, name)(spark, sf0001)).split("partial_min")[-1]
+    assert "Exchange" in below_partial_minimum.split("FileScan")[0]
+
+
 def test_shares_are_exact_for_usual_and_huge_amounts(spark):
     amounts = [Decimal(x) for x in ("0.01", "-0.05", "10.99", "999999999.99", "-1000000000.00",
                                     "9999999999999999.99")]
